@@ -1,0 +1,22 @@
+"""A many-to-one join that stays balanced when one key holds a large share of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``facts`` to a ``dimension`` that has one or a few rows per key.
+
+    Spark broadcasts the dimension if it is small. Otherwise adaptive execution splits the partitions of hot
+    keys, but only if the join reads straight from two shuffles and nothing after it relies on its layout.
+    A dimension aggregated by the key, or a later aggregate by the key, would silently turn that off.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    return _forget_layout(facts.join(_forget_layout(dimension, keys), keys, how), keys)
+
+
+def _forget_layout(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same rows, with the keys passed through an identity that the planner does not see through."""
+    return table.withColumns({key: F.greatest(key, key) for key in keys})
