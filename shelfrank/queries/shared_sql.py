@@ -70,3 +70,34 @@ CATEGORY_PATHS = """category_paths AS (
         coalesce(parentid::VARCHAR, 'root') || '/' || categoryid::VARCHAR AS category_path
     FROM category_tree WHERE categoryid IS NOT NULL
 )"""
+
+_USABLE = "len(factors) = 20 AND len(list_filter(factors, lambda x: isfinite(x))) = 20"
+
+VECTORS = f"""user_vectors AS (
+    SELECT user_id, factors::DOUBLE[] AS u FROM user_factors WHERE {_USABLE}
+), item_vectors AS (
+    SELECT item_id, factors::DOUBLE[] AS v FROM item_factors WHERE {_USABLE}
+)"""
+
+
+def ranked_items(condition: str = "true") -> str:
+    """SQL that ranks, by brute force, every user's items that meet ``condition``."""
+    return f"""SELECT user_id, item_id, list_dot_product(u, v) AS als_score,
+        row_number() OVER (PARTITION BY user_id ORDER BY list_dot_product(u, v) DESC, item_id)::INTEGER
+            AS als_rank
+    FROM user_vectors, item_vectors WHERE {condition}"""
+
+
+UNSEEN = """NOT EXISTS (
+    SELECT 1 FROM clean WHERE clean.user_id = user_vectors.user_id AND clean.item_id = item_vectors.item_id)"""
+
+_TREE_FEATURES = ("als_score", "user_events", "user_purchases", "item_events", "item_purchases", "price")
+
+
+def tree_scores(rows: str) -> str:
+    """SQL that adds the deployed ranker's ``score`` to the distinct ``rows``, which hold its six features."""
+    value = "CASE s.feature " + " ".join(f"WHEN '{name}' THEN r.{name}::DOUBLE" for name in _TREE_FEATURES) + " END"
+    return f"""SELECT r.*, sum(leaves[1 + coalesce(list_sum(list_transform(splits,
+        lambda s, i: CASE WHEN NOT isnan({value}) AND {value} > s.border THEN 1 << (i - 1) ELSE 0 END
+    )), 0)::BIGINT]) AS score
+    FROM {rows} r, ranker_trees GROUP BY ALL"""
