@@ -5,7 +5,7 @@ leaf if its feature is strictly greater than its border; a missing feature never
 """
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Literal, NamedTuple
 
 import numpy as np
@@ -34,7 +34,7 @@ class RankerSettings:
 
     ``l2_leaf_reg`` shrinks leaf values, ``random_strength`` scales the noise added to split gains, and
     ``bagging_temperature`` spreads the random weights of users (0 for none). Training stops once ``patience``
-    trees in a row have not improved ``stop_on`` on the held-out rows.
+    trees in a row have not improved ``stop_on`` on the held-out rows by the share ``min_gain``.
     """
 
     loss: Literal["squared_error", "groupwise"] = "squared_error"
@@ -45,6 +45,7 @@ class RankerSettings:
     random_strength: float = 1.0
     bagging_temperature: float = 0.0
     patience: int = 50
+    min_gain: float = 0.002
     stop_on: Literal["ndcg", "squared_error"] = "ndcg"
     seed: int = 42
 
@@ -87,6 +88,14 @@ class Ranker:
         inputs = [F.col(self.codes.column_of(feature)).cast("double") for feature in features]
         return coded.select(*rows.columns, output(*inputs or [F.lit(0.0)]).alias(name))
 
+    def rescaled(self, slope: float, intercept: float) -> "Ranker":
+        """The ranker whose output is ``slope`` times this one's plus ``intercept``."""
+        trees = [
+            Tree(splits, [slope * leaf + (intercept if number == 0 else 0.0) for leaf in leaves])
+            for number, (splits, leaves) in enumerate(self.trees)
+        ]
+        return replace(self, trees=trees)
+
     def importance(self, spark: SparkSession) -> DataFrame:
         """Each feature's percentage of what the splits gained, highest first and ties by name."""
         self._require_trees()

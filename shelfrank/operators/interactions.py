@@ -26,27 +26,42 @@ def with_age(events: DataFrame, as_of: datetime | None = None) -> DataFrame:
     return events.where(F.col("ts") <= instant(as_of)).withColumn("age", micros_between("ts", instant(as_of)))
 
 
+def decayed_weights(aged_events: DataFrame, half_life_days: float = HALF_LIFE_DAYS) -> DataFrame:
+    """Add each event's ``time_weight``, and as ``interaction_value`` that times its name's weight, if any."""
+    time_weight = decay(F.col("age"), half_life_days)
+    return aged_events.withColumns(
+        {
+            "days_ago": F.col("age") / DAY,
+            "time_weight": time_weight,
+            "interaction_value": F.zeroifnull("event_type") * time_weight,
+        }
+    )
+
+
 def pair_activity(
-    aged_events: DataFrame, windows: Sequence[int] = TRAILING_DAYS, half_life_days: float = HALF_LIFE_DAYS
+    aged_events: DataFrame,
+    windows: Sequence[int] = TRAILING_DAYS,
+    half_life_days: float = HALF_LIFE_DAYS,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Counts, times, trailing counts and decayed strength per user and item, from events with an ``age``.
 
-    Spark computes only the columns that a query goes on to use.
+    ``by`` names further columns to group by. Spark computes only the columns that a query goes on to use.
     """
-    strength = F.zeroifnull("event_type") * decay(F.col("age"), half_life_days)
     trailing = []
     for days in windows:
         inside = F.col("age") <= days * DAY
         trailing.append(F.count_if(inside).alias(f"events_{days}d"))
         trailing.append(F.count_if(inside & (F.col("event") == PURCHASE)).alias(f"purchases_{days}d"))
-    return aged_events.groupBy("user_id", "item_id").agg(
+    pairs = decayed_weights(aged_events, half_life_days).groupBy("user_id", "item_id", *by)
+    return pairs.agg(
         F.count("*").alias("events"),
         count_of(VIEW).alias("views"),
         count_of(CART).alias("carts"),
         count_of(PURCHASE).alias("purchases"),
         F.min("ts").alias("first_event_at"),
         F.max("ts").alias("last_event_at"),
-        F.sum(strength).alias("interaction_value"),
+        F.sum("interaction_value").alias("interaction_value"),
         *trailing,
     )
 

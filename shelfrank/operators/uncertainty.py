@@ -124,11 +124,12 @@ def uncertainty_alerts(
 
 def uncertainty_reports(alerts: DataFrame) -> DataFrame:
     """One readable ``report`` per model version, and whether any of its metrics raised an ``alert``."""
-    value = F.when(F.col("metric_value").isNull(), "no data").otherwise(F.format_string("%.4f", "metric_value"))
-    verdict = F.when(F.col("alert"), "ALERT").otherwise("ok")
-    line = F.format_string("  %s: %s (threshold %s) %s", "metric", value, "threshold", verdict)
-    overall = F.when(F.bool_or("alert"), "ALERT").otherwise("ok")
-    title = F.format_string("Uncertainty of model %s: %s", "model_version", overall)
-    return alerts.groupBy("model_version").agg(
-        F.bool_or("alert").alias("alert"), F.concat_ws("\n", title, F.sort_array(F.collect_list(line))).alias("report")
-    )
+
+    def verdict(alert: Column) -> Column:
+        return F.when(alert, "ALERT").otherwise("ok")
+
+    value = F.coalesce(F.format_number("metric_value", 4), F.lit("unknown"))
+    line = F.concat_ws(" ", "metric", F.lit("is"), value, F.lit("against"), "threshold", verdict(F.col("alert")))
+    title = F.concat_ws(" ", F.lit("Uncertainty of model"), "model_version", verdict(F.bool_or("alert")))
+    report = F.array_join(F.array_prepend(F.sort_array(F.collect_list(line)), title), "\n  ")
+    return alerts.groupBy("model_version").agg(F.bool_or("alert").alias("alert"), report.alias("report"))

@@ -119,6 +119,12 @@ def item_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def decayed_event_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each single event adds to the interaction matrix, and why."""
+    weighted = interactions.decayed_weights(interactions.with_age(read_events(spark, data_dir)))
+    return weighted.select("user_id", "item_id", "ts", "event", "days_ago", "time_weight", "interaction_value")
+
+
 def interaction_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time-decayed strength of every user and item pair."""
     return interactions.interaction_matrix(_pairs(read_events(spark, data_dir)))

@@ -192,6 +192,13 @@ LEFT JOIN ({PRICE_VS_CATEGORY}) p ON p.item_id = a.item_id
 LEFT JOIN category_paths ON category_paths.category_id = p.category_id
 """
 
+DECAYED_EVENT_WEIGHTS = f"""
+WITH {EVENTS}
+SELECT user_id, item_id, ts, event, age_ms / {DAY_MS} AS days_ago, pow(2, -days_ago / 30) AS time_weight,
+    coalesce(event_type, 0) * time_weight AS interaction_value
+FROM clean
+"""
+
 INTERACTION_MATRIX = f"""
 WITH {EVENTS}, {INTERACTIONS} SELECT user_id, item_id, interaction_value, last_event_at FROM interactions
 """

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.operators import cleaning
 from shelfrank.plans.landing import land_lines, sample_lines
-from shelfrank.sources.csv_exports import EVENTS, EXPORTS, PROPERTIES, read_export
+from shelfrank.sources.csv_exports import CATEGORIES, EVENTS, EXPORTS, PROPERTIES, read_export
 from shelfrank.sources.tables import read_table
 from shelfrank.sources.workspace import new_folder
 
@@ -24,6 +24,11 @@ def union_property_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_export(read_table(spark, data_dir, "csv_lines"), PROPERTIES)
 
 
+def read_category_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The good lines of all category tree exports as typed rows. An unreadable parent is null."""
+    return read_export(read_table(spark, data_dir, "csv_lines"), CATEGORIES)
+
+
 def head_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 1,000 rows of each export, also written out as small development files."""
     return sample_lines(read_table(spark, data_dir, "csv_lines"), new_folder(spark, "samples"))

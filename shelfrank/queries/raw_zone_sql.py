@@ -56,6 +56,13 @@ SELECT file_name, line_no, {integer(_field("timestamp"))} AS timestamp_ms,
 FROM records WHERE accepted AND starts_with(base_name, 'item_properties')
 """
 
+READ_CATEGORY_FILES = f"""
+WITH {_RECORDS}
+SELECT file_name, line_no, {integer(_field("categoryid"))} AS categoryid,
+    {integer(_field("parentid"))} AS parentid
+FROM records WHERE accepted AND base_name = 'category_tree.csv'
+"""
+
 HEAD_SAMPLE = f"""
 WITH {_RECORDS}
 SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY line_no)::INTEGER AS sample_row,

@@ -23,11 +23,11 @@ def absolute(spark: SparkSession, path: str) -> str:
     return system.makeQualified(resolved).toUri().getPath()
 
 
-def numbered_folders(spark: SparkSession, folder: str, prefix: str, marker: str = "_SUCCESS") -> list[int]:
-    """The numbers N, ascending, of the subfolders ``<prefix>N`` whose ``marker`` shows they are complete."""
-    system, pattern = hadoop_path(spark, f"{folder}/{prefix}[0-9]*/{marker}")
+def finished_folders(spark: SparkSession, folder: str, prefix: str, marker: str = "_SUCCESS") -> list[str]:
+    """The subfolders that start with ``prefix`` and hold ``marker``, sorted and without the prefix."""
+    system, pattern = hadoop_path(spark, f"{folder}/{prefix}*/{marker}")
     names = (status.getPath().getParent().getName() for status in system.globStatus(pattern) or [])
-    return sorted(int(name.removeprefix(prefix)) for name in names)
+    return sorted(name.removeprefix(prefix) for name in names)
 
 
 def write_document(spark: SparkSession, path: str, document: dict[str, Any]) -> None:

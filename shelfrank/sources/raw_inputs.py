@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from shelfrank.operators.cleaning import clean_events
 from shelfrank.sources.csv_exports import EXPORTS, Export, accepted_rows, file_headers, parse_records
 from shelfrank.sources.lines import read_lines
+from shelfrank.sources.schemas import CLEAN_EVENTS
 from shelfrank.sources.tables import has_table, read_table, table_path
 from shelfrank.sources.workspace import materialize
 
 
 class RawInputs(NamedTuple):
+    """Clean events, with the item change log and the category tree as exported."""
+
     events: DataFrame
     properties: DataFrame
     tree: DataFrame
@@ -21,26 +24,31 @@ class RawInputs(NamedTuple):
 def read_events(spark: SparkSession, folder: str) -> DataFrame:
     """Clean events: the folder's ``events_clean`` table if it has one, else its cleaned ``visitor_events``."""
     if has_table(spark, folder, "events_clean"):
-        events = read_table(spark, folder, "events_clean")
-        return events.select("ts", "user_id", "item_id", "event", "event_type", "transactionid")
+        stored = spark.read.schema(CLEAN_EVENTS).parquet(table_path(folder, "events_clean"))
+        return stored.drop("event_date", "delivery")
     return clean_events(read_table(spark, folder, "visitor_events"))
 
 
-def read_raw_inputs(spark: SparkSession, folder: str) -> RawInputs:
+def read_raw_inputs(spark: SparkSession, folder: str, merged_events: str | None = None) -> RawInputs:
     """Read the raw tables in ``folder``, or its CSV exports if it has no such table.
 
+    ``merged_events`` may name a history that includes posted events, to be used in place of the clickstream.
     Raises ``FileNotFoundError`` for an absent input and ``ValueError`` for an absent required column.
     """
     if any(has_table(spark, folder, export.table) for export in EXPORTS):
-        return RawInputs(*[_checked_table(spark, folder, export) for export in EXPORTS])
+        events, properties, tree = [_checked_table(spark, folder, export) for export in EXPORTS]
+    else:
+        events, properties, tree = _checked_exports(spark, folder)
+    return RawInputs(read_events(spark, merged_events) if merged_events else clean_events(events), properties, tree)
+
+
+def _checked_exports(spark: SparkSession, folder: str) -> list[DataFrame]:
     lines = read_lines(spark, folder, "*.csv")
     headers = materialize(file_headers(lines))
     for export in EXPORTS:
         _check_headers(headers, export, folder)
     records = parse_records(lines, headers)
-    return RawInputs(
-        *[materialize(accepted_rows(records, export).drop("file_name", "line_no")) for export in EXPORTS]
-    )
+    return [materialize(accepted_rows(records, export).drop("file_name", "line_no")) for export in EXPORTS]
 
 
 def _checked_table(spark: SparkSession, folder: str, export: Export) -> DataFrame:

@@ -27,3 +27,5 @@ SCHEMAS = {
     ),
     "metric_lines": "entry_id bigint, metric_type string, line_text string",
 }
+
+CLEAN_EVENTS = "ts timestamp, user_id bigint, item_id bigint, event string, event_type int, transactionid bigint"

@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 from shelfrank.sources.files import exists
 from shelfrank.sources.schemas import SCHEMAS
 
+_JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
@@ -51,11 +53,11 @@ def write_partitions(table: DataFrame, folder: str, name: str, partition_by: Seq
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
-def write_json(documents: DataFrame, folder: str, name: str) -> None:
-    """Publish each row as one JSON document on a line of its own, null fields included."""
-    documents.write.mode("overwrite").json(
-        f"{folder}/{name}.json", ignoreNullFields=False, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-    )
+def write_json(documents: DataFrame, folder: str, name: str) -> DataFrame:
+    """Publish each row as a JSON document on a line of its own, and return a scan of what was written."""
+    path = f"{folder}/{name}.json"
+    documents.write.mode("overwrite").json(path, ignoreNullFields=False, timestampFormat=_JSON_TIME_FORMAT)
+    return documents.sparkSession.read.schema(documents.schema).json(path, timestampFormat=_JSON_TIME_FORMAT)
 
 
 def write_report(report: DataFrame, folder: str, name: str) -> None:
