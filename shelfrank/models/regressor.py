@@ -44,7 +44,10 @@ def fit_regressor(
 ) -> Regressor:
     """Fit boosted regression trees of ``label`` on numeric and text ``features``."""
     shared_folder(training.sparkSession)
-    codes = CategoryCodes.fit(training, features, F.col(label) - training.agg(F.avg(label)).scalar())
+    mean_label = training.agg(F.avg(label)).first()[0]
+    if mean_label is None:
+        raise ValueError("There are no labelled rows to train on.")
+    codes = CategoryCodes.fit(training, features, F.col(label) - mean_label)
     assembler = VectorAssembler(inputCols=[f"_{name}" for name in features], outputCol="_vector")
     booster = GBTRegressor(
         featuresCol="_vector",

@@ -116,7 +116,7 @@ def uncertainty_alerts(
         (F.sum(F.when(cold, F.col("widths"))) / F.sum(F.when(cold, F.col("rows")))).alias("cold_start_uncertainty"),
     )
     name, value = F.col("metric"), F.col("metric_value")
-    threshold = F.coalesce(*[F.when(name == metric, float(limit)) for metric, limit in thresholds.items()])
+    threshold = F.map_from_arrays(F.lit(list(thresholds)), F.lit(list(map(float, thresholds.values()))))[name]
     breached = F.when(name == "user_coverage", value < threshold).otherwise(value > threshold)
     long = metrics.unpivot("model_version", None, "metric", "metric_value")
     return long.withColumns({"threshold": threshold, "alert": is_true(breached)})
@@ -126,10 +126,11 @@ def uncertainty_reports(alerts: DataFrame) -> DataFrame:
     """One readable ``report`` per model version, and whether any of its metrics raised an ``alert``."""
 
     def verdict(alert: Column) -> Column:
-        return F.when(alert, "ALERT").otherwise("ok")
+        return F.when(alert, ": ALERT").otherwise(": ok")
 
     value = F.coalesce(F.format_number("metric_value", 4), F.lit("unknown"))
-    line = F.concat_ws(" ", "metric", F.lit("is"), value, F.lit("against"), "threshold", verdict(F.col("alert")))
-    title = F.concat_ws(" ", F.lit("Uncertainty of model"), "model_version", verdict(F.bool_or("alert")))
+    limit = F.concat(F.lit(" (threshold "), F.col("threshold").cast("string"), F.lit(")"))
+    line = F.concat("metric", F.lit(" is "), value, limit, verdict(F.col("alert")))
+    title = F.concat(F.lit("Uncertainty of model "), "model_version", verdict(F.bool_or("alert")))
     report = F.array_join(F.array_prepend(F.sort_array(F.collect_list(line)), title), "\n  ")
     return alerts.groupBy("model_version").agg(F.bool_or("alert").alias("alert"), report.alias("report"))

@@ -9,6 +9,7 @@ from shelfrank.queries.shared_sql import (
     INTERACTIONS,
     PURCHASES,
     deviation,
+    mean,
 )
 
 _VIEWS = "count(*) FILTER (event = 'view')"
@@ -48,8 +49,7 @@ FROM catalogue LEFT JOIN others USING (item_id)
 
 PRICE_VS_CATEGORY = f"""
 WITH {CATALOGUE}, categories AS (
-    SELECT category_id, CASE WHEN min(price) = max(price) THEN min(price) ELSE avg(price) END AS category_mean,
-        {deviation("price")} AS category_std
+    SELECT category_id, {mean("price")} AS category_mean, {deviation("price")} AS category_std
     FROM catalogue GROUP BY category_id
 )
 SELECT item_id, price, category_id, {_PRICE_RANGE} AS price_bucket, category_mean, category_std,

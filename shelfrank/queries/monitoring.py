@@ -34,7 +34,7 @@ def monitoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monitor_and_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monitoring of each model version and, if the serving one is worn out, its published successor."""
+    """Monitoring of each model version and, for those that are worn out, the newly published successor."""
     logs, processed, models = (new_folder(spark, name) for name in ("monitoring", "processed", "models"))
     return retraining_loop.monitor_and_retrain(spark, data_dir, data_dir, logs, processed, models, archive=data_dir)
 

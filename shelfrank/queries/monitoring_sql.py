@@ -1,7 +1,7 @@
 """DuckDB statements of the monitoring queries."""
 
 from shelfrank.queries.features_sql import USER_ACTIVITY_COLUMNS
-from shelfrank.queries.shared_sql import CATALOGUE, DAY_MS, EVENTS, STRENGTH, instant_micros
+from shelfrank.queries.shared_sql import CATALOGUE, DAY_MS, EVENTS, STRENGTH, instant_micros, mean
 
 _WEEK_MS = 7 * DAY_MS
 _WEEK_MICROS = 1000 * _WEEK_MS
@@ -165,7 +165,7 @@ KS_DRIFT = f"WITH {_EXAMPLES}, {_values('examples', _FEATURES)}, {_TESTS} SELECT
 
 PROFILE_DRIFT = f"""
 WITH {_EXAMPLES}, {_values("examples", _FEATURES)}, baseline AS (
-    SELECT feature, avg(x) AS mean, stddev_samp(x) AS std, unnest([0.25, 0.5, 0.75])::DOUBLE AS p,
+    SELECT feature, {mean("x")} AS mean, stddev_samp(x) AS std, unnest([0.25, 0.5, 0.75])::DOUBLE AS p,
         unnest(quantile_cont(x, [0.25, 0.5, 0.75])) AS q
     FROM vals WHERE NOT is_current AND x IS NOT NULL GROUP BY feature
 ), compared AS (

@@ -26,6 +26,11 @@ def instant_micros(text: str) -> str:
             ELSE 0 END END"""
 
 
+def mean(value: str) -> str:
+    """SQL for the mean, free of summation error for equal values."""
+    return f"CASE WHEN min({value}) = max({value}) THEN min({value}) ELSE avg({value}) END"
+
+
 def deviation(value: str) -> str:
     """SQL for the sample standard deviation, exactly 0 for equal values."""
     return f"CASE WHEN count({value}) > 1 AND min({value}) = max({value}) THEN 0 ELSE stddev_samp({value}) END"

@@ -1,5 +1,6 @@
-"""Declared schemas of the input tables, so that no job infers types from the data."""
+"""Declared schemas, so that no job infers types from the data."""
 
+# The input tables by name.
 SCHEMAS = {
     "visitor_events": "timestamp_ms bigint, visitorid bigint, event string, itemid bigint, transactionid bigint",
     "item_properties": "timestamp_ms bigint, itemid bigint, property string, property_value string",
@@ -29,3 +30,13 @@ SCHEMAS = {
 }
 
 CLEAN_EVENTS = "ts timestamp, user_id bigint, item_id bigint, event string, event_type int, transactionid bigint"
+
+RECOMMENDATIONS = (
+    "array<struct<item_id:bigint,score:double,als_score:double,confidence_lower:double,"
+    "confidence_upper:double,metadata:struct<category:string,price:double,popularity:double>>>"
+)
+
+ANSWERS = (
+    f"log_id bigint, user_id string, outcome string, recommendations {RECOMMENDATIONS}, "
+    "model_version string, feature_timestamp timestamp"
+)

@@ -25,17 +25,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read an input table with its declared schema, or a published table with the schema it carries."""
     if not has_table(spark, folder, name):
         raise FileNotFoundError(f"There is no table {name} in {folder}.")
-    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(table_path(folder, name))
+    if name not in SCHEMAS:
+        return spark.read.parquet(table_path(folder, name))
+    schema = StructType.fromDDL(SCHEMAS[name])
+    return spark.read.schema(schema).parquet(table_path(folder, name)).to(schema)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read an input table as a stream: every new file of it is a delivery."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    schema = StructType.fromDDL(SCHEMAS[name])
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes folders and patterns only; as a pattern, a single-file table works too.
-    return reader.parquet(table_path(folder, "{" + name + "}"))
+    return reader.parquet(table_path(folder, "{" + name + "}")).select(schema.names)
 
 
 def write_table(table: DataFrame, folder: str, name: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from shelfrank.session import build_session
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -28,3 +29,10 @@ def data_dir():
 @pytest.fixture(scope="session")
 def tiny_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(folder, seed=1)
+    return str(folder)

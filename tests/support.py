@@ -1,5 +1,6 @@
 """Helpers for building small inputs and comparing results."""
 
+import json
 import math
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
@@ -41,6 +42,11 @@ def rows(table, *columns):
     return sorted((_plain(row) for row in zip(*values)), key=_sort_key)
 
 
+def json_documents(folder):
+    """The JSON lines that Spark wrote anywhere below ``folder``, in order."""
+    return [json.loads(line) for path in sorted(folder.rglob("part-*")) for line in path.read_text().splitlines()]
+
+
 def plan_of(table):
     """The physical plan after running the query, with every adaptive decision made."""
     table.collect()
