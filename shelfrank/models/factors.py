@@ -1,29 +1,19 @@
-"""The factor model: implicit-feedback alternating least squares (Hu, Koren and Volinsky, 2008)."""
+"""The factor model: a vector for every user and item."""
 
 from dataclasses import asdict, dataclass
-from math import ceil
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfrank.functions.vectors import is_usable
-from shelfrank.operators.interactions import id_map, index_interactions
 from shelfrank.session import side_by_side
 from shelfrank.sources.files import read_document, write_document
-from shelfrank.sources.tables import read_table, small_table, write_table
-from shelfrank.sources.workspace import materialize
+from shelfrank.sources.tables import read_table, write_table
 
 # The vector length of factor tables that were stored without their settings.
 DEFAULT_DIMENSIONS = 20
 
 _SETTINGS_FILE = "factor_settings.json"
 
-# MLlib holds strengths in single precision and reads 0 as "no interest", so ancient pairs get this much.
-_FAINTEST_STRENGTH = 1e-30
-
-_PAIRS_PER_BLOCK = 5_000_000
-
 
 @dataclass(frozen=True)
 class FactorSettings:
@@ -59,44 +49,3 @@ class FactorModel:
         usable = is_usable("factors", stored["factors"])
         users, items = (read_table(spark, folder, f"{side}_factors").where(usable) for side in ("user", "item"))
         return cls(users, items, FactorSettings(**stored))
-
-
-def fit_factors(interactions: DataFrame, settings: FactorSettings = FactorSettings()) -> FactorModel:
-    """Fit a vector to every user and item of ``interactions``; each pair counts as a sign of interest.
-
-    MLlib takes 32-bit ids, so the 64-bit ones are swapped for dense positions and swapped back afterwards.
-    """
-    spark = interactions.sparkSession
-    interactions = materialize(interactions.select("user_id", "item_id", "interaction_value"))
-    (user_map, user_count), (item_map, item_count), pair_count = side_by_side(
-        spark, lambda: id_map(interactions, "user"), lambda: id_map(interactions, "item"), interactions.count
-    )
-    if max(user_count, item_count) >= 2**31:
-        raise ValueError("A factor model holds fewer than 2**31 users and 2**31 items.")
-    if pair_count == 0:
-        empty = (small_table(spark, [], f"{side}_id bigint, factors array<float>") for side in ("user", "item"))
-        return FactorModel(*empty, settings)
-
-    ratings = index_interactions(interactions, user_map, item_map).select(
-        F.col("user_index").cast("int").alias("user"),
-        F.col("item_index").cast("int").alias("item"),
-        F.greatest("interaction_value", F.lit(_FAINTEST_STRENGTH)).cast("float").alias("rating"),
-    )
-    blocks = max(spark.sparkContext.defaultParallelism, ceil(pair_count / _PAIRS_PER_BLOCK))
-    fitted = ALS(
-        implicitPrefs=True,
-        rank=settings.factors,
-        regParam=settings.regularization,
-        maxIter=settings.iterations,
-        seed=settings.seed,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        checkpointInterval=5,
-    ).fit(ratings)
-
-    def under_ids(vectors: DataFrame, positions: DataFrame, side: str) -> DataFrame:
-        named = vectors.toDF(f"{side}_index", "factors")
-        return positions.join(named, f"{side}_index").select(f"{side}_id", "factors")
-
-    users = under_ids(fitted.userFactors, user_map, "user")
-    return FactorModel(users, under_ids(fitted.itemFactors, item_map, "item"), settings)

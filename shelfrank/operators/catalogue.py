@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.numbers import mean, sample_std
 from shelfrank.functions.shop import price_range
 from shelfrank.functions.text import to_integer, to_number
-from shelfrank.operators.joins import lookup
+from shelfrank.operators.skew import lookup
 
 # The properties that become typed columns: property name, then column name and reader.
 TYPED_PROPERTIES = {

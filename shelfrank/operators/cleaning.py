@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.shop import event_code
 from shelfrank.functions.text import to_number
-from shelfrank.operators.joins import lookup
+from shelfrank.operators.skew import lookup
+
+# About 140,000 years. Beyond this, the difference of two times would not fit 64 bits of microseconds.
+_MAX_MILLIS = 2**62 // 1000
 
 
 def clean_events(raw: DataFrame) -> DataFrame:
     """Typed events that have a visitor, an item and a time. Repeats and unknown event names stay."""
-    complete = F.col("visitorid").isNotNull() & F.col("itemid").isNotNull() & F.col("timestamp_ms").isNotNull()
-    return raw.where(complete).select(
+    has_time = F.col("timestamp_ms").between(-_MAX_MILLIS, _MAX_MILLIS)
+    return raw.where(F.col("visitorid").isNotNull() & F.col("itemid").isNotNull() & has_time).select(
         F.timestamp_millis("timestamp_ms").alias("ts"),
         F.col("visitorid").alias("user_id"),
         F.col("itemid").alias("item_id"),

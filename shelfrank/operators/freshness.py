@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.times import MINUTE, SECOND, latest, micros_between, period_number
-from shelfrank.operators.joins import lookup
+from shelfrank.operators.skew import lookup
 
 # Features older than this many seconds are stale.
 MAX_AGE_SECONDS = 3600

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.shop import CART, HALF_LIFE_DAYS, PURCHASE, TRAILING_DAYS, VIEW, count_of
 from shelfrank.functions.times import DAY, decay, instant, latest, micros_between
-from shelfrank.operators.joins import lookup
+from shelfrank.operators.skew import lookup
 from shelfrank.operators.ordering import number_rows, top_n
 
 

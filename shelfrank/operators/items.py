@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.shop import PURCHASE, TRAILING_DAYS, count_of, funnel_rates, popularity
 from shelfrank.functions.times import utc_date
 from shelfrank.operators.catalogue import price_positions
-from shelfrank.operators.joins import lookup
+from shelfrank.operators.skew import lookup
 
 _CATALOGUE_COLUMNS = (
     "available",

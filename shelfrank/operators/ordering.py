@@ -1,19 +1,18 @@
 """Ranks, row numbers and running totals that never sort a large group in one task."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfrank.operators.skew import by_key_size, hot_key_rows
 from shelfrank.sources.tables import small_table
 from shelfrank.sources.workspace import materialize
 
 Order = Sequence[Column | str]
 
-# Groups of at most this many rows are left to an ordinary window.
-ROWS_PER_TASK = 100_000
-
 # ``monotonically_increasing_id`` keeps the row's place in its partition in the lower 33 bits.
 _ROW_BITS = 33
 
@@ -49,11 +48,9 @@ def number_rows(table: DataFrame, order: Order, name: str, start: int = 1) -> tu
     return numbered, firsts[-1] - start
 
 
-def number_within(
-    table: DataFrame, group: Sequence[str], order: Order, name: str, rows_per_task: int = ROWS_PER_TASK
-) -> DataFrame:
+def number_within(table: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:
     """Number the rows of every group from 1 without gaps, however large the group is."""
-    return running_totals(table, group, order, {name: F.lit(1)}, rows_per_task)
+    return running_totals(table, group, order, {name: F.lit(1)})
 
 
 def running_totals(
@@ -61,28 +58,17 @@ def running_totals(
     group: Sequence[str],
     order: Order,
     totals: Mapping[str, Column],
-    rows_per_task: int = ROWS_PER_TASK,
     largest_group: int | None = None,
 ) -> DataFrame:
     """Add, for each of ``totals``, its sum over the group's rows up to and including the current one.
 
-    Hot groups are cut into ranges of ``order``; the others take a single shuffle. Finding the hot ones costs
-    a pass over the group columns, which a known bound ``largest_group`` can spare. Of P shuffle partitions,
-    only the P largest groups can exceed a fair share, so at most P keys are ever collected.
+    Hot groups are cut into ranges of ``order``; the others take a single shuffle. A known small bound
+    ``largest_group`` spares the search for hot ones.
     """
-    spark = table.sparkSession
-    if largest_group is not None and largest_group <= rows_per_task:
-        return _window_totals(table, group, order, totals)
-    key = F.struct(*group)
-    sizes = table.groupBy(*group).agg(F.count("*").alias("_rows")).where(F.col("_rows") > rows_per_task)
-    largest = sizes.orderBy(F.desc("_rows")).limit(int(spark.conf.get("spark.sql.shuffle.partitions")))
-    hot_keys = largest.select(key.alias("_key")).toArrow()
-    if hot_keys.num_rows == 0:
-        return _window_totals(table, group, order, totals)
-    hot = F.broadcast(spark.createDataFrame(hot_keys))
-    ordinary = _window_totals(table.join(hot, key == hot["_key"], "left_anti"), group, order, totals)
-    split = _ranged_totals(table.join(hot, key == hot["_key"], "left_semi"), group, order, totals)
-    return ordinary.unionByName(split)
+    in_windows = partial(_window_totals, group=group, order=order, totals=totals)
+    if largest_group is not None and largest_group <= hot_key_rows(table):
+        return in_windows(table)
+    return by_key_size(table, group, in_windows, partial(_ranged_totals, group=group, order=order, totals=totals))
 
 
 def _window_totals(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.functions.planning import computed_once
 from shelfrank.functions.shop import event_code
 from shelfrank.functions.text import is_json_object, to_instant, to_integer
 from shelfrank.functions.times import SECOND
@@ -21,7 +22,7 @@ def check_posted(posted: DataFrame, numeric_ids: bool = False) -> DataFrame:
     if numeric_ids:
         defects |= {f"{name} is not an integer": to_integer(F.col(name)).isNull() for name in ("user_id", "item_id")}
     reason = F.coalesce(*[F.when(found, text) for text, found in defects.items()])
-    return posted.withColumn("ts", to_instant(F.col("event_time"))).withColumn("reason", reason)
+    return posted.withColumn("ts", to_instant(F.col("event_time"))).withColumn("reason", computed_once(reason))
 
 
 def rejected(checked: DataFrame) -> DataFrame:

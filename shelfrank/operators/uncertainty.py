@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.numbers import is_finite, is_true, share
 from shelfrank.functions.shop import PURCHASE
-from shelfrank.operators.joins import lookup
+from shelfrank.operators.skew import lookup
 from shelfrank.operators.ordering import top_n
 
 # Intervals aim to miss this share of labels. A prediction is uncertain if its width exceeds 1 - ALPHA.

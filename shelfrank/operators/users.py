@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from math import log
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.numbers import mean, sample_std
 from shelfrank.functions.shop import PRICE_RANGES, TRAILING_DAYS, funnel_rates, price_range
 from shelfrank.functions.times import DAY, micros_between
-from shelfrank.operators.joins import lookup
+from shelfrank.operators.skew import lookup
 from shelfrank.operators.sessions import user_session_stats
 
 # Added to every share in the entropy, so that a share of 0 has a logarithm.
@@ -93,27 +93,14 @@ def category_diversity(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     """
     visited = _categorised(catalogue).join(events.select("item_id").distinct(), "item_id", "left_semi")
     category_count = visited.agg(F.count_distinct("category_id")).scalar()
-    count = F.col("event_count")
-    sums = (
-        user_category_counts(events, catalogue)
-        .groupBy("user_id", "event_count")
-        .agg(F.count("*").alias("categories"))
-        .groupBy("user_id")
-        # A user with n events has fewer than sqrt(2n) different counts, so this list stays short.
-        .agg(
-            F.sum(count * F.col("categories")).alias("events"),
-            F.sum("categories").alias("categories"),
-            F.collect_list(F.struct("event_count", "categories")).alias("counts"),
-        )
+    # However busy a user is, this window holds at most one row per category.
+    share = F.col("event_count") / F.sum("event_count").over(Window.partitionBy("user_id"))
+    shares = user_category_counts(events, catalogue).withColumn("share", share + _ENTROPY_EPSILON)
+    users = shares.groupBy("user_id").agg(
+        F.sum(F.col("share") * F.log("share")).alias("terms"), F.count("*").alias("categories")
     )
-
-    def add_term(total: Column, entry: Column) -> Column:
-        share = entry["event_count"] / F.col("events") + _ENTROPY_EPSILON
-        return total + entry["categories"] * share * F.log(share)
-
     unvisited = (category_count - F.col("categories")) * (_ENTROPY_EPSILON * log(_ENTROPY_EPSILON))
-    entropy = -(F.aggregate(F.sort_array("counts"), F.lit(0.0), add_term) + unvisited)
-    return sums.select("user_id", entropy.alias("category_diversity"))
+    return users.select("user_id", (-(F.col("terms") + unvisited)).alias("category_diversity"))
 
 
 def user_feature_table(events: DataFrame, pairs: DataFrame, sessions: DataFrame, catalogue: DataFrame) -> DataFrame:

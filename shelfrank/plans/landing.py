@@ -2,6 +2,7 @@
 
 import uuid
 from functools import partial, reduce
+from operator import or_
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,9 +41,12 @@ def land_lines(lines: DataFrame, target: str) -> DataFrame:
     """
     lines = csv_only(lines)
     headers = materialize(file_headers(lines))
-    records = parse_records(lines, headers)
     good = F.col("reason").isNull()
-    known = reduce(lambda a, b: a | b, (export.holds(F.col("file_name")) for export in EXPORTS))
+    known = reduce(or_, (export.holds(F.col("file_name")) for export in EXPORTS))
+    # Lines are parsed once for all tables, and keep their text only where a table needs it.
+    untyped = {name: F.when(good & ~known, F.col(name)) for name in ("header_columns", "fields")}
+    untyped["line_text"] = F.when(~good, F.col("line_text"))
+    records = materialize(parse_records(lines, headers).withColumns(untyped))
     tables = {export.table: accepted_rows(records, export) for export in EXPORTS}
     tables[OTHER_RECORDS] = records.where(good & ~known).select("file_name", "line_no", "header_columns", "fields")
     tables[QUARANTINE] = records.where(~good).select("file_name", "line_no", "reason", "line_text")

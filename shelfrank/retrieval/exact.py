@@ -11,8 +11,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.functions.planning import computed_once
 from shelfrank.functions.vectors import norm
-from shelfrank.operators.joins import lookup
+from shelfrank.operators.skew import lookup
 from shelfrank.operators.ordering import number_rows
 from shelfrank.retrieval.kernels import MATCH_SCHEMA, RELATIVE_SLACK, Block, Search
 from shelfrank.retrieval.tiles import BLOCK_BYTES, measure, merge_matches, scoring_tasks, search_tiles
@@ -100,8 +101,7 @@ def _search_by_length(
 
 def similar_items(items: DataFrame, k: int = 10, search: Callable[..., DataFrame] = top_items) -> DataFrame:
     """Each item's ``k`` nearest items by cosine, itself included. Zero vectors have no direction and no part."""
-    # As a generator's output, the length is computed once per vector and not once per element.
-    measured = items.withColumn("norm", F.explode(F.array(norm("factors")))).where(F.col("norm") > 0)
+    measured = items.withColumn("norm", computed_once(norm("factors"))).where(F.col("norm") > 0)
     units = measured.select("item_id", F.transform("factors", lambda x: x / F.col("norm")).alias("factors"))
     matches = search(units.withColumnRenamed("item_id", "user_id"), units, k, decimals=COSINE_DECIMALS)
     return matches.toDF("item_id", "item_rank", "similar_item_id", "similarity")

@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.sources.files import hadoop_path
 
+_scoped_scratch: ContextVar[list | None] = ContextVar("scoped_scratch", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -26,20 +31,37 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/shelfrank/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(table: DataFrame) -> DataFrame:
+def materialize(table: DataFrame, outlive_scope: bool = False) -> DataFrame:
     """Compute ``table`` once into scratch Parquet and return a scan of it.
 
     This cuts the lineage, fixes non-deterministic columns, lets each reader prune columns and gives the
-    planner true sizes. The new scratch folder is removed when the application ends.
+    planner true sizes. The new scratch folder is removed at the end of the enclosing ``scratch_scope``, or
+    else when the application ends.
     """
     spark = table.sparkSession
     folder = new_folder(spark, "scratch")
     table.write.parquet(folder)
     system, written = hadoop_path(spark, folder)
     system.deleteOnExit(written)
+    if not outlive_scope and (scope := _scoped_scratch.get()) is not None:
+        scope.append((system, written))
     return spark.read.schema(table.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables written inside the block at its end, so that a long stream leaves none behind."""
+    written = []
+    token = _scoped_scratch.set(written)
+    try:
+        yield
+    finally:
+        _scoped_scratch.reset(token)
+        for system, folder in written:
+            system.delete(folder, True)
+            system.cancelDeleteOnExit(folder)
+
+
 def checkpoint(table: DataFrame) -> DataFrame:
     """A reliable checkpoint in the shared folder. Unlike ``materialize`` it keeps the partitions as they are."""
     shared_folder(table.sparkSession)

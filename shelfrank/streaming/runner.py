@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shelfrank.sources.workspace import scratch_scope
+
 
 def start(writer: DataStreamWriter, target: str, name: str, every: str | None) -> StreamingQuery:
     """Start a stream with its checkpoint in ``target``.
@@ -28,6 +30,11 @@ def for_each_delivery(
     Without an interval this returns once the stream has caught up. With one it returns at once, and the
     stream is among ``spark.streams.active``.
     """
-    query = start(stream.writeStream.outputMode(output_mode).foreachBatch(handle), target, name, every)
+
+    def handle_and_tidy(rows: DataFrame, batch: int) -> None:
+        with scratch_scope():
+            handle(rows, batch)
+
+    query = start(stream.writeStream.outputMode(output_mode).foreachBatch(handle_and_tidy), target, name, every)
     if every is None:
         query.awaitTermination()

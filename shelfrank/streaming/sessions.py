@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.shop import PURCHASE, count_of
 from shelfrank.functions.times import MINUTE, SECOND, micros_between, period_number
-from shelfrank.operators.joins import lookup
+from shelfrank.operators.skew import lookup
 from shelfrank.operators.sessions import TIMEOUT_MINUTES, chain_spans, with_slot
+from shelfrank.sources.workspace import materialize
 from shelfrank.streaming.output_table import OutputTable, newest_rows
 from shelfrank.streaming.runner import for_each_delivery
 
@@ -35,14 +36,10 @@ def track_sessions(
         slotted = with_slot(delivery, timeout_minutes)
         visits.add(slotted.select("user_id", "slot", "item_id").distinct().sortWithinPartitions("slot"), batch)
         stored = sessions.unmerged(before=batch).join(delivery.select("user_id").distinct(), "user_id", "left_semi")
-        touched = _touched_sessions(slotted, _newest(stored).where(~F.col("absorbed")), timeout_minutes).persist()
-        try:
-            changes = _with_items(touched, visits.unmerged(), timeout_minutes).unionByName(
-                _absorbed(touched), allowMissingColumns=True
-            )
-            sessions.add(changes.withColumn("batch", F.lit(batch).cast("bigint")), batch)
-        finally:
-            touched.unpersist()
+        touched = materialize(_touched_sessions(slotted, _newest(stored).where("NOT absorbed"), timeout_minutes))
+        updated = _with_items(touched, visits.unmerged(), timeout_minutes)
+        changes = updated.unionByName(_absorbed(touched), allowMissingColumns=True)
+        sessions.add(changes.withColumn("batch", F.lit(batch).cast("bigint")), batch)
 
     for_each_delivery(events.select("user_id", "item_id", "ts", "event"), merge_delivery, target, "sessions", every)
     return (

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfrank.operators import splits
 from shelfrank.operators.ordering import number_rows, running_totals, top_n
 from shelfrank.operators.quantiles import quantiles
+from shelfrank.operators.skew import HOT_KEY_ROWS_SETTING
 from shelfrank.sources.tables import small_table
 from tests.support import at, rows, settings
 
@@ -23,13 +24,13 @@ def test_rows_are_numbered_across_ranges(spark):
     assert rows(numbered, "place", "id") == list(enumerate(expected, start=1))
 
 
-@pytest.mark.parametrize("rows_per_task", [1, 100, 10_000])
-def test_running_totals_are_the_same_whether_or_not_groups_are_split(spark, rows_per_task):
+@pytest.mark.parametrize("hot_from", ["1", "100", "10000"])
+def test_running_totals_are_the_same_whether_or_not_groups_are_split(spark, hot_from):
     random = Random(0)
     values = [(random.choice(["hot", None, str(random.randrange(40))]), n, random.randrange(9)) for n in range(3000)]
     table = small_table(spark, values, "name string, place int, amount int")
-    with settings(spark, MANY_PARTITIONS):
-        summed = running_totals(table, ["name"], [F.desc("place")], {"total": F.col("amount")}, rows_per_task)
+    with settings(spark, MANY_PARTITIONS | {HOT_KEY_ROWS_SETTING: hot_from}):
+        summed = running_totals(table, ["name"], [F.desc("place")], {"total": F.col("amount")})
         found = dict(rows(summed, "place", "total"))
 
     expected = {}

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfrank.operators import catalogue, sessions, users
-from shelfrank.operators.joins import lookup
+from shelfrank.operators.skew import lookup
 from shelfrank.queries import features, serving
 from shelfrank.sources.workspace import materialize, shared_folder
 from tests.support import plan_of, settings

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfrank.models.factors import FactorModel, FactorSettings, fit_factors
+from shelfrank.models.factorization import fit_factors
+from shelfrank.models.factors import FactorModel, FactorSettings
 from shelfrank.plans.collaborative import publish_indexed_matrix
 from shelfrank.queries import retrieval, retrieval_sql
 from shelfrank.retrieval.approximate import approximate_top_items
@@ -113,6 +114,22 @@ def test_factors_recover_planted_tastes_and_survive_saving(spark, tmp_path):
     assert all((user + 2**62) % 3 == (item - 2**62) % 3 for user, item in best)
 
 
+def test_a_best_seller_split_into_stand_ins_is_solved_from_all_its_pairs(spark):
+    pairs = [(user, 1 + (user + step) % 40, 1.0) for user in range(200) for step in range(3)]
+    pairs += [(user, 0, 1.0 + user % 4) for user in range(150)]
+    interactions = small_table(spark, pairs, "user_id bigint, item_id bigint, interaction_value double")
+
+    for pairs_per_stand_in in (1000, 20):
+        model = fit_factors(interactions, FactorSettings(factors=4, iterations=10), pairs_per_stand_in)
+        users, items = (np.array([vector for _, vector in rows(side)]) for side in (model.users, model.items))
+        assert (len(users), len(items)) == (200, 41)
+        buyers, strengths = users[:150], 1.0 + np.arange(150) % 4
+        left = users.T @ users + (buyers.T * strengths) @ buyers + 0.01 * 150 * np.eye(4)
+        # MLlib's own item vectors are half a step behind the final user vectors.
+        tolerance = 0.1 if pairs_per_stand_in == 1000 else 1e-5
+        assert items[0] == pytest.approx(np.linalg.solve(left, buyers.T @ (1 + strengths)), abs=tolerance)
+
+
 def test_recommendations_predict_the_held_out_week(spark, data_dir):
     recommended = retrieval.als_recommend(spark, data_dir).toPandas()
     events = read_events(spark, data_dir).toPandas()
