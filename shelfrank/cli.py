@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfrank.models.ranker import RankerSettings
 from shelfrank.models.tuning import FULL_GRID, SHORT_GRID
 from shelfrank.operators.cleaning import clean_events, raw_defects
+from shelfrank.operators.uncertainty import ALPHA
 from shelfrank.plans import (
     event_history,
     feature_build,
@@ -63,7 +64,7 @@ def train_ranker(spark: SparkSession, examples: str, model: str, groupwise: bool
     ranker_training.train_ranker(read_table(spark, examples, "ranking_examples"), model, settings)
 
 
-def train_intervals(spark: SparkSession, examples: str, model: str, alpha: float = ranker_training.ALPHA) -> None:
+def train_intervals(spark: SparkSession, examples: str, model: str, alpha: float = ALPHA) -> None:
     """Train a ranker with prediction intervals on ranking examples and publish both in ``model``."""
     ranker_training.train_ranker_with_intervals(read_table(spark, examples, "ranking_examples"), model, alpha)
 
@@ -80,8 +81,9 @@ def track_features(
     changes = stream_table(spark, source, "item_properties", files_per_batch)
     feature_streams.track_item_properties(changes, target, every)
     events = clean_events(stream_table(spark, source, "visitor_events", files_per_batch))
-    for track in (feature_streams.track_interaction_matrix, feature_streams.track_user_activity, sessions.track_sessions):
-        track(events, target, every)
+    feature_streams.track_interaction_matrix(events, target, every)
+    feature_streams.track_user_activity(events, target, every)
+    sessions.track_sessions(events, target, every)
 
 
 def track_service(spark: SparkSession, source: str, target: str, every: str | None = None) -> None:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.functions.shop import TRAILING_DAYS
 from shelfrank.operators import catalogue, hierarchy, interactions, items, sequences, sessions, users
 from shelfrank.plans.feature_build import build_features
 from shelfrank.queries.raw_zone import clean_category_tree
@@ -14,6 +15,10 @@ def _pairs(events: DataFrame) -> DataFrame:
     return interactions.pair_activity(interactions.with_age(events))
 
 
+def _recent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return interactions.recent_pair_activity(read_events(spark, data_dir, max(TRAILING_DAYS)))
+
+
 def _catalogue(spark: SparkSession, data_dir: str, *names: str, every_item: bool = False) -> DataFrame:
     return catalogue.item_catalogue(read_table(spark, data_dir, "item_properties"), names, every_item)
 
@@ -50,7 +55,7 @@ def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_trailing_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's activity in the last 1, 7 and 30 days."""
-    return users.user_trailing_activity(interactions.recent_pair_activity(read_events(spark, data_dir)))
+    return users.user_trailing_activity(_recent_pairs(spark, data_dir))
 
 
 def sessionize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +107,7 @@ def item_popularity_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_trailing_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's traffic and purchases in the last 1, 7 and 30 days."""
-    return items.item_trailing_activity(interactions.recent_pair_activity(read_events(spark, data_dir)))
+    return items.item_trailing_activity(_recent_pairs(spark, data_dir))
 
 
 def item_trailing_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

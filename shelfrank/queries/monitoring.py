@@ -20,7 +20,7 @@ def _served(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.actual_outcomes(read_events(spark, data_dir))
+    return evaluation.actual_outcomes(read_events(spark, data_dir, evaluation.ACTUALS_DAYS))
 
 
 def _examples_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def monitor_and_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def performance_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model version's ranking quality, click and purchase rates and interval coverage, also logged."""
-    events, logs = read_events(spark, data_dir), new_folder(spark, "monitoring")
+    events, logs = read_events(spark, data_dir, evaluation.ACTUALS_DAYS), new_folder(spark, "monitoring")
     return monitoring.record_performance(_served(spark, data_dir), events, logs, monitoring.latest_event_time(events))
 
 

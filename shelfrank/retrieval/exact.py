@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.planning import computed_once
 from shelfrank.functions.vectors import norm
-from shelfrank.operators.skew import lookup
 from shelfrank.operators.ordering import number_rows
+from shelfrank.operators.skew import lookup
 from shelfrank.retrieval.kernels import MATCH_SCHEMA, RELATIVE_SLACK, Block, Search
 from shelfrank.retrieval.tiles import BLOCK_BYTES, measure, merge_matches, scoring_tasks, search_tiles
 from shelfrank.sources.tables import small_table
@@ -55,7 +55,9 @@ def _seen_lists(seen_in_blocks: DataFrame, *keys: str) -> DataFrame:
     return seen_in_blocks.groupBy(*keys).agg(F.collect_set("item_id").alias("seen"))
 
 
-def _search_broadcast(users: DataFrame, one_block: DataFrame, seen: DataFrame | None, decimals: int | None) -> DataFrame:
+def _search_broadcast(
+    users: DataFrame, one_block: DataFrame, seen: DataFrame | None, decimals: int | None
+) -> DataFrame:
     spark = users.sparkSession
     shared = spark.sparkContext.broadcast(tuple(Block.of(one_block.toArrow())))
     if seen is not None:

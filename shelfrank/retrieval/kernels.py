@@ -14,7 +14,13 @@ import pyarrow.compute as pc
 
 MATCH_SCHEMA = "user_id bigint, wanted int, item_rank int, item_id bigint, score double"
 _MATCH_TYPES = pa.schema(
-    {"user_id": pa.int64(), "wanted": pa.int32(), "item_rank": pa.int32(), "item_id": pa.int64(), "score": pa.float64()}
+    {
+        "user_id": pa.int64(),
+        "wanted": pa.int32(),
+        "item_rank": pa.int32(),
+        "item_id": pa.int64(),
+        "score": pa.float64(),
+    }
 )
 
 # Far more than a dot product can be off, as a share of the product of the two lengths.

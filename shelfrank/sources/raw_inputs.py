@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.functions.times import DAY
 from shelfrank.operators.cleaning import clean_events
 from shelfrank.sources.csv_exports import EXPORTS, Export, accepted_rows, file_headers, parse_records
 from shelfrank.sources.lines import read_lines
@@ -21,12 +22,23 @@ class RawInputs(NamedTuple):
     tree: DataFrame
 
 
-def read_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean events: the folder's ``events_clean`` table if it has one, else its cleaned ``visitor_events``."""
+def read_events(spark: SparkSession, folder: str, last_days: int | None = None) -> DataFrame:
+    """Clean events: the folder's ``events_clean`` table if it has one, else its cleaned ``visitor_events``.
+
+    ``last_days`` keeps those at most that much older than the latest. The bound is put on the stored time
+    column itself, where Parquet can skip older row groups.
+    """
     if has_table(spark, folder, "events_clean"):
         stored = spark.read.schema(CLEAN_EVENTS).parquet(table_path(folder, "events_clean"))
+        if last_days is not None:
+            start = F.timestamp_micros(F.unix_micros(F.max("ts")) - last_days * DAY)
+            stored = stored.where(F.col("ts") >= stored.agg(start).scalar())
         return stored.drop("event_date", "delivery")
-    return clean_events(read_table(spark, folder, "visitor_events"))
+    raw = read_table(spark, folder, "visitor_events")
+    if last_days is not None:
+        start = F.unix_millis(F.max("ts")) - last_days * DAY // 1000
+        raw = raw.where(F.col("timestamp_ms") >= clean_events(raw).agg(start).scalar())
+    return clean_events(raw)
 
 
 def read_raw_inputs(spark: SparkSession, folder: str, merged_events: str | None = None) -> RawInputs:

@@ -4,7 +4,7 @@ Each job keeps its table in ``target`` and returns it. A row counts however late
 not depend on arrival order or batch boundaries.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.shop import CART, HALF_LIFE_DAYS, PURCHASE, VIEW, count_of, funnel_rates
@@ -14,58 +14,83 @@ from shelfrank.operators.interactions import pair_activity, with_age
 from shelfrank.streaming.output_table import OutputTable, keep_aggregate
 from shelfrank.streaming.runner import for_each_delivery
 
+_PROPERTY_SCHEMA = "item_id bigint, property string, property_value string, timestamp_ms bigint"
+_MATRIX_SCHEMA = (
+    "user_id bigint, item_id bigint, interaction_value double, event_count bigint, last_event_at timestamp, "
+    "valid_at timestamp"
+)
+
+
+def _winning_changes(rows: DataFrame) -> DataFrame:
+    won = rows.groupBy("item_id", "property").agg(F.max(change()).alias("change"))
+    return won.select("item_id", "property", "change.property_value", "change.timestamp_ms")
+
+
+def _property_table(spark: SparkSession, target: str) -> OutputTable:
+    return OutputTable(spark, f"{target}/item_properties", _PROPERTY_SCHEMA, _winning_changes)
+
 
 def track_item_properties(changes: DataFrame, target: str, every: str | None = None) -> DataFrame:
-    """The winning change of every item and property. An older change never overwrites a newer one."""
+    """Keep the winning change of every item and property. An older change never overwrites a newer one."""
+    table = _property_table(changes.sparkSession, target)
 
-    def winners(rows: DataFrame) -> DataFrame:
-        won = rows.groupBy("item_id", "property").agg(F.max(change()).alias("change"))
-        return won.select("item_id", "property", "change.property_value", "change.timestamp_ms")
+    def upsert(delivery: DataFrame, batch: int) -> None:
+        table.add(_winning_changes(delivery), batch)
 
-    schema = "item_id bigint, property string, property_value string, timestamp_ms bigint"
-    table = OutputTable(changes.sparkSession, f"{target}/item_properties", schema, winners)
     valued = keyed_changes(changes).where(F.col("property_value").isNotNull())
-    for_each_delivery(valued, lambda rows, batch: table.add(winners(rows), batch), target, "item_properties", every)
-    return table.read()
+    for_each_delivery(valued, upsert, target, "item_properties", every)
+    return read_item_properties(changes.sparkSession, target)
+
+
+def read_item_properties(spark: SparkSession, target: str) -> DataFrame:
+    return _property_table(spark, target).read()
+
+
+def _strength_at(time: Column) -> Column:
+    return F.col("interaction_value") * decay(micros_between("valid_at", time), HALF_LIFE_DAYS)
+
+
+def _combined_pairs(rows: DataFrame) -> DataFrame:
+    # A pair has one row per stored folder, so these windows hold a handful of rows.
+    newest = rows.withColumn("newest", F.max("valid_at").over(Window.partitionBy("user_id", "item_id")))
+    return newest.groupBy("user_id", "item_id").agg(
+        F.sum(_strength_at(F.col("newest"))).alias("interaction_value"),
+        F.sum("event_count").alias("event_count"),
+        F.max("last_event_at").alias("last_event_at"),
+        F.max("valid_at").alias("valid_at"),
+    )
+
+
+def _matrix_table(spark: SparkSession, target: str) -> OutputTable:
+    return OutputTable(spark, f"{target}/interaction_matrix", _MATRIX_SCHEMA, _combined_pairs)
 
 
 def track_interaction_matrix(events: DataFrame, target: str, every: str | None = None) -> DataFrame:
-    """The decayed strength, event count and last time of every user and item pair.
+    """Keep the decayed strength, event count and last time of every user and item pair.
 
     A strength is stored with the time it is valid at and decayed when read. So a delivery writes only its own
     pairs, although it makes all others older.
     """
-
-    def strength_at(time: Column) -> Column:
-        return F.col("interaction_value") * decay(micros_between("valid_at", time), HALF_LIFE_DAYS)
-
-    def combine(rows: DataFrame) -> DataFrame:
-        # A pair has one row per stored folder, so these windows hold a handful of rows.
-        newest = rows.withColumn("newest", F.max("valid_at").over(Window.partitionBy("user_id", "item_id")))
-        return newest.groupBy("user_id", "item_id").agg(
-            F.sum(strength_at(F.col("newest"))).alias("interaction_value"),
-            F.sum("event_count").alias("event_count"),
-            F.max("last_event_at").alias("last_event_at"),
-            F.max("valid_at").alias("valid_at"),
-        )
+    table = _matrix_table(events.sparkSession, target)
 
     def merge_delivery(delivery: DataFrame, batch: int) -> None:
         pairs = pair_activity(with_age(delivery), windows=()).withColumnRenamed("events", "event_count")
         kept = pairs.select("user_id", "item_id", "interaction_value", "event_count", "last_event_at")
         table.add(kept.withColumn("valid_at", latest(delivery)), batch)
 
-    schema = (
-        "user_id bigint, item_id bigint, interaction_value double, event_count bigint, "
-        "last_event_at timestamp, valid_at timestamp"
-    )
-    table = OutputTable(events.sparkSession, f"{target}/interaction_matrix", schema, combine)
     for_each_delivery(events.drop("transactionid"), merge_delivery, target, "interaction_matrix", every)
-    matrix = table.read()
-    return matrix.withColumn("interaction_value", strength_at(latest(table.unmerged(), "valid_at"))).drop("valid_at")
+    return read_interaction_matrix(events.sparkSession, target)
+
+
+def read_interaction_matrix(spark: SparkSession, target: str) -> DataFrame:
+    """The stored matrix, decayed to the latest event of the whole stream."""
+    table = _matrix_table(spark, target)
+    now = latest(table.unmerged(), "valid_at")
+    return table.read().withColumn("interaction_value", _strength_at(now)).drop("valid_at")
 
 
 def track_user_activity(events: DataFrame, target: str, every: str | None = None) -> DataFrame:
-    """Each user's lifetime counts, times, exact distinct items and funnel rates.
+    """Keep each user's lifetime counts, times, exact distinct items and funnel rates.
 
     Distinct items are not kept as a set per user, which for a crawler would be the catalogue. The state store
     remembers each pair under its own key, and a pair's first sighting adds one to its user's count.

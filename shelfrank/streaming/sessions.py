@@ -5,13 +5,13 @@ delivery is chained onto its users' stored sessions instead. Only the sessions i
 and a session that a late event has joined to an earlier one is marked as absorbed.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.shop import PURCHASE, count_of
 from shelfrank.functions.times import MINUTE, SECOND, micros_between, period_number
-from shelfrank.operators.skew import lookup
 from shelfrank.operators.sessions import TIMEOUT_MINUTES, chain_spans, with_slot
+from shelfrank.operators.skew import lookup
 from shelfrank.sources.workspace import materialize
 from shelfrank.streaming.output_table import OutputTable, newest_rows
 from shelfrank.streaming.runner import for_each_delivery
@@ -28,7 +28,7 @@ def track_sessions(
 ) -> DataFrame:
     """Keep every session, open ones included, in a table in ``target`` and return that table."""
     spark = events.sparkSession
-    sessions = OutputTable(spark, f"{target}/sessions", _SESSION_SCHEMA, _newest)
+    sessions = _session_table(spark, target)
     # The items of each user and slot, from which a changed session's distinct items are counted exactly.
     visits = OutputTable(spark, f"{target}/session_visits", "user_id bigint, slot bigint, item_id bigint")
 
@@ -42,8 +42,14 @@ def track_sessions(
         sessions.add(changes.withColumn("batch", F.lit(batch).cast("bigint")), batch)
 
     for_each_delivery(events.select("user_id", "item_id", "ts", "event"), merge_delivery, target, "sessions", every)
+    return read_sessions(spark, target)
+
+
+def read_sessions(spark: SparkSession, target: str) -> DataFrame:
+    """The stored sessions, each once."""
     return (
-        sessions.read()
+        _session_table(spark, target)
+        .read()
         .where(~F.col("absorbed"))
         .select(
             "user_id",
@@ -57,6 +63,10 @@ def track_sessions(
     )
 
 
+def _session_table(spark: SparkSession, target: str) -> OutputTable:
+    return OutputTable(spark, f"{target}/sessions", _SESSION_SCHEMA, _newest)
+
+
 def _newest(rows: DataFrame) -> DataFrame:
     return newest_rows(rows, ["user_id", "span_start"])
 

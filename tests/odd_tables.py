@@ -44,8 +44,10 @@ TIMES = [
     "",
     None,
 ]
-JSON_TEXTS = [None, None, "{}", ' {"a": [1, {"b": null}]} ', '{"_": 1}', '{"a": 1} x', "{}{}", "{'a': 1}", "[{}]", "", "null"]
-CSV_FIELDS = ["1", "22", " 3 ", '"4"', "", '""', "view", '"a,b"', '"say ""hi"""', "a\\b", "🧦 ", '"open', 'mid"dle', '"a"b']
+GOOD_JSON = [None, None, "{}", ' {"a": [1, {"b": null}]} ', '{"_": 1}']
+BAD_JSON = ['{"a": 1} x', "{}{}", "{'a': 1}", "[{}]", "", "null"]
+CSV_INTEGERS = ["1", "22", " 3 ", '"4"', "", '""']
+CSV_TEXTS = ["view", '"a,b"', '"say ""hi"""', "a\\b", "🧦 ", '"open', 'mid"dle', '"a"b']
 
 
 def write_odd_tables(folder, seed):
@@ -134,7 +136,7 @@ def _csv_lines(random):
         yield file_name, 3, header
         for line_no in range(4, 4000 if file_name == "a/events.csv" else 300, 3):
             count = header.count(",") + random.choice([1] * 8 + [0, 2])
-            fields = [random.choice(CSV_FIELDS[:6] * 4 + CSV_FIELDS) for _ in range(count)]
+            fields = [random.choice(CSV_INTEGERS * 5 + CSV_TEXTS) for _ in range(count)]
             yield file_name, line_no, random.choice([",".join(fields)] * 12 + ["", header])
 
 
@@ -146,7 +148,7 @@ def _live_events(random):
             random.choice([str(random.choice(ITEMS))] * 6 + INTEGERS[-5:]),
             random.choice(NAMES),
             random.choice(TIMES[:6] * 3 + TIMES),
-            random.choice(JSON_TEXTS[:5] * 3 + JSON_TEXTS),
+            random.choice(GOOD_JSON * 4 + BAD_JSON),
         )
         for _ in range(400)
     ]
@@ -171,8 +173,8 @@ def _service_log(random):
 
 def _vectors(random, ids):
     shared = [random.randrange(-8, 9) / 16 for _ in range(20)]
-    odd = [[0.0] * 20, shared, shared, shared, [2 * x for x in shared], [nan] * 20, [inf, *shared[1:]], [None, *shared[1:]]]
-    odd += [shared[:19], [*shared, 1.0], []]
+    odd = [[0.0] * 20, shared, shared, shared, [2 * x for x in shared]]
+    odd += [[nan] * 20, [inf, *shared[1:]], [None, *shared[1:]], shared[:19], [*shared, 1.0], []]
     fresh = [[random.randrange(-4, 5) / 8 for _ in range(20)] for _ in ids[len(odd) :]]
     return zip(random.sample(ids, len(ids)), odd + fresh)
 

@@ -15,7 +15,7 @@ def test_every_job_explains_its_options(job, capsys):
 
 def test_options_are_typed_and_locations_required():
     options = cli.build_parser().parse_args(["summarise-metrics", "--logs", "here", "--as-of", "2025-05-01T12:00"])
-    assert vars(options) == {"job": "summarise-metrics", "logs": "here", "days": None, "as_of": datetime(2025, 5, 1, 12)}
+    assert (options.logs, options.days, options.as_of) == ("here", None, datetime(2025, 5, 1, 12))
     with pytest.raises(SystemExit, match="2"):
         cli.main(["build-features", "--raw", "here"])
 

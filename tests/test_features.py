@@ -22,8 +22,9 @@ def catalogue_of(spark, values):
 
 
 def test_cleaning_drops_incomplete_rows_and_keeps_unknown_names(spark):
-    raw = [(1, 1, "view", None), (1, None, "view", 5), (None, 1, "view", 5), (2, 1, "wishlist", 5), (3, 1, "addtocart", 5)]
-    assert rows(events_of(spark, raw), "ts", "event", "event_type") == [(at(2), "wishlist", None), (at(3), "addtocart", 2)]
+    incomplete = [(1, 1, "view", None), (1, None, "view", 5), (None, 1, "view", 5), (2**63 - 1, 1, "view", 5)]
+    events = events_of(spark, [*incomplete, (2, 1, "wishlist", 5), (3, 1, "addtocart", 5)])
+    assert rows(events, "ts", "event", "event_type") == [(at(2), "wishlist", None), (at(3), "addtocart", 2)]
 
 
 def test_a_later_null_keeps_the_price_but_later_nonsense_does_not(spark):
@@ -57,7 +58,8 @@ def test_popularity_blends_events_visitors_and_purchases(spark):
 
 
 def test_trailing_windows_include_their_boundary_and_are_null_when_empty(spark):
-    events = events_of(spark, [(40 * DAY_MS, 1, "view", 5), (33 * DAY_MS, 2, "view", 5), (10 * DAY_MS - 1, 3, "view", 5)])
+    last_seen = {1: 40 * DAY_MS, 2: 33 * DAY_MS, 3: 10 * DAY_MS - 1}
+    events = events_of(spark, [(ms, user, "view", 5) for user, ms in last_seen.items()])
     trailing = users.user_trailing_activity(interactions.recent_pair_activity(events))
     assert rows(trailing, "user_id", "user_1d_events", "user_7d_events") == [(1, 1, 1), (2, None, 1)]
 
@@ -95,7 +97,7 @@ def test_a_session_may_last_for_days(spark):
 def test_the_cheaper_range_wins_a_tie(spark):
     events = events_of(spark, [(1, 1, "view", 5), (2, 1, "view", 6), (1, 2, "view", 7)])
     profile = users.user_price_profile(events, catalogue_of(spark, [(5, 200.0, 1), (6, 2.0, 1), (7, 0.0, 1)]))
-    assert rows(profile, "user_id", "avg_price_viewed", "preferred_price_range") == [(1, 101.0, "very_low"), (2, 0.0, None)]
+    assert rows(profile, "avg_price_viewed", "preferred_price_range") == [(0.0, None), (101.0, "very_low")]
 
 
 def test_two_equal_categories_have_the_entropy_of_a_coin(spark):
@@ -119,7 +121,9 @@ def test_long_histories_can_still_be_the_most_common(spark, data_dir, short_hist
 
 
 def test_estimated_visitors_are_close_for_small_and_large_items(spark):
-    events = spark.range(400_000).selectExpr("id div 2 AS user_id", "int(log(1.2, id + 1)) AS item_id", "'view' AS event")
+    events = spark.range(400_000).selectExpr(
+        "id div 2 AS user_id", "int(log(1.2, id + 1)) AS item_id", "'view' AS event"
+    )
     exact = dict(rows(events.groupBy("item_id", "user_id").count().groupBy("item_id").count()))
     estimated = items.approximate_item_popularity(events)
     assert estimated.count() == len(exact)

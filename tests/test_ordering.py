@@ -62,7 +62,8 @@ def test_quantiles_are_exact(spark):
 
 
 def examples_at(spark, times):
-    return small_table(spark, [(10 * n, at(ms)) for n, ms in enumerate(times)], "example_id bigint, example_at timestamp")
+    values = [(10 * n, at(ms)) for n, ms in enumerate(times)]
+    return small_table(spark, values, "example_id bigint, example_at timestamp")
 
 
 @pytest.mark.parametrize("times, trained", [([1, 2, 4, 8], 3), ([1, 2, 3, 4, 5, 6], 5), ([1, 5, 5, 5, 5], 5), ([], 0)])

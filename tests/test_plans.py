@@ -1,5 +1,6 @@
 """The physical plans that the jobs rely on at scale."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from shelfrank.operators import catalogue, sessions, users
 from shelfrank.operators.skew import lookup
 from shelfrank.queries import features, serving
-from shelfrank.sources.workspace import materialize, shared_folder
+from shelfrank.sources.files import exists
+from shelfrank.sources.workspace import materialize, scratch_scope, shared_folder
 from tests.support import plan_of, settings
 
 # Makes a few megabytes behave like a table that is too large to broadcast.
@@ -64,6 +66,12 @@ def test_scans_read_only_the_needed_rows_and_columns(spark, data_dir):
     assert "ReadSchema: struct<timestamp_ms:bigint,visitorid:bigint,itemid:bigint>" in plan
 
 
+def test_trailing_windows_skip_older_events_in_the_scan(spark, data_dir):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = final_plan(features.item_trailing_activity(spark, data_dir))
+    assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(timestamp_ms,ScalarSubquery", plan)
+
+
 @pytest.mark.parametrize("query", [features.user_top_interests, serving.confident_top_n])
 def test_top_lists_are_cut_before_the_shuffle(spark, data_dir, query):
     limits = [line for line in final_plan(query(spark, data_dir)).splitlines() if "WindowGroupLimit" in line]
@@ -75,6 +83,13 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert shared_folder(spark).removeprefix("file:") in path
 
 
+def test_a_scope_removes_only_its_own_scratch_tables(spark):
+    before = materialize(spark.range(1))
+    with scratch_scope():
+        inside, kept = materialize(spark.range(1)), materialize(spark.range(1), outlive_scope=True)
+    assert [exists(spark, table.inputFiles()[0]) for table in (before, inside, kept)] == [True, False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

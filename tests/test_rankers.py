@@ -74,7 +74,8 @@ def test_training_finds_the_planted_signal_and_reports_it(spark, planted, tmp_pa
     assert ndcg_by_hand(validation, "score") > ndcg_by_hand(validation, "als_score") + 0.2
 
     quality = read_report(spark, tmp_path, "ranking_quality").set_index("split").ndcg
-    assert quality.to_dict() == {name: pytest.approx(ndcg_by_hand(part, "score")) for name, part in scored.groupby("split")}
+    for name, part in scored.groupby("split"):
+        assert quality[name] == pytest.approx(ndcg_by_hand(part, "score"))
     importance = read_report(spark, tmp_path, "feature_importance").set_index("feature").importance
     assert list(importance.index[:2]) == ["category", "price"]
     assert importance.sum() == pytest.approx(100)
@@ -118,7 +119,8 @@ def test_users_with_equal_labels_do_not_move_the_groupwise_model(planted):
         {"user_id": -1 - F.col("user_id"), "example_id": F.col("example_id") + 1, "actual_score": F.lit(0.7)}
     )
     candidates = [replace(QUICK, loss="groupwise", seed=seed) for seed in (1, 2)]
-    alone, together = (fit_rankers(table, F.lit(False), candidates)[0] for table in (planted, planted.union(indifferent)))
+    alone, _ = fit_rankers(planted, F.lit(False), candidates)
+    together, _ = fit_rankers(planted.union(indifferent), F.lit(False), candidates)
     for tree, same in zip(alone.ranker.trees, together.ranker.trees, strict=True):
         assert tree.leaves == pytest.approx(same.leaves, abs=1e-6)
 
@@ -189,7 +191,8 @@ def test_intervals_cover_examples_that_nothing_was_fitted_on(spark, planted, tmp
     assert calibration.example_id.max() < test.example_id.min()
 
     residuals = np.sort((calibration.actual_score - calibration.score).abs())
-    assert (bounded.confidence_upper - bounded.score).to_numpy() == pytest.approx(residuals[ceil(0.9 * (len(residuals) + 1)) - 1])
+    half_width = residuals[ceil(0.9 * (len(residuals) + 1)) - 1]
+    assert (bounded.confidence_upper - bounded.score).to_numpy() == pytest.approx(half_width)
     coverage = read_report(spark, tmp_path, "coverage").iloc[0]
     assert coverage.rows == len(test)
     assert coverage.coverage > 0.85

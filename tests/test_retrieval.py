@@ -94,7 +94,8 @@ def test_saved_id_maps_turn_positions_back_into_ids(spark, odd_dir, tmp_path):
     matrix = publish_indexed_matrix(read_events(spark, odd_dir), str(tmp_path))
     for side in ("user", "item"):
         columns = [f"{side}_index", f"{side}_id"]
-        assert rows(read_table(spark, str(tmp_path), f"{side}_map"), *columns) == rows(matrix.select(columns).distinct())
+        saved = read_table(spark, str(tmp_path), f"{side}_map")
+        assert rows(saved, *columns) == rows(matrix.select(columns).distinct())
 
 
 def test_factors_recover_planted_tastes_and_survive_saving(spark, tmp_path):
@@ -136,7 +137,8 @@ def test_recommendations_predict_the_held_out_week(spark, data_dir):
     held_out = events.ts > events.ts.max() - np.timedelta64(7, "D")
     weighted = events[~held_out].dropna(subset="event_type")
     modelled = events.user_id.isin(weighted.user_id) & events.item_id.isin(weighted.item_id)
-    seen, later = ({*zip(part.user_id, part.item_id)} for part in (events[modelled & ~held_out], events[modelled & held_out]))
+    before, after = events[modelled & ~held_out], events[modelled & held_out]
+    seen, later = set(zip(before.user_id, before.item_id)), set(zip(after.user_id, after.item_id))
 
     pairs = list(zip(recommended.user_id, recommended.item_id))
     assert not seen.intersection(pairs)

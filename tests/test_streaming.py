@@ -22,7 +22,7 @@ from shelfrank.sources.tables import read_table, small_table, stream_table
 from shelfrank.streaming import features, service_metrics
 from shelfrank.streaming.ingest import ingest_events
 from shelfrank.streaming.live_features import LiveFeatures
-from shelfrank.streaming.output_table import OutputTable
+from shelfrank.streaming.output_table import OutputTable, read_aggregate
 from shelfrank.streaming.recommendations import serve_requests
 from shelfrank.streaming.sessions import track_sessions
 from tests.odd_tables import NOW_MS, write_input
@@ -54,20 +54,21 @@ def on_events(job):
     return lambda raw, target: job(clean_events(raw), target)
 
 
-@pytest.mark.parametrize(
-    "name, job, statement",
-    [
-        pytest.param("live_events", ingest_events, streams_sql.STREAM_INGEST_EVENTS, id="ingest"),
-        pytest.param("item_properties", features.track_item_properties, streams_sql.UPSERT_ITEM_PROPERTIES, id="properties"),
-        pytest.param("visitor_events", on_events(features.track_interaction_matrix), streams_sql.STREAM_INTERACTION_MATRIX, id="matrix"),
-        pytest.param("visitor_events", on_events(features.track_user_activity), streams_sql.STREAM_USER_ACTIVITY, id="users"),
-        pytest.param("visitor_events", on_events(track_sessions), streams_sql.STREAM_SESSION_FEATURES, id="sessions"),
-        pytest.param("service_log", service_metrics.track_request_rate, streams_sql.REQUEST_RATE_AND_LATENCY, id="rate"),
-        pytest.param("service_log", service_metrics.track_success_rate, streams_sql.SUCCESS_RATE, id="success"),
-        pytest.param("service_log", service_metrics.track_refresh_errors, streams_sql.FEATURE_UPDATE_ERRORS, id="errors"),
-        pytest.param("service_log", service_metrics.track_latency_histogram, streams_sql.LATENCY_HISTOGRAM, id="histogram"),
-    ],
-)
+# Each job's input table, the job, and the statement of its result.
+JOBS = {
+    "ingest": ("live_events", ingest_events, streams_sql.STREAM_INGEST_EVENTS),
+    "properties": ("item_properties", features.track_item_properties, streams_sql.UPSERT_ITEM_PROPERTIES),
+    "matrix": ("visitor_events", on_events(features.track_interaction_matrix), streams_sql.STREAM_INTERACTION_MATRIX),
+    "users": ("visitor_events", on_events(features.track_user_activity), streams_sql.STREAM_USER_ACTIVITY),
+    "sessions": ("visitor_events", on_events(track_sessions), streams_sql.STREAM_SESSION_FEATURES),
+    "rate": ("service_log", service_metrics.track_request_rate, streams_sql.REQUEST_RATE_AND_LATENCY),
+    "success": ("service_log", service_metrics.track_success_rate, streams_sql.SUCCESS_RATE),
+    "errors": ("service_log", service_metrics.track_refresh_errors, streams_sql.FEATURE_UPDATE_ERRORS),
+    "histogram": ("service_log", service_metrics.track_latency_histogram, streams_sql.LATENCY_HISTOGRAM),
+}
+
+
+@pytest.mark.parametrize("name, job, statement", JOBS.values(), ids=list(JOBS))
 def test_a_resumed_stream_equals_the_batch_result(spark, odd_dir, tmp_path, name, job, statement):
     result = run_in_pieces(spark, odd_dir, name, tmp_path, job)
     assert_matches_sql(result, statement, odd_dir)
@@ -81,7 +82,8 @@ def test_resumed_serving_answers_each_request_once(spark, odd_dir, tmp_path):
         spark, odd_dir, "service_log", tmp_path, lambda log, target: serve_requests(log, odd_dir, odd_dir, target, 0.25)
     )
     lists = ["recommendations.item_id AS item_ids", "recommendations.score AS scores"]
-    assert_matches_sql(responses.selectExpr("log_id", "user_id", "outcome", *lists), streams_sql.STREAM_RECOMMENDATIONS, odd_dir)
+    answers = responses.selectExpr("log_id", "user_id", "outcome", *lists)
+    assert_matches_sql(answers, streams_sql.STREAM_RECOMMENDATIONS, odd_dir)
 
 
 def test_latency_percentiles_stay_within_their_rank_error(spark, tmp_path):
@@ -91,7 +93,8 @@ def test_latency_percentiles_stay_within_their_rank_error(spark, tmp_path):
     found = rows(run_in_pieces(spark, tmp_path, "service_log", tmp_path, service_metrics.track_latency_percentiles))
     statement = f"""WITH {streams_sql.REQUEST_WINDOWS} SELECT window_start, list_sort(list(latency_seconds))
         FROM windowed WHERE isfinite(latency_seconds) GROUP BY window_start"""
-    for (start, count, *percentiles), (same_start, latencies) in zip(found, run_sql(statement, tmp_path)[1], strict=True):
+    _, windows = run_sql(statement, tmp_path)
+    for (start, count, *percentiles), (same_start, latencies) in zip(found, windows, strict=True):
         assert (start, count) == (same_start, len(latencies))
         for share, value in zip([0.5, 0.95, 0.99], percentiles):
             assert latencies[floor((share - 0.003) * count)] <= value <= latencies[ceil((share + 0.003) * count)]
@@ -101,7 +104,8 @@ def test_a_late_event_joins_two_stored_sessions(spark, tmp_path):
     def after(*events):
         raw = [(minutes * MINUTE_MS, 1, "view", item, None) for minutes, item in events]
         deliver(input_table(spark, "visitor_events", raw), tmp_path, "visitor_events")
-        return rows(on_events(track_sessions)(stream_table(spark, str(tmp_path), "visitor_events"), str(tmp_path / "out")))
+        stream = clean_events(stream_table(spark, str(tmp_path), "visitor_events"))
+        return rows(track_sessions(stream, str(tmp_path / "out")))
 
     assert len(after((0, 5), (60, 5), (61, 6))) == 2
     assert after((30, 6)) == [(1, at(0), at(61 * MINUTE_MS), 3660.0, 4, 2, 0)]
@@ -118,6 +122,24 @@ def test_a_lateness_bound_drops_only_rows_beyond_it(spark, tmp_path):
     assert after(10, 180) == 10
 
 
+def test_a_running_stream_can_be_read_from_outside(spark, tmp_path):
+    def request(log_id, status):
+        log = [(log_id, at(0), "a", "request", *[None] * 4, status, None)]
+        deliver(input_table(spark, "service_log", log), tmp_path, "service_log")
+
+    request(1, "success")
+    target = str(tmp_path / "out")
+    service_metrics.track_success_rate(stream_table(spark, str(tmp_path), "service_log"), target, every="1 second")
+    [running] = spark.streams.active
+    try:
+        running.processAllAvailable()
+        request(2, "error")
+        running.processAllAvailable()
+        assert rows(read_aggregate(spark, target, "success_rate"), "success_rate", "band") == [(0.5, "red")] * 5
+    finally:
+        running.stop()
+
+
 def test_the_output_table_folds_old_batches_and_survives_replays(spark, tmp_path):
     def total(table):
         return table.groupBy("key").agg(F.sum("amount").alias("amount"))
@@ -127,7 +149,8 @@ def test_the_output_table_folds_old_batches_and_survives_replays(spark, tmp_path
     assert rows(table.read()) == []
     for batch in sorted([*range(18), 3, 7, 15]):
         table.add(small_table(spark, [(batch % 2, batch)], schema), batch)
-    assert rows(OutputTable(spark, str(tmp_path), schema, total).read()) == [(0, sum(range(0, 18, 2))), (1, sum(range(1, 18, 2)))]
+    reopened = OutputTable(spark, str(tmp_path), schema, total)
+    assert rows(reopened.read()) == [(0, sum(range(0, 18, 2))), (1, sum(range(1, 18, 2)))]
     assert len({Path(path).parent for path in table.read().inputFiles()}) == 4
     assert not (tmp_path / "batches-0-0").exists()
 
@@ -158,7 +181,8 @@ def test_live_features_answer_as_a_full_rebuild_at_that_hour_would(spark, odd_di
         asked = requests.where((F.col("logged_at") >= hour) & (F.col("logged_at") < hour + timedelta(hours=1)))
         rebuilt = answer_requests(asked, model, CandidateFeatures.from_events(events, properties))
         expected = rows(rebuilt, "log_id", "outcome", "recommendations.item_id", "recommendations.score")
-        assert rows(answers.where(F.col("feature_timestamp") == hour), "log_id", "outcome", "item_ids", "scores") == expected
+        served = answers.where(F.col("feature_timestamp") == hour)
+        assert rows(served, "log_id", "outcome", "item_ids", "scores") == expected
 
 
 def test_a_failed_reload_keeps_the_last_good_features(spark, odd_dir, tmp_path):
