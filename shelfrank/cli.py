@@ -26,9 +26,10 @@ from shelfrank.plans import (
     retraining_loop,
     serving,
 )
+from shelfrank.queries import all_queries
 from shelfrank.session import build_session
 from shelfrank.sources.csv_exports import EXPORTS
-from shelfrank.sources.tables import read_table, stream_table
+from shelfrank.sources.tables import read_table, stream_table, write_table
 from shelfrank.streaming import features as feature_streams
 from shelfrank.streaming import ingest, service_metrics, sessions
 from shelfrank.streaming.live_features import LiveFeatures
@@ -113,6 +114,15 @@ def serve(
     serve_requests(stream_table(spark, requests, "service_log"), models, features, target, half_width, every, answer)
 
 
+def run_query(spark: SparkSession, name: str, data: str, output: str | None = None) -> DataFrame:
+    """Run one of the ready-made queries on the tables in ``data``, and store its result in ``output`` if given."""
+    queries = all_queries()
+    if name not in queries:
+        raise SystemExit(f"There is no query {name}. Choose from: {', '.join(queries)}.")
+    result = queries[name](spark, data)
+    return write_table(result, output, name) if output else result
+
+
 JOBS: dict[str, Callable] = {
     "land": landing.land_folder,
     "sample": landing.sample_folder,
@@ -133,6 +143,7 @@ JOBS: dict[str, Callable] = {
     "track-features": track_features,
     "track-service": track_service,
     "serve": serve,
+    "query": run_query,
 }
 
 _READERS = {str: str, int: int, float: float, datetime: datetime.fromisoformat}

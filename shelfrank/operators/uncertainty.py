@@ -27,6 +27,8 @@ COLD_START_POSITIVES = 5
 # The columns that identify a served list.
 SERVED_LIST = ["model_version", "user_id", "predicted_at"]
 
+BOUNDS = ["confidence_lower", "confidence_upper"]
+
 
 def has_pair() -> Column:
     return F.col("user_id").isNotNull() & F.col("item_id").isNotNull()
@@ -40,6 +42,10 @@ def width() -> Column:
     return F.col("confidence_upper") - F.col("confidence_lower")
 
 
+def within_bounds(value: str) -> Column:
+    return F.col(value).between(F.col("confidence_lower"), F.col("confidence_upper"))
+
+
 def with_bounds(scored: DataFrame, half_width: float | None, clamp: bool = False, score: str = "score") -> DataFrame:
     """Add ``confidence_lower`` and ``confidence_upper``, null without a half-width.
 

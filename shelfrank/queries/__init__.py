@@ -4,3 +4,22 @@
 folder under ``spark.checkpoint.dir``; call the job behind it to choose the location. Each ``*_sql`` module
 states the results of the module beside it in DuckDB SQL, and the tests compare the two.
 """
+
+from collections.abc import Callable
+from importlib import import_module
+from inspect import isfunction
+
+from pyspark.sql import DataFrame, SparkSession
+
+MODULES = ("raw_zone", "features", "retrieval", "ranking", "serving", "monitoring", "streams")
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of the query modules, by name."""
+    modules = [import_module(f"{__name__}.{module}") for module in MODULES]
+    return {
+        name: query
+        for module in modules
+        for name, query in vars(module).items()
+        if isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -25,6 +25,13 @@ def test_a_batch_job_shows_its_result(spark, odd_dir, capsys):
     assert "unknown_parent" in capsys.readouterr().out
 
 
+def test_a_query_is_run_by_name_and_stored(spark, odd_dir, tmp_path):
+    cli.main(["query", "--name", "service_health", "--data", odd_dir, "--output", str(tmp_path)])
+    assert read_table(spark, str(tmp_path), "service_health").count() == 3
+    with pytest.raises(SystemExit, match="similar_items"):
+        cli.main(["query", "--name", "nonsense", "--data", odd_dir])
+
+
 def test_a_streaming_job_catches_up_and_ends(spark, odd_dir, tmp_path):
     cli.main(["ingest-events", "--source", odd_dir, "--target", str(tmp_path)])
     assert (tmp_path / "events" / "event_date=2024-02-29").is_dir()
