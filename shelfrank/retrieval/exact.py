@@ -5,23 +5,22 @@ users are scored against it where they lie. That settles a catalogue of one bloc
 each user a score to beat, and the user goes on only to blocks whose longest vector could beat it.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.planning import computed_once
 from shelfrank.functions.vectors import norm
 from shelfrank.operators.ordering import number_rows
 from shelfrank.operators.skew import lookup
-from shelfrank.retrieval.kernels import MATCH_SCHEMA, RELATIVE_SLACK, Block, Search
+from shelfrank.retrieval.kernels import MATCH_SCHEMA, Block, Search
 from shelfrank.retrieval.tiles import BLOCK_BYTES, measure, merge_matches, scoring_tasks, search_tiles
 from shelfrank.sources.tables import small_table
 from shelfrank.sources.workspace import materialize
 
-# Cosines that are equal to this many decimals tie, so that parallel vectors of any length do.
-COSINE_DECIMALS = 9
+# Stretches a product of two lengths by far more than it can be off, so that pruning never loses a tie.
+_LENGTH_SAFETY = 1 + 1e-12
 
 
 def top_items(
@@ -86,7 +85,7 @@ def _search_by_length(
     visits = (
         users.join(floors, "user_id", "left")
         .fillna({"floor": float("-inf")})
-        .withColumns({"reach": norm("factors") * (1 + RELATIVE_SLACK), "longest": longest})
+        .withColumns({"reach": norm("factors") * _LENGTH_SAFETY, "longest": longest})
         .select(
             *users.columns,
             "floor",
@@ -99,23 +98,3 @@ def _search_by_length(
     blocks = tail.select("block", "item_id", "factors")
     found = search_tiles(visits, blocks, (size - 1) // block_size, Search.everywhere, decimals)
     return merge_matches(leaders.union(found), decimals)
-
-
-def similar_items(items: DataFrame, k: int = 10, search: Callable[..., DataFrame] = top_items) -> DataFrame:
-    """Each item's ``k`` nearest items by cosine, itself included. Zero vectors have no direction and no part."""
-    measured = items.withColumn("norm", computed_once(norm("factors"))).where(F.col("norm") > 0)
-    units = measured.select("item_id", F.transform("factors", lambda x: x / F.col("norm")).alias("factors"))
-    matches = search(units.withColumnRenamed("item_id", "user_id"), units, k, decimals=COSINE_DECIMALS)
-    return matches.toDF("item_id", "item_rank", "similar_item_id", "similarity")
-
-
-def factor_profile(matches: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
-    """The user's and the item's number at every position of each match; their products sum to its score."""
-
-    def as_doubles(table: DataFrame, side: str) -> DataFrame:
-        return table.select(f"{side}_id", F.col("factors").cast("array<double>").alias(f"{side}_factor"))
-
-    described = lookup(matches, as_doubles(items, "item"), "item_id").join(as_doubles(users, "user"), "user_id")
-    factors = F.posexplode(F.arrays_zip("user_factor", "item_factor")).alias("factor_index", "factor")
-    positions = described.select("user_id", "item_rank", "item_id", factors)
-    return positions.select("user_id", "item_rank", "factor_index", "item_id", "factor.*")

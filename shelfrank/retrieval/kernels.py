@@ -1,8 +1,8 @@
 """What one task does in a search: score a batch of users against one block of items and keep the best.
 
-A matrix product shortlists the items, and the shortlist is then scored again pair by pair. The last digits of
-a matrix product depend on its shape; those of the second score do not, so equal vectors always tie and the
-result is the same however the work was split.
+A fast single-precision matrix product shortlists the items, with a margin that covers its worst error. The
+shortlist is then scored pair by pair in double precision. Unlike the last digits of a matrix product, that score
+does not depend on how the work was split, so equal vectors always tie.
 """
 
 from collections.abc import Iterator
@@ -23,12 +23,9 @@ _MATCH_TYPES = pa.schema(
     }
 )
 
-# Far more than a dot product can be off, as a share of the product of the two lengths.
-RELATIVE_SLACK = 1e-12
-
-# Scores held at a time. Small enough to stay in the processor's cache.
-_SCORES_AT_ONCE = 1 << 20
-_PAIRS_AT_ONCE = 1 << 12
+_SCORES_AT_ONCE = 1 << 21
+_FEWEST_USERS_AT_ONCE = 48
+_PAIRS_AT_ONCE = 1 << 11
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -36,26 +33,24 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
 
 
-def as_table(matches: Iterator[pa.RecordBatch]) -> pa.Table:
+def as_matches(matches: Iterator[pa.RecordBatch]) -> pa.Table:
     return pa.Table.from_batches(matches, _MATCH_TYPES)
 
 
-def places_in_runs(keys: np.ndarray) -> np.ndarray:
-    """For sorted keys, each one's place from 0 among its equals."""
-    starts = np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1))
-    return np.arange(len(keys)) - np.repeat(starts, np.diff(starts, append=len(keys)))
-
-
 class Block(NamedTuple):
-    """Items sorted by cell and then by falling length, with what is needed to cut ties short."""
+    """Items sorted by cell and then by falling length.
+
+    ``coarse`` has the vectors in single precision, scaled so that the longest has length 1. ``by_id`` lists
+    the positions in id order, and ``lower_copies`` counts each item's copies that have a lower id.
+    """
 
     ids: np.ndarray
     vectors: np.ndarray
+    coarse: np.ndarray
     norms: np.ndarray
     cells: np.ndarray
     by_id: np.ndarray
     lower_copies: np.ndarray
-    lower_in_cell: np.ndarray
 
     @classmethod
     def of(cls, items: pa.Table) -> "Block":
@@ -64,14 +59,17 @@ class Block(NamedTuple):
         norms = np.linalg.norm(vectors, axis=1)
         order = np.lexsort((ids, -norms, cells))
         ids, vectors, norms, cells = ids[order], vectors[order], norms[order], cells[order]
-
-        def lower_ids_with_same(keys: np.ndarray) -> np.ndarray:
-            grouped = np.lexsort((ids, keys))
-            return places_in_runs(keys[grouped])[np.argsort(grouped)]
-
         originals = np.unique(vectors.view(f"V{vectors[0].nbytes}").ravel(), return_inverse=True)[1]
-        by_id = np.argsort(ids)
-        return cls(ids, vectors, norms, cells, by_id, lower_ids_with_same(originals), lower_ids_with_same(cells))
+        by_original = np.lexsort((ids, originals))
+        return cls(
+            ids=ids,
+            vectors=vectors,
+            coarse=(vectors / (norms.max() or 1.0)).astype(np.float32),
+            norms=norms,
+            cells=cells,
+            by_id=np.argsort(ids),
+            lower_copies=_places_in_runs(originals[by_original])[np.argsort(by_original)],
+        )
 
 
 class Search:
@@ -79,33 +77,36 @@ class Search:
 
     ``users`` has ``user_id``, ``factors`` and ``wanted``. It may have a ``floor`` that a match must reach, the
     ``seen`` items of this block to leave out, and the ``cells`` to look in. With ``decimals``, scores that are
-    equal to that many places tie.
+    equal to that many places tie. Coarse scores, floors and margins are shares of the highest score possible.
     """
 
     def __init__(self, users: pa.RecordBatch, block: Block, decimals: int | None):
         self.users, self.block, self.decimals = users, block, decimals
         self.vectors = as_matrix(users["factors"])
-        self.norms = np.linalg.norm(self.vectors, axis=1)
         self.wanted = users["wanted"].to_numpy().astype(np.int64)
-        self.slack = RELATIVE_SLACK * self.norms * block.norms.max() + (10.0**-decimals if decimals else 0)
-        has = users.schema.names
-        self.floor = np.array(users["floor"]) if "floor" in has else np.full(len(users), -np.inf)
-        no_items = pa.nulls(len(users), pa.list_(pa.int64()))
-        self.seen = users["seen"] if "seen" in has else no_items
+        norms = np.linalg.norm(self.vectors, axis=1)
+        self.is_zero = norms == 0
+        norms[self.is_zero] = 1.0
+        self.coarse = (self.vectors / norms[:, None]).astype(np.float32)
+
+        highest, columns = norms * (block.norms.max() or 1.0), users.schema.names
+        worst_error = (self.vectors.shape[1] + 4) * np.finfo(np.float32).eps
+        self.margin = 2 * worst_error + (10.0**-decimals if decimals else 0.0) / highest
+        self.floor = (users["floor"].to_numpy() if "floor" in columns else -np.inf) / highest
+        self.seen = users["seen"] if "seen" in columns else pa.nulls(len(users), pa.list_(pa.int64()))
         self.seen_count = pc.list_value_length(self.seen).fill_null(0).to_numpy()
 
     def everywhere(self) -> Iterator[pa.RecordBatch]:
-        """The exact matches. No item scores more than its length allows, so short ones are never tried."""
+        """The exact matches. The longest items set a floor, and those too short to reach it are never tried."""
         size = len(self.block.ids)
+        lengths = self.block.norms / (self.block.norms.max() or 1.0)
         for k in np.unique(self.wanted):
             users = np.flatnonzero(self.wanted == k)
             longest = max(4 * k, size // 32, 256)
             if 2 * longest < size:
                 for rows in _in_batches(users, np.full(len(users), longest)):
-                    self.floor[rows] = np.maximum(self.floor[rows], _kth_best(self._scores(rows, longest), k))
-            with np.errstate(divide="ignore", invalid="ignore"):
-                needed_norm = np.nan_to_num((self.floor - self.slack) / self.norms, nan=-1.0)
-            reach = np.maximum(np.searchsorted(-self.block.norms, -needed_norm, side="right"), 1)
+                    self.floor[rows] = np.maximum(self.floor[rows], _reached_k_times(self._scores(rows, longest), k))
+            reach = np.maximum(np.searchsorted(-lengths, self.margin - self.floor, side="right"), 1)
             for rows in _in_batches(users, reach[users]):
                 found, columns = self._shortlist(rows, self._scores(rows, reach[rows[0]]), k)
                 yield self._ranked(rows[found], columns)
@@ -125,44 +126,45 @@ class Search:
             user, first, size = visits(self.users["cells"].take(rows))
             width = widths[rows[0]]
             start = user * width + (np.cumsum(size) - size) - (np.cumsum(widths[rows]) - widths[rows])[user]
-            scores = np.full(len(rows) * width, -np.inf)
+            scores = np.full(len(rows) * width, -np.inf, np.float32)
             by_cell = np.argsort(first, kind="stable")
             for visit in np.split(by_cell, np.flatnonzero(np.diff(first[by_cell])) + 1):
-                members = np.arange(size[visit[0]])
-                items = self.block.vectors[first[visit[0]] + members]
-                scores[start[visit, None] + members] = self.vectors[rows[user[visit]]] @ items.T
+                items = self.block.coarse[first[visit[0]] :][: size[visit[0]]]
+                scores[start[visit, None] + np.arange(len(items))] = self.coarse[rows[user[visit]]] @ items.T
             found, place = self._shortlist(rows, scores.reshape(-1, width), self.wanted[rows].max())
             place += found * width
             visit = np.searchsorted(start, place, side="right") - 1
             yield self._ranked(rows[found], first[visit] + place - start[visit])
 
     def _scores(self, rows: np.ndarray, width: int) -> np.ndarray:
-        """Scores against the ``width`` longest items, minus infinity for those already seen."""
+        """Coarse scores against the ``width`` longest items; minus infinity for those that cannot be chosen."""
         block = self.block
-        scores = self.vectors[rows] @ block.vectors[:width].T
+        scores = self.coarse[rows] @ block.coarse[:width].T
         seen = self.seen.take(rows)
         columns = block.by_id[np.searchsorted(block.ids, seen.flatten().to_numpy(), sorter=block.by_id)]
         scores[pc.list_parent_indices(seen).to_numpy()[columns < width], columns[columns < width]] = -np.inf
+        # Copies of a vector tie for every user, and all items tie for a zero user, so only low ids can win.
+        winners = (self.wanted[rows] + self.seen_count[rows]).max()
+        scores[:, block.lower_copies[:width] >= winners] = -np.inf
+        if self.is_zero[rows].any():
+            losers = block.by_id[winners:]
+            scores[np.ix_(self.is_zero[rows], losers[losers < width])] = -np.inf
         return scores
 
     def _shortlist(self, rows: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Row and column of every score that may be among the ``k`` best."""
-        least = np.maximum(_kth_best(scores, k), self.floor[rows]) - self.slack[rows]
-        passing = scores >= np.maximum(least, np.finfo(np.float64).min)[:, None]
+        """Row and column of every coarse score that may be among the ``k`` best."""
+        least = np.maximum(_reached_k_times(scores, k), self.floor[rows]) - self.margin[rows]
+        passing = scores >= least.clip(-2, 2).astype(np.float32)[:, None]
         return np.divmod(np.flatnonzero(passing), scores.shape[1])
 
     def _ranked(self, rows: np.ndarray, columns: np.ndarray) -> pa.RecordBatch:
         block = self.block
-        # Copies of a vector tie for every user, and all items tie for a zero user: only low ids can win.
-        ahead = np.where(self.norms[rows] == 0, block.lower_in_cell[columns], block.lower_copies[columns])
-        possible = ahead < self.wanted[rows] + self.seen_count[rows]
-        rows, columns = rows[possible], columns[possible]
         scores = np.empty(len(rows))
         for start in range(0, len(rows), _PAIRS_AT_ONCE):
             part = slice(start, start + _PAIRS_AT_ONCE)
             scores[part] = (self.vectors[rows[part]] * block.vectors[columns[part]]).sum(axis=1) + 0.0
         order = np.lexsort((block.ids[columns], -(scores.round(self.decimals) if self.decimals else scores), rows))
-        ranks = places_in_runs(rows[order]) + 1
+        ranks = _places_in_runs(rows[order]) + 1
         kept = ranks <= self.wanted[rows[order]]
         order = order[kept]
         users = self.users.select(["user_id", "wanted"]).take(rows[order])
@@ -170,10 +172,19 @@ class Search:
         return pa.record_batch([*users.columns, *matches], schema=_MATCH_TYPES)
 
 
-def _kth_best(scores: np.ndarray, k: int) -> np.ndarray:
+def _reached_k_times(scores: np.ndarray, k: int) -> np.ndarray:
+    """For each row, a score that at least ``k`` and seldom many more reach: the k-th best of group maxima."""
     if scores.shape[1] < k:
         return np.full(len(scores), -np.inf)
-    return np.partition(scores, -k, axis=1)[:, -k]
+    group = max(1, scores.shape[1] // max(8 * k, 512))
+    maxima = scores[:, : scores.shape[1] // group * group].reshape(len(scores), group, -1).max(axis=1)
+    return np.partition(maxima, -k, axis=1)[:, -k]
+
+
+def _places_in_runs(keys: np.ndarray) -> np.ndarray:
+    """For sorted keys, each one's place from 0 among its equals."""
+    starts = np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1))
+    return np.arange(len(keys)) - np.repeat(starts, np.diff(starts, append=len(keys)))
 
 
 def _in_batches(rows: np.ndarray, widths: np.ndarray) -> Iterator[np.ndarray]:
@@ -181,6 +192,6 @@ def _in_batches(rows: np.ndarray, widths: np.ndarray) -> Iterator[np.ndarray]:
     order = np.argsort(-widths, kind="stable")
     start = 0
     while start < len(order):
-        end = start + max(16, _SCORES_AT_ONCE // widths[order[start]])
+        end = start + max(_FEWEST_USERS_AT_ONCE, _SCORES_AT_ONCE // widths[order[start]])
         yield rows[order[start:end]]
         start = end

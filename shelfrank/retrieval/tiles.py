@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfrank.retrieval.kernels import MATCH_SCHEMA, Block, Search, as_table
+from shelfrank.retrieval.kernels import MATCH_SCHEMA, Block, Search, as_matches
 
 # The vectors of one block, as doubles. This bounds both a broadcast and the item side of a tile.
 BLOCK_BYTES = 64 << 20
@@ -31,7 +31,7 @@ def search_tiles(
     members: DataFrame,
     block_count: int,
     method: Callable[[Search], Iterator[pa.RecordBatch]],
-    decimals: int | None,
+    decimals: int | None = None,
 ) -> DataFrame:
     """The matches of every user within each ``block`` that they visit.
 
@@ -48,14 +48,15 @@ def search_tiles(
 
     def search(visitors: pa.Table, block_items: pa.Table) -> pa.Table:
         if not visitors.num_rows or not block_items.num_rows:
-            return as_table(iter(()))
-        return as_table(method(Search(visitors.combine_chunks().to_batches()[0], Block.of(block_items), decimals)))
+            return as_matches(iter(()))
+        [batch] = visitors.combine_chunks().to_batches()
+        return as_matches(method(Search(batch, Block.of(block_items), decimals)))
 
     users, items = (side.drop("shards").repartition(tasks, *tile).groupBy(*tile) for side in (users, items))
     return users.cogroup(items).applyInArrow(search, MATCH_SCHEMA)
 
 
-def merge_matches(matches: DataFrame, decimals: int | None) -> DataFrame:
+def merge_matches(matches: DataFrame, decimals: int | None = None) -> DataFrame:
     """Rank the matches that a user found in different blocks, at most ``wanted`` from each, as one list."""
     score = F.round("score", decimals) if decimals else F.col("score")
     rank = F.row_number().over(Window.partitionBy("user_id").orderBy(score.desc(), "item_id"))

@@ -3,6 +3,7 @@
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +12,9 @@ from shelfrank.models.factors import FactorModel, FactorSettings
 from shelfrank.plans.collaborative import publish_indexed_matrix
 from shelfrank.queries import retrieval, retrieval_sql
 from shelfrank.retrieval.approximate import approximate_top_items
-from shelfrank.retrieval.exact import similar_items, top_items
+from shelfrank.retrieval.exact import top_items
+from shelfrank.retrieval.insights import exact_cosines, similar_items
+from shelfrank.retrieval.kernels import Block, Search, as_matches
 from shelfrank.sources.raw_inputs import read_events
 from shelfrank.sources.tables import read_table, small_table
 from tests.support import assert_matches_sql, assert_same_rows, rows, run_sql
@@ -54,9 +57,20 @@ def test_exact_search_equals_brute_force(spark, block_bytes):
     assert_same_rows(rows(found), expected)
 
 
+@pytest.mark.parametrize("scale", [1e-30, 1.0, 1e30])
+def test_scores_closer_than_single_precision_are_still_ordered_exactly(scale):
+    random = np.random.default_rng(0)
+    items = scale * (random.normal(size=DIMENSIONS) + 1e-8 * random.normal(size=(5000, DIMENSIONS)))
+    users = scale * random.normal(size=(20, DIMENSIONS))
+    block = Block.of(pa.table({"item_id": range(5000), "factors": list(items)}))
+    asking = pa.record_batch({"user_id": range(20), "factors": list(users), "wanted": np.full(20, 7, np.int32)})
+    found = as_matches(Search(asking, block, None).everywhere()).to_pandas().sort_values(["user_id", "item_rank"])
+    assert found.item_id.tolist() == np.argsort(-users @ items.T, axis=1)[:, :7].ravel().tolist()
+
+
 def test_similar_items_are_the_same_over_many_blocks(spark, data_dir):
     items = FactorModel.load(spark, data_dir).items
-    found = similar_items(items, search=partial(top_items, block_bytes=8 * 20 * 50))
+    found = similar_items(items, search=partial(exact_cosines, block_bytes=8 * 20 * 50))
     assert_matches_sql(found, retrieval_sql.SIMILAR_ITEMS, data_dir)
 
 
