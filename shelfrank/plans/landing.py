@@ -40,7 +40,7 @@ def land_lines(lines: DataFrame, target: str) -> DataFrame:
     file, so a file loaded again replaces its earlier rows and leaves those of other files alone.
     """
     lines = csv_only(lines)
-    headers = materialize(file_headers(lines))
+    headers = file_headers(lines)
     good = F.col("reason").isNull()
     known = reduce(or_, (export.holds(F.col("file_name")) for export in EXPORTS))
     # Lines are parsed once for all tables, and keep their text only where a table needs it.
@@ -103,7 +103,7 @@ def sample_lines(lines: DataFrame, target: str, rows: int = SAMPLE_ROWS) -> Data
     if exists(spark, target):
         raise FileExistsError(f"{target} exists already; samples go to a new folder.")
     lines = csv_only(lines)
-    headers = materialize(file_headers(lines))
+    headers = file_headers(lines)
     sample = materialize(first_lines(lines, headers, rows))
     content = sample.select("file_name", "sample_row", "line_text").union(
         headers.select("file_name", F.lit(0), "header_text")

@@ -56,7 +56,7 @@ def read_raw_inputs(spark: SparkSession, folder: str, merged_events: str | None
 
 def _checked_exports(spark: SparkSession, folder: str) -> list[DataFrame]:
     lines = read_lines(spark, folder, "*.csv")
-    headers = materialize(file_headers(lines))
+    headers = file_headers(lines)
     for export in EXPORTS:
         _check_headers(headers, export, folder)
     records = parse_records(lines, headers)

@@ -1,12 +1,16 @@
 """Starting streams, either to catch up and stop or to keep running."""
 
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelfrank.sources.workspace import scratch_scope
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_starting = Lock()
+
 
 def start(writer: DataStreamWriter, target: str, name: str, every: str | None) -> StreamingQuery:
     """Start a stream with its checkpoint in ``target``.
@@ -24,17 +28,27 @@ def for_each_delivery(
     name: str,
     every: str | None,
     output_mode: str = "append",
+    state_stores: int | None = None,
 ) -> None:
     """Pass each micro-batch and its number to ``handle``, which may see the same one again after a stop.
 
     Without an interval this returns once the stream has caught up. With one it returns at once, and the
-    stream is among ``spark.streams.active``.
+    stream is among ``spark.streams.active``. A stream commits one state store per shuffle partition in every
+    batch; ``state_stores`` sets a smaller number for a stream with little state.
     """
 
     def handle_and_tidy(rows: DataFrame, batch: int) -> None:
         with scratch_scope():
             handle(rows, batch)
 
-    query = start(stream.writeStream.outputMode(output_mode).foreachBatch(handle_and_tidy), target, name, every)
+    conf = stream.sparkSession.conf
+    # A stream copies the session's settings as it starts, so they can be restored right afterwards.
+    with _starting:
+        configured = conf.get(_PARTITIONS)
+        conf.set(_PARTITIONS, state_stores or configured)
+        try:
+            query = start(stream.writeStream.outputMode(output_mode).foreachBatch(handle_and_tidy), target, name, every)
+        finally:
+            conf.set(_PARTITIONS, configured)
     if every is None:
         query.awaitTermination()

@@ -35,8 +35,8 @@ def track_sessions(
     def merge_delivery(delivery: DataFrame, batch: int) -> None:
         slotted = with_slot(delivery, timeout_minutes)
         visits.add(slotted.select("user_id", "slot", "item_id").distinct().sortWithinPartitions("slot"), batch)
-        stored = sessions.unmerged(before=batch).join(delivery.select("user_id").distinct(), "user_id", "left_semi")
-        touched = materialize(_touched_sessions(slotted, _newest(stored).where("NOT absorbed"), timeout_minutes))
+        stored = _within_reach(sessions.unmerged(before=batch), delivery, timeout_minutes)
+        touched = materialize(_touched_sessions(slotted, stored, timeout_minutes))
         updated = _with_items(touched, visits.unmerged(), timeout_minutes)
         changes = updated.unionByName(_absorbed(touched), allowMissingColumns=True)
         sessions.add(changes.withColumn("batch", F.lit(batch).cast("bigint")), batch)
@@ -71,6 +71,16 @@ def _newest(rows: DataFrame) -> DataFrame:
     return newest_rows(rows, ["user_id", "span_start"])
 
 
+def _within_reach(versions: DataFrame, delivery: DataFrame, timeout_minutes: int) -> DataFrame:
+    """The current sessions of the delivery's users that did not end long before its earliest event.
+
+    A later version of a session never ends earlier, so the scan may drop old ones before the merge.
+    """
+    reach = delivery.agg(F.timestamp_micros(F.unix_micros(F.min("ts")) - timeout_minutes * MINUTE)).scalar()
+    near = versions.where(F.col("span_end") >= reach)
+    return _newest(near.join(delivery.select("user_id").distinct(), "user_id", "left_semi")).where(~F.col("absorbed"))
+
+
 def _touched_sessions(slotted: DataFrame, stored: DataFrame, timeout_minutes: int) -> DataFrame:
     """The sessions that hold a new event, with the ``former_starts`` of the stored sessions inside them."""
     fresh = slotted.groupBy("user_id", "slot").agg(
@@ -107,4 +117,4 @@ def _with_items(touched: DataFrame, visits: DataFrame, timeout_minutes: int) ->
 
 def _absorbed(touched: DataFrame) -> DataFrame:
     gone = F.explode(F.array_except("former_starts", F.array("span_start")))
-    return touched.select("user_id", gone.alias("span_start"), F.lit(True).alias("absorbed"))
+    return touched.select("user_id", gone.alias("span_start"), "span_end", F.lit(True).alias("absorbed"))
