@@ -8,7 +8,7 @@ from shelfrank.plans.feature_build import build_features
 from shelfrank.queries.raw_zone import clean_category_tree
 from shelfrank.sources.raw_inputs import read_events
 from shelfrank.sources.tables import read_table
-from shelfrank.sources.workspace import new_folder
+from shelfrank.sources.workspace import materialize, new_folder
 
 
 def _pairs(events: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ def category_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """All features of every user."""
     events = read_events(spark, data_dir)
-    described = _catalogue(spark, data_dir, "price", "categoryid")
+    described = materialize(_catalogue(spark, data_dir, "price", "categoryid"))
     return users.user_feature_table(events, _pairs(events), sessions.session_features(events), described)
 
 
@@ -119,7 +119,7 @@ def item_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """All features of every item, with catalogue data and category path."""
     return items.item_feature_table(
         _pairs(read_events(spark, data_dir)),
-        _catalogue(spark, data_dir, *catalogue.TYPED_PROPERTIES),
+        materialize(_catalogue(spark, data_dir, *catalogue.TYPED_PROPERTIES)),
         clean_category_tree(spark, data_dir),
     )
 

@@ -17,6 +17,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(resolved)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    system, resolved = hadoop_path(spark, path)
+    return system.exists(resolved) and system.getFileStatus(resolved).isFile()
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """``path`` from the root of its file system, without scheme or host."""
     system, resolved = hadoop_path(spark, path)

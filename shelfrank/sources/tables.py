@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfrank.sources.files import exists
+from shelfrank.sources.files import exists, is_file
 from shelfrank.sources.schemas import SCHEMAS
 
 _JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"
@@ -34,11 +34,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read an input table as a stream: every new file of it is a delivery."""
     schema = StructType.fromDDL(SCHEMAS[name])
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source takes folders and patterns only; as a pattern, a single-file table works too.
-    return reader.parquet(table_path(folder, "{" + name + "}")).select(schema.names)
+    # The file source takes only folders and patterns, so a single file is named by a pattern.
+    pattern = "{" + name + "}" if is_file(spark, table_path(folder, name)) else name
+    return reader.parquet(table_path(folder, pattern)).select(schema.names)
 
 
 def write_table(table: DataFrame, folder: str, name: str) -> DataFrame:

@@ -8,10 +8,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from shelfrank.models import boosting
 from shelfrank.models.boosting import Limits, fit_rankers
 from shelfrank.models.conformal import Calibration, calibrate
 from shelfrank.models.example_blocks import ExampleBlock
-from shelfrank.models.growth import Request, Split
+from shelfrank.models.growth import Request, Split, Trial
 from shelfrank.models.ranker import Ranker, RankerSettings, Tree
 from shelfrank.models.tuning import FULL_GRID, load_best_settings
 from shelfrank.operators.evaluation import ranking_quality
@@ -106,6 +107,21 @@ def test_the_model_is_the_same_however_the_examples_are_spread(spark, planted, t
     assert rows(reloaded.score(planted), "example_id", "score") == rows(ranker.score(planted), "example_id", "score")
 
 
+def test_training_survives_losing_every_cached_block(spark, planted, monkeypatch):
+    def fit():
+        limits = Limits(steps_per_checkpoint=4)
+        return fit_rankers(planted, F.lit(False), [replace(QUICK, max_trees=6)], limits=limits)[0].ranker.trees
+
+    class UnluckyTrial(Trial):
+        def advance(self, outcome):
+            spark.catalog.clearCache()
+            super().advance(outcome)
+
+    undisturbed = fit()
+    monkeypatch.setattr(boosting, "Trial", UnluckyTrial)
+    assert fit() == undisturbed
+
+
 @pytest.mark.parametrize("slice_rows", [100, 10_000])
 def test_reported_quality_is_that_of_whole_lists(planted, slice_rows):
     held_out = F.col("example_id") >= 9000
