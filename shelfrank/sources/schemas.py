@@ -38,5 +38,5 @@ RECOMMENDATIONS = (
 
 ANSWERS = (
     f"log_id bigint, user_id string, outcome string, recommendations {RECOMMENDATIONS}, "
-    "model_version string, feature_timestamp timestamp"
+    "model_version string, feature_timestamp timestamp, requested_at timestamp"
 )
