@@ -31,8 +31,8 @@ def service_health(service_log: DataFrame, max_age_seconds: float = MAX_AGE_SECO
 def feature_freshness(service_log: DataFrame, max_age_seconds: float = MAX_AGE_SECONDS) -> DataFrame:
     """Each request's latest successful refresh on its own pod, the age since, and whether that is stale.
 
-    This is an as-of join that neither sorts nor shuffles the requests. Only a pod's minutes are put in order,
-    each carrying its own refreshes and the last one before it, and a request looks up its minute.
+    This is an as-of join that need not sort or shuffle the requests. Only a pod's minutes are put in order, each
+    carrying its own refreshes and the last one before it, and a request looks up its minute.
     """
     log = service_log.withColumn("minute", period_number("logged_at", MINUTE))
     earlier = Window.partitionBy("pod").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)

@@ -50,13 +50,14 @@ def land_lines(lines: DataFrame, target: str) -> DataFrame:
     tables = {export.table: accepted_rows(records, export) for export in EXPORTS}
     tables[OTHER_RECORDS] = records.where(good & ~known).select("file_name", "line_no", "header_columns", "fields")
     tables[QUARANTINE] = records.where(~good).select("file_name", "line_no", "reason", "line_text")
-    stored = side_by_side(
-        lines.sparkSession, *[partial(_replace_files, rows, headers, target, name) for name, rows in tables.items()]
-    )
+    writes = [partial(_replace_files, rows, headers, target, name) for name, rows in tables.items()]
+    return _landing_report(lines, headers, dict(zip(tables, side_by_side(lines.sparkSession, *writes))))
+
 
+def _landing_report(lines: DataFrame, headers: DataFrame, stored: dict[str, DataFrame]) -> DataFrame:
     outcomes = [
         rows.select("file_name", F.lit("rejected" if name == QUARANTINE else "accepted").alias("outcome"))
-        for name, rows in zip(tables, stored)
+        for name, rows in stored.items()
     ]
     outcomes.append(lines.where(F.col("line_text") == "").select("file_name", F.lit("empty")))
     counts = (

@@ -4,6 +4,9 @@ Each job keeps its table in ``target`` and returns it. A row counts however late
 not depend on arrival order or batch boundaries.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -89,13 +92,20 @@ def read_interaction_matrix(spark: SparkSession, target: str) -> DataFrame:
     return table.read().withColumn("interaction_value", _strength_at(now)).drop("valid_at")
 
 
+def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Thin out repeats before the shuffle. Spark's streaming deduplication would send them all to one task."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+
 def track_user_activity(events: DataFrame, target: str, every: str | None = None) -> DataFrame:
     """Keep each user's lifetime counts, times, exact distinct items and funnel rates.
 
     Distinct items are not kept as a set per user, which for a crawler would be the catalogue. The state store
     remembers each pair under its own key, and a pair's first sighting adds one to its user's count.
     """
-    sightings = events.select("user_id", "item_id").dropDuplicates()
+    pairs = events.select("user_id", "item_id")
+    sightings = pairs.mapInArrow(_without_repeats, pairs.schema).dropDuplicates()
     purchases = count_of(PURCHASE)
     users = (
         events.select("user_id", "ts", "event")
