@@ -60,7 +60,10 @@ def tune_ranker(
 
 
 def train_ranker(spark: SparkSession, examples: str, model: str, groupwise: bool = False) -> None:
-    """Train a ranker on ranking examples and publish it in ``model``, with the settings tuned there if any."""
+    """Train a ranker on ranking examples and publish it in ``model``.
+
+    It takes the settings tuned there, if any; ``groupwise`` asks for the default groupwise settings instead.
+    """
     settings = RankerSettings(loss="groupwise") if groupwise else None
     ranker_training.train_ranker(read_table(spark, examples, "ranking_examples"), model, settings)
 

@@ -15,7 +15,7 @@ from shelfrank.session import side_by_side
 from shelfrank.sources.schemas import CLEAN_EVENTS
 from shelfrank.sources.tables import table_path, write_partitions
 
-# The name of the delivery that holds the clickstream export.
+# The delivery that holds the whole clickstream export. A newer export replaces it date by date.
 EXPORT = "export"
 
 
