@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.sources.files import hadoop_path
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _scoped_scratch: ContextVar[list | None] = ContextVar("scoped_scratch", default=None)
 
 
@@ -62,6 +63,21 @@ def scratch_scope() -> Iterator[None]:
             system.cancelDeleteOnExit(folder)
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, Spark frees a query's shuffle files when it ends, and not at some later garbage collection.
+
+    For jobs that write every step down anyway, the disk then holds one step's shuffles instead of all. The
+    setting changes no plan and no result.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def checkpoint(table: DataFrame) -> DataFrame:
     """A reliable checkpoint in the shared folder. Unlike ``materialize`` it keeps the partitions as they are."""
     shared_folder(table.sparkSession)
