@@ -45,4 +45,4 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             label = label[label]
     changed = edges["changed"].to_numpy().any() or (label[nodes] != roots).any()
     members = np.flatnonzero(label != np.arange(len(ids)))
-    yield pa.record_batch({"node": ids[members], "root": ids[label[members]], "changed": np.full(len(members), changed)})
+    yield pa.record_batch([ids[members], ids[label[members]], np.full(len(members), changed)], edges.column_names)

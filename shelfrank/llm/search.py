@@ -83,7 +83,8 @@ def search(
         blocked = _query_blocks(queries, block_terms)
         idf = F.log1p((documents - F.col("documents") + 0.5) / (F.col("documents") + 0.5))
         used = blocked.select("block", F.explode("terms").alias("term")).distinct().join(index.terms, "term", "left")
-        weights = materialize(used.select("block", "term", F.zeroifnull(idf).alias("idf")).sortWithinPartitions("block"))
+        weights = used.select("block", "term", F.zeroifnull(idf).alias("idf"))
+        weights = materialize(weights.sortWithinPartitions("block"))
         for (block,) in sorted(weights.select("block").distinct().collect()):
             own = F.col("block") == block
             shared = _broadcast_block(blocked.where(own), weights.where(own))
