@@ -40,7 +40,7 @@ EQUIVALENT_PHRASES = (
     (r"\bno ?deriv(?:ative)?s?(?: works)?", "nd"),
     (r"\b(?:released|distributed|published|provided|available|offered|shared|modify it) under", "licensed under"),
     (r"\b(?:subject to|governed by|covered by)", "licensed under"),
-    (r"(?:\bspdx license identifier|^license)\b", "licensed under"),
+    (r"\bspdx license identifier\b", "licensed under"),
     (r"licensed under (?:the terms (?:and conditions )?of )?(?:the |an? )?", "licensed under "),
 )
 

@@ -20,6 +20,15 @@ _SENTENCE_END = (
 # Where a second licence is offered in the same sentence, as in "MIT or Apache-2.0".
 _ALTERNATIVE = r" (?:and or|or|and) (?!later)(?:under )?(?:the )?"
 _GRANT = "licensed under "
+# Marks with a meaning are spelled out. All others but the dots of version numbers become one space.
+_PUNCTUATION = (
+    ("©", " copyright "),
+    (r"(?<=\d)\+", " or later"),
+    (r"^\s*+licen[sc]e *+:", _GRANT),
+    (r"(?<!\d)\.|\.(?!\d)", " "),
+    (r"[^\pL\pN.]+", " "),
+    ("^ | $", ""),
+)
 
 
 def scan_licenses(documents: DataFrame, rules: Sequence[catalogue.Rule] = catalogue.RULES) -> DataFrame:
@@ -58,9 +67,8 @@ def _is_legal(text: Column) -> Column:
 
 def _normalised(sentence: Column) -> Column:
     """Lower-case words and version numbers with one space between them, in their normal wording."""
-    spelled = F.regexp_replace(F.replace(F.lower(sentence), F.lit("©"), F.lit(" copyright ")), r"(?<=\d)\+", " or later")
-    normal = F.trim(F.regexp_replace(F.regexp_replace(spelled, r"(?<!\d)\.|\.(?!\d)", " "), r"[^\pL\pN.]+", " "))
-    for pattern, normal_form in catalogue.EQUIVALENT_PHRASES:
+    normal = F.lower(sentence)
+    for pattern, normal_form in (*_PUNCTUATION, *catalogue.EQUIVALENT_PHRASES):
         normal = F.regexp_replace(normal, pattern, normal_form)
     return normal
 
