@@ -21,7 +21,8 @@ SHARD_SCHEMA = (
 
 # With one more batch, a document's number in its shard still fits 16 bits.
 _MAX_SHARD_DOCUMENTS = 50_000
-_WINDOW_STARTS = (0, 16 * BLOCK_DOCUMENTS, 128 * BLOCK_DOCUMENTS)
+# The threshold rises after every window, most at first, so the windows grow.
+_WINDOW_STARTS = (0, *(BLOCK_DOCUMENTS * 4**step for step in range(2, 6)))
 
 
 def build_shards(batches: Iterable[pa.RecordBatch], shard_postings: int) -> Iterator[pa.RecordBatch]:
