@@ -34,7 +34,7 @@ class RankerSettings:
 
     ``l2_leaf_reg`` shrinks leaf values, ``random_strength`` scales the noise added to split gains, and
     ``bagging_temperature`` spreads the random weights of users (0 for none). Training stops once ``patience``
-    trees in a row have not improved ``stop_on`` on the held-out rows by the share ``min_gain``.
+    trees in a row have not improved ``stop_on`` on the held-out rows by more than the share ``min_gain``.
     """
 
     loss: Literal["squared_error", "groupwise"] = "squared_error"
@@ -45,7 +45,7 @@ class RankerSettings:
     random_strength: float = 1.0
     bagging_temperature: float = 0.0
     patience: int = 50
-    min_gain: float = 0.002
+    min_gain: float = 0.0
     stop_on: Literal["ndcg", "squared_error"] = "ndcg"
     seed: int = 42
 
@@ -57,20 +57,23 @@ class Tree(NamedTuple):
 
 @dataclass(frozen=True)
 class Ranker:
-    """Trees with the codes of their text features. ``gains`` holds what each feature's splits gained."""
+    """Trees with the codes of their text features, what each feature's splits gained, and the rows they fit."""
 
     trees: Sequence[Tree] = ()
     codes: CategoryCodes = CategoryCodes()
     settings: RankerSettings | None = None
     gains: dict[str, float] = field(default_factory=dict)
+    fitted_rows: int | None = None
+
+    def tested_features(self) -> set[str]:
+        return {feature for tree in self.trees for feature, _ in tree.splits}
 
     def score(self, rows: DataFrame, name: str = "score") -> DataFrame:
         """Add the raw output of the trees. Features are read from the columns of the same name."""
         self._require_trees()
         coded = self.codes.attach(rows)
         numeric = {column.name for column in coded.schema if isinstance(column.dataType, NumericType)}
-        tested = {feature for tree in self.trees for feature, _ in tree.splits}
-        features = sorted(feature for feature in tested if self.codes.column_of(feature) in numeric)
+        features = sorted(feature for feature in self.tested_features() if self.codes.column_of(feature) in numeric)
         trees = [(tree.splits, np.array(tree.leaves)) for tree in self.trees]
 
         @F.arrow_udf("double")
@@ -112,7 +115,8 @@ class Ranker:
         if self.codes.features:
             write_table(self.codes.table, folder, "category_codes")
         settings = self.settings and asdict(self.settings)
-        document = {"settings": settings, "text_features": self.codes.features, "gains": self.gains}
+        facts = {"gains": self.gains, "fitted_rows": self.fitted_rows}
+        document = {"settings": settings, "text_features": self.codes.features, **facts}
         write_document(spark, f"{folder}/{_SETTINGS_FILE}", document)
         return Ranker.load(spark, folder)
 
@@ -131,7 +135,8 @@ class Ranker:
             return cls(trees)
         texts = tuple(document["text_features"])
         codes = CategoryCodes(texts, read_table(spark, folder, "category_codes") if texts else None)
-        return cls(trees, codes, document["settings"] and RankerSettings(**document["settings"]), document["gains"])
+        settings = document["settings"] and RankerSettings(**document["settings"])
+        return cls(trees, codes, settings, document["gains"], document.get("fitted_rows"))
 
     def _require_trees(self) -> None:
         if not self.trees:

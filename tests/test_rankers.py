@@ -8,15 +8,16 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shelfrank.models import boosting
-from shelfrank.models.boosting import Limits, fit_rankers
+from shelfrank.models import boosting, tuning
+from shelfrank.models.boosting import Fit, Limits, fit_rankers
 from shelfrank.models.conformal import Calibration, calibrate
 from shelfrank.models.example_blocks import ExampleBlock
-from shelfrank.models.growth import Request, Split, Trial
-from shelfrank.models.ranker import Ranker, RankerSettings, Tree
+from shelfrank.models.growth import Request, Trial
+from shelfrank.models.ranker import FEATURES, Ranker, RankerSettings, Tree
 from shelfrank.models.tuning import FULL_GRID, load_best_settings
 from shelfrank.operators.evaluation import ranking_quality
 from shelfrank.plans import ranker_training
+from shelfrank.queries import ranking
 from shelfrank.sources.tables import read_table, small_table
 from tests.support import at, input_table, rows
 
@@ -92,11 +93,12 @@ def test_default_settings_beat_the_factor_scores_on_later_examples(spark, data_d
 
 def test_the_model_is_the_same_however_the_examples_are_spread(spark, planted, tmp_path):
     settings = replace(QUICK, loss="groupwise", max_trees=5, bagging_temperature=1.0)
-    candidates, nothing = [settings, replace(settings, depth=2)], F.lit(False)
-    scattered = Limits(block_rows=700, slice_rows=300, reports_per_task=3, collected_bytes=0, steps_per_checkpoint=3)
-    whole, split = (fit_rankers(planted, nothing, candidates, limits=limits) for limits in (Limits(), scattered))
+    candidates, held_out = [settings, replace(settings, depth=2, patience=1)], F.col("example_id") >= 9000
+    scattered = Limits(block_rows=700, slice_rows=10, reports_per_task=3, collected_bytes=0, steps_per_cache=3)
+    whole, split = (fit_rankers(planted, held_out, candidates, limits=limits) for limits in (Limits(), scattered))
+    assert 1 < len(whole[0].ranker.trees) and len(whole[1].ranker.trees) < 5
     for one, other in zip(whole, split):
-        assert len(one.ranker.trees) == 5
+        assert one.quality == pytest.approx(other.quality, abs=1e-12)
         assert [tree.splits for tree in one.ranker.trees] == [tree.splits for tree in other.ranker.trees]
         for tree, same in zip(one.ranker.trees, other.ranker.trees):
             assert tree.leaves == pytest.approx(same.leaves, abs=1e-6)
@@ -109,7 +111,7 @@ def test_the_model_is_the_same_however_the_examples_are_spread(spark, planted, t
 
 def test_training_survives_losing_every_cached_block(spark, planted, monkeypatch):
     def fit():
-        limits = Limits(steps_per_checkpoint=4)
+        limits = Limits(steps_per_cache=4)
         return fit_rankers(planted, F.lit(False), [replace(QUICK, max_trees=6)], limits=limits)[0].ranker.trees
 
     class UnluckyTrial(Trial):
@@ -153,8 +155,8 @@ def test_groupwise_gradients_are_those_of_the_loss_over_all_pairs():
     shared = {"held_out": False, "user_id": 1, "slice": 0, "slices": 1, "lot": 9}
     columns = {"example_id": range(6), "x": np.arange(6.0), "actual_score": labels, "pull": pulls}
     table = pa.table(columns | {name: [value] * 6 for name, value in shared.items()})
-    block = ExampleBlock.of(table, {"x": [0.0, 1.0, 2.0, 3.0, 4.0]}, [0], 0.0)
-    request = Request(RankerSettings(loss="groupwise"), 1, [], [(Split(0, 2, 0.0),), ()])
+    block = ExampleBlock.of(table, {"x": [0.0, 1.0, 2.0, 3.0, 4.0]})
+    request = Request(RankerSettings(loss="groupwise"), 1, None, [((0, 2, 0.0),), ()])
     below, above, root = block.report(scores, request, {}).histograms[:, 0, :6].real
 
     slopes = [(loss(scores + step) - loss(scores - step)) / 2e-6 for step in np.eye(6) * 1e-6]
@@ -205,6 +207,7 @@ def test_intervals_cover_examples_that_nothing_was_fitted_on(spark, planted, tmp
     calibration, test = (bounded[bounded.split == name] for name in ("calibration", "test"))
     assert len(calibration) == len(bounded) // 2
     assert calibration.example_id.max() < test.example_id.min()
+    assert Ranker.load(spark, str(tmp_path)).fitted_rows == 6000 - len(bounded)
 
     residuals = np.sort((calibration.actual_score - calibration.score).abs())
     half_width = residuals[ceil(0.9 * (len(residuals) + 1)) - 1]
@@ -215,6 +218,60 @@ def test_intervals_cover_examples_that_nothing_was_fitted_on(spark, planted, tmp
     assert read_table(spark, str(tmp_path), "uncertainty_alerts").count() == 4
 
 
+def test_the_groupwise_query_beats_the_factor_scores_by_its_margin(spark, data_dir):
+    examples = read_table(spark, data_dir, "ranking_examples").select("example_id", "als_score")
+    scored = ranking.groupwise_ranker_fit(spark, data_dir).join(examples, "example_id").toPandas()
+    validation = scored[scored.split == "validation"]
+    assert len(scored) == examples.count() and np.isfinite(scored.score).all()
+    assert ndcg_by_hand(validation, "score") >= ndcg_by_hand(validation, "als_score") + 0.03
+
+
+def test_the_tuning_query_tries_nine_settings_and_beats_the_factor_scores(spark, data_dir):
+    examples = read_table(spark, data_dir, "ranking_examples").toPandas().sort_values(["example_at", "example_id"])
+    validation, found = examples.tail(len(examples) // 6), ranking.ranker_tune(spark, data_dir).toPandas()
+    assert sorted(zip(found.learning_rate, found.depth)) == [(r, d) for r in (0.01, 0.03, 0.1) for d in (4, 6, 8)]
+    assert set(zip(found.train_rows, found.validation_rows)) == {(len(examples) - len(validation), len(validation))}
+    [best] = found[found.is_best].validation_ndcg
+    assert best == found.validation_ndcg.max() > ndcg_by_hand(validation, "als_score")
+
+
+def test_equally_good_settings_go_to_the_lower_depth_and_then_the_lower_rate(planted, monkeypatch):
+    def fit_all(examples, held_out, candidates, features):
+        tied = {(0.01, 8), (0.1, 6), (0.03, 6)}
+        return [Fit(None, 0.9 if (one.learning_rate, one.depth) in tied else 0.5) for one in candidates]
+
+    monkeypatch.setattr(tuning, "fit_rankers", fit_all)
+    results = tuning.search_settings(planted, F.lit(False)).results
+    assert rows(results.where("is_best"), "learning_rate", "depth") == [(0.03, 6)]
+
+
+def test_no_task_of_a_search_holds_all_examples(planted, monkeypatch):
+    sizes, checkpoint = [], boosting.checkpoint
+
+    def measuring(blocks):
+        sizes.append([len(ExampleBlock.from_bytes(row.block).labels) for row in blocks.collect()])
+        return checkpoint(blocks)
+
+    monkeypatch.setattr(boosting, "checkpoint", measuring)
+    candidates = [replace(QUICK, depth=1, max_trees=2, seed=seed) for seed in range(20)]
+    fit_rankers(planted, F.lit(False), candidates, limits=Limits(steps_per_cache=1))
+    [stored_once] = sizes
+    assert max(stored_once) < sum(stored_once) == 6000
+
+
+def test_the_importance_query_ranks_the_seven_features(spark, tiny_dir):
+    found = rows(ranking.feature_importance(spark, tiny_dir))
+    assert [feature for feature, _, _ in found] == sorted(FEATURES)
+    assert [rank for *_, rank in sorted(found, key=lambda row: (-row[1], row[0]))] == list(range(1, 8))
+    assert sum(importance for _, importance, _ in found) == pytest.approx(100)
+
+
+def test_the_interval_query_covers_its_test_rows(spark, data_dir):
+    test = ranking.conformal_ranker_training(spark, data_dir).where("split = 'test'").toPandas()
+    assert test.actual_score.between(test.confidence_lower, test.confidence_upper).mean() >= 0.83
+    assert test.score.corr(test.actual_score) > 0
+
+
 def test_the_regressor_explains_held_out_labels(spark, data_dir):
     predicted = ranker_training.backtest_regressor(read_table(spark, data_dir, "ranking_examples")).toPandas()
     test = predicted[predicted.split == "test"]
