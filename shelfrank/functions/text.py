@@ -54,17 +54,20 @@ def to_instant(text: Column) -> Column:
     return F.when(text.rlike(_ISO_TIME), F.timestamp_micros(F.unix_micros(as_if_utc) - offset * MINUTE))
 
 
-def is_json_object(text: Column) -> Column:
-    """Whether ``text`` is one JSON object and nothing else."""
-    # Spark stops reading after the first value. Inside an array, trailing text becomes a syntax error.
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), "array<struct<_:string>>", _JSON_OPTIONS)
-    trimmed = F.btrim(text, F.lit(" \t\r\n"))
-    return is_true(trimmed.startswith("{") & trimmed.endswith("}") & (F.size(wrapped) == 2))
+def is_json_object(text: Column, allow_nan: bool = False) -> Column:
+    """Whether ``text`` is one JSON object and nothing else. ``allow_nan`` admits NaN and the infinities."""
+    # Spark stops reading after the first value, so the text is put in an array before a closing mark that must be
+    # reached. The mark is the text's own digest, which the text cannot contain.
+    mark = F.md5(text)
+    options = _JSON_OPTIONS | {"allowNonNumericNumbers": str(allow_nan).lower()}
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"_":"'), mark, F.lit('"}]'))
+    closing = F.get(F.from_json(wrapped, "array<struct<_:string>>", options), 1)["_"]
+    return is_true(F.btrim(text, F.lit(" \t\r\n")).startswith("{") & (closing == mark))
 
 
 def json_fields(text: Column, schema: str) -> Column:
-    """The fields of a JSON object as a struct, with null for a field of the wrong type."""
-    return F.when(is_json_object(text), F.from_json(text, schema, _JSON_OPTIONS))
+    """The fields of a logged JSON object as a struct, with null for a field of the wrong type."""
+    return F.when(is_json_object(text, allow_nan=True), F.from_json(text, schema, _JSON_OPTIONS))
 
 
 def csv_fields(line: Column) -> Column:

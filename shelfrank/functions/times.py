@@ -13,10 +13,14 @@ DAY = 24 * HOUR
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
+def epoch_micros(moment: datetime) -> int:
+    """A ``moment`` without a zone is taken as UTC."""
+    return ((moment if moment.tzinfo else moment.replace(tzinfo=UTC)) - _EPOCH) // timedelta(microseconds=1)
+
+
 def instant(moment: datetime) -> Column:
-    """A timestamp literal. A ``moment`` without a zone is taken as UTC."""
-    aware = moment if moment.tzinfo else moment.replace(tzinfo=UTC)
-    return F.timestamp_micros(F.lit((aware - _EPOCH) // timedelta(microseconds=1)))
+    """A timestamp literal."""
+    return F.timestamp_micros(F.lit(epoch_micros(moment)))
 
 
 def latest(table: DataFrame, time: str = "ts") -> Column:
@@ -25,13 +29,15 @@ def latest(table: DataFrame, time: str = "ts") -> Column:
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:
-    return F.unix_micros(end) - F.unix_micros(start)
+    """The time from ``start`` to ``end``, held at the limits of 64 bits if they are over 292,000 years apart."""
+    start, end = F.unix_micros(start), F.unix_micros(end)
+    return F.coalesce(F.try_subtract(end, start), F.when(end > start, 2**63 - 1).when(end < start, 1 - 2**63))
 
 
 def period_number(time: Column | str, length: int) -> Column:
     """The number of whole periods of ``length`` microseconds between the epoch and ``time``."""
     micros = F.unix_micros(time)
-    return F.call_function("div", micros - F.pmod(micros, F.lit(length)), F.lit(length))
+    return F.call_function("div", micros, F.lit(length)) - (micros % length < 0).cast("int")
 
 
 def period_start(time: Column | str, length: int) -> Column:

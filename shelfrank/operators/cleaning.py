@@ -9,14 +9,23 @@ from shelfrank.functions.shop import event_code
 from shelfrank.functions.text import to_number
 from shelfrank.operators.skew import lookup
 
-# About 140,000 years. Beyond this, the difference of two times would not fit 64 bits of microseconds.
-_MAX_MILLIS = 2**62 // 1000
+# The furthest that a Spark timestamp reaches from 1970, about 292,000 years.
+_MAX_MILLIS = 2**63 // 1000
+
+
+def _complete(raw: DataFrame, has_timestamp: bool) -> DataFrame:
+    fits = F.col("timestamp_ms").between(-_MAX_MILLIS, _MAX_MILLIS)
+    return raw.where(F.col("visitorid").isNotNull() & F.col("itemid").isNotNull() & (fits if has_timestamp else ~fits))
+
+
+def untimeable_events(raw: DataFrame) -> DataFrame:
+    """The complete rows that ``clean_events`` has to leave out because no timestamp can hold their time."""
+    return _complete(raw, has_timestamp=False)
 
 
 def clean_events(raw: DataFrame) -> DataFrame:
     """Typed events that have a visitor, an item and a time. Repeats and unknown event names stay."""
-    has_time = F.col("timestamp_ms").between(-_MAX_MILLIS, _MAX_MILLIS)
-    return raw.where(F.col("visitorid").isNotNull() & F.col("itemid").isNotNull() & has_time).select(
+    return _complete(raw, has_timestamp=True).select(
         F.timestamp_millis("timestamp_ms").alias("ts"),
         F.col("visitorid").alias("user_id"),
         F.col("itemid").alias("item_id"),
