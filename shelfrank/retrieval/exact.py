@@ -6,8 +6,10 @@ each user a score to beat, and the user goes on only to blocks whose longest vec
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +25,32 @@ from shelfrank.sources.workspace import materialize
 _LENGTH_SAFETY = 1 + 1e-12
 
 
+class ItemBlocks(NamedTuple):
+    """A catalogue made ready for any number of searches: its first block, also as a broadcast, and the others."""
+
+    count: int
+    head: DataFrame
+    shared_head: Broadcast | None = None
+    tail: DataFrame | None = None
+
+    @classmethod
+    def of(cls, items: DataFrame, block_bytes: int = BLOCK_BYTES) -> "ItemBlocks":
+        head, tail = items.select("item_id", "factors"), None
+        size, block_size = measure(head, block_bytes)
+        if size == 0:
+            return cls(0, head)
+        if size > block_size:
+            ordered, _ = number_rows(head.withColumn("norm", norm("factors")), [F.desc("norm"), "item_id"], "place", 0)
+            layout = {"block": F.floor(F.col("place") / block_size), "is_longest": F.col("place") % block_size == 0}
+            head = ordered.where(F.col("place") < block_size).select("item_id", "factors")
+            tail = ordered.where(F.col("place") >= block_size).withColumns(layout)
+        shared = items.sparkSession.sparkContext.broadcast(tuple(Block.of(head.toArrow())))
+        return cls(-(-size // block_size), head, shared, tail)
+
+
 def top_items(
     users: DataFrame,
-    items: DataFrame,
+    items: DataFrame | ItemBlocks,
     k: int | Column,
     seen: DataFrame | None = None,
     decimals: int | None = None,
@@ -38,14 +63,13 @@ def top_items(
     ``user_id``, ``item_rank`` from 1, ``item_id`` and ``als_score``.
     """
     users = users.select("user_id", "factors", F.lit(k).cast("int").alias("wanted")).where(F.col("wanted") > 0)
-    items = items.select("item_id", "factors")
-    size, block_size = measure(items, block_bytes)
-    if size == 0:
+    blocks = items if isinstance(items, ItemBlocks) else ItemBlocks.of(items, block_bytes)
+    if blocks.count == 0:
         matches = small_table(users.sparkSession, [], MATCH_SCHEMA)
-    elif size <= block_size:
-        matches = _search_broadcast(users, items, seen, decimals)
+    elif blocks.count == 1:
+        matches = _search_broadcast(users, blocks, seen, decimals)
     else:
-        matches = _search_by_length(users, items, seen, decimals, block_size)
+        matches = _search_by_length(users, blocks, seen, decimals)
     return matches.select("user_id", "item_rank", "item_id", F.col("score").alias("als_score"))
 
 
@@ -54,13 +78,10 @@ def _seen_lists(seen_in_blocks: DataFrame, *keys: str) -> DataFrame:
     return seen_in_blocks.groupBy(*keys).agg(F.collect_set("item_id").alias("seen"))
 
 
-def _search_broadcast(
-    users: DataFrame, one_block: DataFrame, seen: DataFrame | None, decimals: int | None
-) -> DataFrame:
-    spark = users.sparkSession
-    shared = spark.sparkContext.broadcast(tuple(Block.of(one_block.toArrow())))
+def _search_broadcast(users: DataFrame, blocks: ItemBlocks, seen: DataFrame | None, decimals: int | None) -> DataFrame:
+    spark, shared = users.sparkSession, blocks.shared_head
     if seen is not None:
-        in_block = seen.join(F.broadcast(one_block.select("item_id")), "item_id", "left_semi")
+        in_block = seen.join(F.broadcast(blocks.head.select("item_id")), "item_id", "left_semi")
         users = users.join(_seen_lists(in_block, "user_id"), "user_id", "left")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,17 +91,10 @@ def _search_broadcast(
     return users.repartition(scoring_tasks(spark), "user_id").mapInArrow(search, MATCH_SCHEMA)
 
 
-def _search_by_length(
-    users: DataFrame, items: DataFrame, seen: DataFrame | None, decimals: int | None, block_size: int
-) -> DataFrame:
-    by_length, size = number_rows(items.withColumn("norm", norm("factors")), [F.desc("norm"), "item_id"], "place", 0)
-    members = by_length.withColumn("block", F.floor(F.col("place") / block_size))
-    head = members.where(F.col("place") < block_size).select("item_id", "factors")
-    tail = members.where(F.col("place") >= block_size)
-    leaders = materialize(_search_broadcast(users, head, seen, decimals))
-
+def _search_by_length(users: DataFrame, blocks: ItemBlocks, seen: DataFrame | None, decimals: int | None) -> DataFrame:
+    leaders, tail = materialize(_search_broadcast(users, blocks, seen, decimals)), blocks.tail
     floors = leaders.where(F.col("item_rank") == F.col("wanted")).select("user_id", F.col("score").alias("floor"))
-    longest = tail.where(F.col("place") % block_size == 0).agg(F.collect_list(F.struct("block", "norm"))).scalar()
+    longest = tail.where("is_longest").agg(F.collect_list(F.struct("block", "norm"))).scalar()
     to_beat = F.col("floor") - (10.0**-decimals if decimals else 0.0)
     visits = (
         users.join(floors, "user_id", "left")
@@ -95,6 +109,6 @@ def _search_by_length(
     if seen is not None:
         in_blocks = lookup(seen, tail.select("item_id", "block"), "item_id", "inner")
         visits = visits.join(_seen_lists(in_blocks, "user_id", "block"), ["user_id", "block"], "left")
-    blocks = tail.select("block", "item_id", "factors")
-    found = search_tiles(visits, blocks, (size - 1) // block_size, Search.everywhere, decimals)
-    return merge_matches(leaders.union(found), decimals)
+    members = tail.select("block", "item_id", "factors")
+    found = search_tiles(visits, members, blocks.count - 1, Search.everywhere, decimals)
+    return merge_matches(leaders.union(found), users.agg(F.max("wanted")).first()[0] or 1, decimals)

@@ -1,7 +1,6 @@
 """What the factors say besides who should see what: which items are alike, and why an item was chosen."""
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,14 +8,11 @@ from pyspark.sql import functions as F
 from shelfrank.functions.planning import computed_once
 from shelfrank.functions.vectors import norm
 from shelfrank.operators.skew import lookup
-from shelfrank.retrieval.exact import top_items
-
-# Cosines that are equal to nine decimals tie, so that parallel vectors of any length do.
-exact_cosines = partial(top_items, decimals=9)
+from shelfrank.retrieval.neighbours import nearest_by_cosine
 
 
 def similar_items(
-    items: DataFrame, k: int = 10, search: Callable[[DataFrame, DataFrame, int], DataFrame] = exact_cosines
+    items: DataFrame, k: int = 10, search: Callable[[DataFrame, DataFrame, int], DataFrame] = nearest_by_cosine
 ) -> DataFrame:
     """Each item's ``k`` nearest items by cosine, itself included. Zero vectors have no direction and no part."""
     measured = items.withColumn("norm", computed_once(norm("factors"))).where(F.col("norm") > 0)

@@ -3,9 +3,10 @@
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.operators.ordering import top_n
 from shelfrank.retrieval.kernels import MATCH_SCHEMA, Block, Search, as_matches
 
 # The vectors of one block, as doubles. This bounds both a broadcast and the item side of a tile.
@@ -56,8 +57,10 @@ def search_tiles(
     return users.cogroup(items).applyInArrow(search, MATCH_SCHEMA)
 
 
-def merge_matches(matches: DataFrame, decimals: int | None = None) -> DataFrame:
-    """Rank the matches that a user found in different blocks, at most ``wanted`` from each, as one list."""
+def merge_matches(matches: DataFrame, most_wanted: int, decimals: int | None = None) -> DataFrame:
+    """Rank the matches that a user found in different blocks as one list of their ``wanted`` length.
+
+    The literal bound ``most_wanted`` lets every task drop its surplus before the shuffle.
+    """
     score = F.round("score", decimals) if decimals else F.col("score")
-    rank = F.row_number().over(Window.partitionBy("user_id").orderBy(score.desc(), "item_id"))
-    return matches.withColumn("item_rank", rank).where(F.col("item_rank") <= F.col("wanted"))
+    return top_n(matches, ["user_id"], [score.desc(), "item_id"], most_wanted).where("item_rank <= wanted")

@@ -11,13 +11,14 @@ from shelfrank.models.factorization import fit_factors
 from shelfrank.models.factors import FactorModel, FactorSettings
 from shelfrank.plans.collaborative import publish_indexed_matrix
 from shelfrank.queries import retrieval, retrieval_sql
+from shelfrank.retrieval import neighbours
 from shelfrank.retrieval.approximate import approximate_top_items
 from shelfrank.retrieval.exact import top_items
-from shelfrank.retrieval.insights import exact_cosines, similar_items
+from shelfrank.retrieval.insights import similar_items
 from shelfrank.retrieval.kernels import Block, Search, as_matches
 from shelfrank.sources.raw_inputs import read_events
 from shelfrank.sources.tables import read_table, small_table
-from tests.support import assert_matches_sql, assert_same_rows, rows, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, plan_of, rows, run_sql
 
 DIMENSIONS = 8
 ONE_BLOCK = 1 << 20
@@ -70,10 +71,28 @@ def test_scores_closer_than_single_precision_are_still_ordered_exactly(scale):
 
 def test_similar_items_are_the_same_over_many_blocks(spark, data_dir):
     items = FactorModel.load(spark, data_dir).items
-    found = similar_items(items, search=partial(exact_cosines, block_bytes=8 * 20 * 50))
+    found = similar_items(items, search=partial(neighbours.nearest_by_cosine, block_bytes=8 * 20 * 50))
     assert_matches_sql(found, retrieval_sql.SIMILAR_ITEMS, data_dir)
 
 
+def test_similar_items_skip_the_blocks_of_other_directions(spark, monkeypatch):
+    random, visits, search_tiles = np.random.default_rng(0), [], neighbours.search_tiles
+    matrix = random.normal(size=(20, DIMENSIONS))[np.arange(3000) % 20] + random.normal(0, 0.1, (3000, DIMENSIONS))
+    matrix[::3] = matrix[0]
+    items = as_table(spark, "item", np.arange(3000), matrix)
+
+    def counting(visitors, *rest):
+        visits.append(visitors.count())
+        return search_tiles(visitors, *rest)
+
+    monkeypatch.setattr(neighbours, "search_tiles", counting)
+    found = similar_items(items, search=partial(neighbours.nearest_by_cosine, block_bytes=8 * DIMENSIONS * 100))
+    assert_same_rows(rows(found), rows(similar_items(items)))
+    # Without pruning, each item would visit 20 further blocks.
+    assert visits[0] == 3000 and visits[1] < 3 * 3000
+    assert "WindowGroupLimit" in plan_of(found)
+
+
 def share_right(found, exact, k):
     """The share of approximate rows that score at least the true k-th best. Both lists must be full."""
     assert [row[:2] for row in found] == [row[:2] for row in exact]
@@ -129,20 +148,31 @@ def test_factors_recover_planted_tastes_and_survive_saving(spark, tmp_path):
     assert all((user + 2**62) % 3 == (item - 2**62) % 3 for user, item in best)
 
 
-def test_a_best_seller_split_into_stand_ins_is_solved_from_all_its_pairs(spark):
-    pairs = [(user, 1 + (user + step) % 40, 1.0) for user in range(200) for step in range(3)]
-    pairs += [(user, 0, 1.0 + user % 4) for user in range(150)]
+def test_a_crawler_is_solved_from_all_its_pairs(spark):
+    pairs = [(1 + (item + step) % 40, item, 1.0) for item in range(200) for step in range(3)]
+    pairs += [(0, item, 1.0 + item % 4) for item in range(150)]
     interactions = small_table(spark, pairs, "user_id bigint, item_id bigint, interaction_value double")
 
-    for pairs_per_stand_in in (1000, 20):
-        model = fit_factors(interactions, FactorSettings(factors=4, iterations=10), pairs_per_stand_in)
-        users, items = (np.array([vector for _, vector in rows(side)]) for side in (model.users, model.items))
-        assert (len(users), len(items)) == (200, 41)
-        buyers, strengths = users[:150], 1.0 + np.arange(150) % 4
-        left = users.T @ users + (buyers.T * strengths) @ buyers + 0.01 * 150 * np.eye(4)
-        # MLlib's own item vectors are half a step behind the final user vectors.
-        tolerance = 0.1 if pairs_per_stand_in == 1000 else 1e-5
-        assert items[0] == pytest.approx(np.linalg.solve(left, buyers.T @ (1 + strengths)), abs=tolerance)
+    model = fit_factors(interactions, FactorSettings(factors=4, iterations=10))
+    users, items = (np.array([vector for _, vector in rows(side)]) for side in (model.users, model.items))
+    assert (len(users), len(items)) == (41, 200)
+    touched, strengths = items[:150], 1.0 + np.arange(150) % 4
+    left = items.T @ items + (touched.T * strengths) @ touched + 0.01 * 150 * np.eye(4)
+    assert users[0] == pytest.approx(np.linalg.solve(left, touched.T @ (1 + strengths)), abs=1e-5)
+
+
+def test_the_fitted_factors_put_a_users_own_items_first(spark, data_dir):
+    fitted = rows(retrieval.als_fit(spark, data_dir))
+    users, items = ({key: vector for side, key, vector in fitted if side == own} for own in ("user", "item"))
+    pairs = read_events(spark, data_dir).dropna(subset="event_type").toPandas().groupby("user_id").item_id.unique()
+    assert users.keys() == set(pairs.index) and items.keys() == set(np.concatenate(pairs.to_list()))
+
+    matrix, shares = np.array(list(items.values())), []
+    assert matrix.shape[1] == 100
+    for user, own in pairs.items():
+        scores, paired = matrix @ users[user], np.isin(list(items), own)
+        shares += [] if paired.all() else [(scores[paired, None] > scores[~paired]).mean()]
+    assert np.mean(shares) >= 0.9
 
 
 def test_recommendations_predict_the_held_out_week(spark, data_dir):
