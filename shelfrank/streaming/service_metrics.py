@@ -5,13 +5,12 @@ By default a row counts however late it is; the state is then one small row per
 ``lateness`` such as ``"1 day"`` lets Spark forget older windows and ignore rows that come later than that.
 """
 
-from functools import partial
-
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.numbers import finite, is_finite
 from shelfrank.functions.times import MINUTE, period_start
+from shelfrank.session import session_with
 from shelfrank.streaming.output_table import keep_aggregate
 
 WINDOW_SECONDS = 300
@@ -27,7 +26,12 @@ LATENCY_BOUNDS = (0.005, 0.01, 0.025, 0.05, 0.075, 0.1, 0.25, 0.5, 0.75, 1.0, 2.
 LATENCY_PERCENTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 # However busy the service is, partial aggregation leaves only a row per pod and window to be stored.
-_keep_dashboard = partial(keep_aggregate, state_stores=4)
+STATE_STORES = 4
+
+
+def dashboard_session(spark: SparkSession, state_stores: int = STATE_STORES) -> SparkSession:
+    """A session to read the log on. A stream commits one state store per shuffle partition in every batch."""
+    return session_with(spark, {"spark.sql.shuffle.partitions": str(state_stores)})
 
 
 def _requests(log: DataFrame) -> DataFrame:
@@ -51,7 +55,7 @@ def track_request_rate(log: DataFrame, target: str, every: str | None = None, la
         (F.count("*") / WINDOW_SECONDS).alias("requests_per_second"),
         F.avg(finite("latency_seconds")).alias("mean_latency_seconds"),
     )
-    return _keep_dashboard(_by_start(rates), ["pod", "window_start"], target, "request_rate", every)
+    return keep_aggregate(_by_start(rates), ["pod", "window_start"], target, "request_rate", every)
 
 
 def track_success_rate(log: DataFrame, target: str, every: str | None = None, lateness: str | None = None) -> DataFrame:
@@ -64,7 +68,7 @@ def track_success_rate(log: DataFrame, target: str, every: str | None = None, la
         rate.alias("success_rate"),
         F.when(rate >= GREEN_FROM, "green").when(rate >= YELLOW_FROM, "yellow").otherwise("red").alias("band"),
     )
-    return _keep_dashboard(_by_start(rates), ["window_start"], target, "success_rate", every)
+    return keep_aggregate(_by_start(rates), ["window_start"], target, "success_rate", every)
 
 
 def track_latency_percentiles(
@@ -76,7 +80,7 @@ def track_latency_percentiles(
         F.count("*").alias("requests"),
         *[sketch[position].alias(name) for position, name in enumerate(LATENCY_PERCENTILES)],
     )
-    return _keep_dashboard(_by_start(percentiles), ["window_start"], target, "latency_percentiles", every)
+    return keep_aggregate(_by_start(percentiles), ["window_start"], target, "latency_percentiles", every)
 
 
 def track_latency_histogram(log: DataFrame, target: str, every: str | None = None) -> DataFrame:
@@ -91,7 +95,7 @@ def track_latency_histogram(log: DataFrame, target: str, every: str | None = Non
         .agg(F.array(*buckets).alias("buckets"), F.sum(latency).alias("latency_sum"))
         .select("pod", F.inline("buckets"), "latency_sum")
     )
-    return _keep_dashboard(histogram, ["pod", "upper_bound"], target, "latency_histogram", every)
+    return keep_aggregate(histogram, ["pod", "upper_bound"], target, "latency_histogram", every)
 
 
 def track_refresh_errors(log: DataFrame, target: str, every: str | None = None) -> DataFrame:
@@ -106,4 +110,4 @@ def track_refresh_errors(log: DataFrame, target: str, every: str | None = None)
         so_far = Window.partitionBy("pod").orderBy("minute_start")
         return counted.withColumn("errors_total", F.sum("errors").over(so_far))
 
-    return _keep_dashboard(minutes, ["pod", "minute_start"], target, "refresh_errors", every, with_totals)
+    return keep_aggregate(minutes, ["pod", "minute_start"], target, "refresh_errors", every, with_totals)

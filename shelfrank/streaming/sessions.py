@@ -3,13 +3,16 @@
 Spark's session windows need a watermark, which drops late events, and hold back open sessions. Here each
 delivery is chained onto its users' stored sessions instead. Only the sessions it touches are written again,
 and a session that a late event has joined to an earlier one is marked as absorbed.
+
+Both tables are partitioned by UTC day, and a session has a row in every day that it spans. A delivery therefore
+reads only the days that its sessions touch, however old one of its events is.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.shop import PURCHASE, count_of
-from shelfrank.functions.times import MINUTE, SECOND, micros_between, period_number
+from shelfrank.functions.times import DAY, MINUTE, SECOND, micros_between, period_number
 from shelfrank.operators.sessions import TIMEOUT_MINUTES, chain_spans, with_slot
 from shelfrank.operators.skew import lookup
 from shelfrank.sources.workspace import materialize
@@ -18,8 +21,9 @@ from shelfrank.streaming.runner import for_each_delivery
 
 _SESSION_SCHEMA = (
     "user_id bigint, span_start timestamp, span_end timestamp, events bigint, purchases bigint, items bigint, "
-    "absorbed boolean, batch bigint"
+    "absorbed boolean, batch bigint, day bigint"
 )
+_VISIT_SCHEMA = "user_id bigint, slot bigint, item_id bigint, day bigint"
 _SPAN = ["user_id", "span_start", "span_end", "events", "purchases"]
 
 
@@ -30,16 +34,18 @@ def track_sessions(
     spark = events.sparkSession
     sessions = _session_table(spark, target)
     # The items of each user and slot, from which a changed session's distinct items are counted exactly.
-    visits = OutputTable(spark, f"{target}/session_visits", "user_id bigint, slot bigint, item_id bigint")
+    visits = OutputTable(spark, f"{target}/session_visits", _VISIT_SCHEMA, partition_by=["day"])
 
     def merge_delivery(delivery: DataFrame, batch: int) -> None:
         slotted = with_slot(delivery, timeout_minutes)
-        visits.add(slotted.select("user_id", "slot", "item_id").distinct().sortWithinPartitions("slot"), batch)
+        dated = slotted.withColumn("day", period_number("ts", DAY))
+        visits.add(dated.select("user_id", "slot", "item_id", "day").distinct(), batch)
         stored = _within_reach(sessions.unmerged(before=batch), delivery, timeout_minutes)
         touched = materialize(_touched_sessions(slotted, stored, timeout_minutes))
         updated = _with_items(touched, visits.unmerged(), timeout_minutes)
         changes = updated.unionByName(_absorbed(touched), allowMissingColumns=True)
-        sessions.add(changes.withColumn("batch", F.lit(batch).cast("bigint")), batch)
+        stamped = changes.withColumn("batch", F.lit(batch).cast("bigint"))
+        sessions.add(stamped.withColumn("day", F.explode(_days_spanned())), batch)
 
     for_each_delivery(events.select("user_id", "item_id", "ts", "event"), merge_delivery, target, "sessions", every)
     return read_sessions(spark, target)
@@ -50,7 +56,7 @@ def read_sessions(spark: SparkSession, target: str) -> DataFrame:
     return (
         _session_table(spark, target)
         .read()
-        .where(~F.col("absorbed"))
+        .where(~F.col("absorbed") & (F.col("day") == period_number("span_start", DAY)))
         .select(
             "user_id",
             F.col("span_start").alias("session_start"),
@@ -64,21 +70,29 @@ def read_sessions(spark: SparkSession, target: str) -> DataFrame:
 
 
 def _session_table(spark: SparkSession, target: str) -> OutputTable:
-    return OutputTable(spark, f"{target}/sessions", _SESSION_SCHEMA, _newest)
+    return OutputTable(spark, f"{target}/sessions", _SESSION_SCHEMA, _newest, partition_by=["day"])
 
 
 def _newest(rows: DataFrame) -> DataFrame:
-    return newest_rows(rows, ["user_id", "span_start"])
+    return newest_rows(rows, ["user_id", "span_start", "day"])
 
 
-def _within_reach(versions: DataFrame, delivery: DataFrame, timeout_minutes: int) -> DataFrame:
-    """The current sessions of the delivery's users that did not end long before its earliest event.
+def _days_spanned() -> Column:
+    return F.sequence(period_number("span_start", DAY), period_number("span_end", DAY))
+
 
-    A later version of a session never ends earlier, so the scan may drop old ones before the merge.
-    """
-    reach = delivery.agg(F.timestamp_micros(F.unix_micros(F.min("ts")) - timeout_minutes * MINUTE)).scalar()
-    near = versions.where(F.col("span_end") >= reach)
-    return _newest(near.join(delivery.select("user_id").distinct(), "user_id", "left_semi")).where(~F.col("absorbed"))
+def _on_days(stored: DataFrame, rows: DataFrame, days: Column) -> DataFrame:
+    """The partitions of the ``days`` that any of ``rows`` names. They are as few as the partitions to be opened."""
+    return stored.where(F.col("day").isin([day for (day,) in rows.select(F.explode(days)).distinct().collect()]))
+
+
+def _within_reach(versions: DataFrame, delivery: DataFrame, timeout_minutes: int) -> DataFrame:
+    """The current sessions of the delivery's users on the days within a timeout of one of its events."""
+    day, into_day = period_number("ts", DAY), F.pmod(F.unix_micros("ts"), F.lit(DAY))
+    reach = F.sequence(*(day + F.floor((into_day + sign * timeout_minutes * MINUTE) / DAY) for sign in (-1, 1)))
+    near = _on_days(versions, delivery, reach).join(delivery.select("user_id").distinct(), "user_id", "left_semi")
+    # A later version of a session spans all days of the earlier ones, so any of its days shows the newest.
+    return newest_rows(near, ["user_id", "span_start"]).where(~F.col("absorbed"))
 
 
 def _touched_sessions(slotted: DataFrame, stored: DataFrame, timeout_minutes: int) -> DataFrame:
@@ -109,9 +123,7 @@ def _with_items(touched: DataFrame, visits: DataFrame, timeout_minutes: int) ->
     """Count each session's distinct items. A session owns all slots from its first to its last."""
     first, last = (period_number(end, timeout_minutes * MINUTE) for end in ("span_start", "span_end"))
     slots = touched.select(*_SPAN, F.explode(F.sequence(first, last)).alias("slot"))
-    # Visits are stored in slot order, so this bound lets the scan skip all older ones.
-    recent = visits.where(F.col("slot") >= touched.agg(F.min(first)).scalar())
-    sessions = lookup(recent, slots, ["user_id", "slot"], "inner").groupBy(*_SPAN)
+    sessions = lookup(_on_days(visits, touched, _days_spanned()), slots, ["user_id", "slot"], "inner").groupBy(*_SPAN)
     return sessions.agg(F.count_distinct("item_id").alias("items"), F.lit(False).alias("absorbed"))
 
 

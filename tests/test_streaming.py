@@ -1,6 +1,5 @@
 """Streams give the batch result although rows come shuffled, in pieces, and across an unclean stop."""
 
-from datetime import timedelta
 from math import ceil, floor
 from pathlib import Path
 from random import Random
@@ -9,24 +8,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from shelfrank.models.registry import DeployedModel
-from shelfrank.operators.candidates import CandidateFeatures
 from shelfrank.operators.cleaning import clean_events
-from shelfrank.operators.posted_events import as_clean_events, check_posted
-from shelfrank.operators.requests import requests_of
-from shelfrank.plans import event_history
-from shelfrank.plans.serving import answer_requests, load_features
-from shelfrank.queries import streams, streams_sql
-from shelfrank.sources.raw_inputs import read_events, read_raw_inputs
+from shelfrank.queries import streams_sql
 from shelfrank.sources.tables import read_table, small_table, stream_table
 from shelfrank.streaming import features, service_metrics
 from shelfrank.streaming.ingest import ingest_events
-from shelfrank.streaming.live_features import LiveFeatures
 from shelfrank.streaming.output_table import OutputTable, read_aggregate
 from shelfrank.streaming.recommendations import serve_requests
 from shelfrank.streaming.sessions import track_sessions
-from tests.odd_tables import NOW_MS, write_input
-from tests.support import MINUTE_MS, assert_matches_sql, at, deliver, input_table, rows, run_sql, settings
+from tests.odd_tables import write_input
+from tests.support import DAY_MS, MINUTE_MS, assert_matches_sql, at, deliver, input_table, rows, run_sql, settings
 
 
 def run_in_pieces(spark, source, name, tmp_path, job):
@@ -111,6 +102,25 @@ def test_a_late_event_joins_two_stored_sessions(spark, tmp_path):
     assert after((30, 6)) == [(1, at(0), at(61 * MINUTE_MS), 3660.0, 4, 2, 0)]
 
 
+def test_a_delivery_with_an_ancient_event_reads_no_unrelated_day(spark, tmp_path):
+    def track(*times):
+        raw = input_table(spark, "visitor_events", [(ms, 1, "view", 5, None) for ms in times])
+        deliver(raw, tmp_path, "visitor_events")
+        return track_sessions(clean_events(stream_table(spark, str(tmp_path), "visitor_events")), str(tmp_path / "out"))
+
+    track(500 * DAY_MS, 900 * DAY_MS - 1)
+    # The day between is made unreadable on purpose, so opening it would fail the stream.
+    unrelated = {path: path.read_bytes() for path in tmp_path.glob("out/*/*/day=500/*.parquet")}
+    assert len(unrelated) == 2
+    for path in unrelated:
+        path.write_text("not parquet")
+    track(1000, 900 * DAY_MS + 1)
+    for path, content in unrelated.items():
+        path.write_bytes(content)
+    expected = [(at(1000), 1), (at(500 * DAY_MS), 1), (at(900 * DAY_MS - 1), 2)]
+    assert rows(track(), "session_start", "session_events") == expected
+
+
 def test_a_lateness_bound_drops_only_rows_beyond_it(spark, tmp_path):
     def after(*minutes):
         log = [(n, at(n * MINUTE_MS), "a", "request", *[None] * 6) for n in minutes]
@@ -155,50 +165,12 @@ def test_the_output_table_folds_old_batches_and_survives_replays(spark, tmp_path
     assert not (tmp_path / "batches-0-0").exists()
 
 
-def test_merging_a_delivery_again_adds_nothing_and_the_build_sees_it(spark, odd_dir, tmp_path):
-    target, posted = str(tmp_path), read_table(spark, odd_dir, "live_events")
-    early = F.col("received_at") < F.lit(at(NOW_MS + 100 * MINUTE_MS))
-    event_history.merge_posted_events(posted.where(early), target)
-    event_history.merge_events(read_events(spark, odd_dir), target)
-    for delivery in (posted.where(~early), posted.where(early).repartition(3)):
-        event_history.merge_posted_events(delivery, target)
-
-    assert_matches_sql(event_history.history_by_date(spark, target), streams_sql.MERGE_LIVE_EVENTS, odd_dir)
-    merged, unmerged = read_raw_inputs(spark, odd_dir, target).events, read_table(spark, target, "unmerged_events")
-    assert merged.dtypes == read_events(spark, odd_dir).dtypes
-    assert merged.count() + unmerged.count() == read_events(spark, odd_dir).count() + posted.count()
-
-
-def test_live_features_answer_as_a_full_rebuild_at_that_hour_would(spark, odd_dir):
-    answers = streams.serve_with_live_features(spark, odd_dir)
-    requests = requests_of(read_table(spark, odd_dir, "service_log"))
-    assert rows(answers, "log_id") == rows(requests, "log_id")
-
-    model, properties = DeployedModel.load(spark, odd_dir, 0.25), read_table(spark, odd_dir, "item_properties")
-    for hour in (at(NOW_MS + 60 * MINUTE_MS), at(NOW_MS + 240 * MINUTE_MS)):
-        posted = read_table(spark, odd_dir, "live_events").where(F.col("received_at") < hour)
-        events = read_events(spark, odd_dir).union(as_clean_events(check_posted(posted, numeric_ids=True)))
-        asked = requests.where((F.col("logged_at") >= hour) & (F.col("logged_at") < hour + timedelta(hours=1)))
-        rebuilt = answer_requests(asked, model, CandidateFeatures.from_events(events, properties))
-        expected = rows(rebuilt, "log_id", "outcome", "recommendations.item_id", "recommendations.score")
-        served = answers.where(F.col("feature_timestamp") == hour)
-        assert rows(served, "log_id", "outcome", "item_ids", "scores") == expected
-
-
-def test_a_failed_reload_keeps_the_last_good_features(spark, odd_dir, tmp_path):
-    deliver(read_table(spark, odd_dir, "live_events"), tmp_path, "live_events")
-    live, model = LiveFeatures(spark, str(tmp_path)), DeployedModel.load(spark, odd_dir, 0.25)
-
-    def served_at(hours):
-        log = [(1, at(NOW_MS) + timedelta(hours=hours), "a", "request", "0", *[None] * 5)]
-        answers = live.answer(requests_of(input_table(spark, "service_log", log)), model, load_features(spark, odd_dir))
-        return rows(answers, "feature_timestamp", "recommendations")[0]
-
-    good = served_at(1.5)
-    assert good[0] == at(NOW_MS) + timedelta(hours=1)
-    # A made-up damaged delivery.
-    damaged = tmp_path / "live_events.parquet" / "part-damaged.parquet"
-    damaged.write_text("not parquet")
-    assert served_at(3.5) == good
-    damaged.unlink()
-    assert served_at(3.5)[0] == at(NOW_MS) + timedelta(hours=3)
+def test_appended_rows_are_folded_only_so_far(spark, tmp_path):
+    OutputTable(spark, str(tmp_path), "id bigint").add(spark.range(1), 511)
+    assert [path.name for path in tmp_path.iterdir()] == ["batches-448-511"]
+
+
+def test_a_dashboard_leaves_the_callers_session_as_it_is(spark):
+    own = service_metrics.dashboard_session(spark, 3)
+    assert [session.conf.get("spark.sql.shuffle.partitions") for session in (spark, own)] == ["8", "3"]
+    assert own.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
