@@ -1,10 +1,12 @@
 """The command line: ``shelfrank <job> --option value ...``.
 
-A job is a function whose first argument is the session. Its other arguments of plain types become options.
+A job is a function whose first argument is the session. Its other arguments become options: a list is separated by
+commas, factor settings are a JSON object, and a grid is ``short``, ``full`` or a JSON object of lists.
 """
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from types import UnionType
@@ -12,9 +14,11 @@ from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.models.factors import FactorSettings
 from shelfrank.models.ranker import RankerSettings
-from shelfrank.models.tuning import FULL_GRID, SHORT_GRID
+from shelfrank.models.tuning import FULL_GRID, SHORT_GRID, Grid
 from shelfrank.operators.cleaning import clean_events, raw_defects
+from shelfrank.operators.freshness import MAX_AGE_SECONDS
 from shelfrank.operators.uncertainty import ALPHA
 from shelfrank.plans import (
     event_history,
@@ -32,7 +36,6 @@ from shelfrank.sources.csv_exports import EXPORTS
 from shelfrank.sources.tables import read_table, stream_table, write_table
 from shelfrank.streaming import features as feature_streams
 from shelfrank.streaming import ingest, service_metrics, sessions
-from shelfrank.streaming.live_features import LiveFeatures
 from shelfrank.streaming.recommendations import serve_requests
 
 
@@ -41,12 +44,21 @@ def validate(spark: SparkSession, raw: str) -> DataFrame:
     return raw_defects(*[read_table(spark, raw, export.table) for export in EXPORTS])
 
 
-def merge_events(spark: SparkSession, target: str, raw: str | None = None, posted: str | None = None) -> DataFrame:
-    """Merge the clickstream in ``raw``, a delivery of ``posted`` events, or both into one event history."""
+def merge_events(
+    spark: SparkSession,
+    target: str,
+    raw: str | None = None,
+    posted: str | None = None,
+    ingested: str | None = None,
+    as_of: datetime | None = None,
+) -> DataFrame:
+    """Merge the clickstream in ``raw`` and the new files of ``posted`` or ``ingested`` events into one history."""
     if raw:
         event_history.merge_events(clean_events(read_table(spark, raw, "visitor_events")), target)
     if posted:
-        event_history.merge_posted_events(read_table(spark, posted, "live_events"), target)
+        event_history.merge_posted_events(read_table(spark, posted, "live_events"), target, as_of)
+    if ingested:
+        event_history.merge_posted_events(ingest.read_ingested(spark, ingested), target, as_of)
     return event_history.history_by_date(spark, target)
 
 
@@ -90,8 +102,15 @@ def track_features(
     sessions.track_sessions(events, target, every)
 
 
-def track_service(spark: SparkSession, source: str, target: str, every: str | None = None) -> None:
+def track_service(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    every: str | None = None,
+    state_stores: int = service_metrics.STATE_STORES,
+) -> None:
     """Keep the service's five dashboard tables current from its log."""
+    session = service_metrics.dashboard_session(spark, state_stores)
     for track in (
         service_metrics.track_request_rate,
         service_metrics.track_success_rate,
@@ -99,7 +118,9 @@ def track_service(spark: SparkSession, source: str, target: str, every: str | No
         service_metrics.track_latency_histogram,
         service_metrics.track_refresh_errors,
     ):
-        track(stream_table(spark, source, "service_log"), target, every)
+        track(stream_table(session, source, "service_log"), target, every)
+    if every:
+        session.streams.awaitAnyTermination()
 
 
 def serve(
@@ -111,10 +132,11 @@ def serve(
     posted: str | None = None,
     half_width: float | None = None,
     every: str | None = None,
+    refresh_seconds: float = MAX_AGE_SECONDS,
 ) -> None:
     """Answer the stream of requests. With ``posted`` events, the features take them in every hour."""
-    answer = LiveFeatures(spark, posted).answer if posted else serving.answer_requests
-    serve_requests(stream_table(spark, requests, "service_log"), models, features, target, half_width, every, answer)
+    log = stream_table(spark, requests, "service_log")
+    serve_requests(log, models, features, target, half_width, every, posted, refresh_seconds)
 
 
 def run_query(spark: SparkSession, name: str, data: str, output: str | None = None) -> DataFrame:
@@ -132,13 +154,16 @@ JOBS: dict[str, Callable] = {
     "validate": validate,
     "merge-events": merge_events,
     "build-features": feature_build.build_features,
+    "posted-to-features": event_history.posted_events_to_features,
     "train": model_training.train_models,
+    "train-and-serve": retraining_loop.train_and_serve,
     "tune-ranker": tune_ranker,
     "train-ranker": train_ranker,
     "train-intervals": train_intervals,
     "recommend": serving.recommend,
     "precompute": serving.precompute_recommendations,
     "monitor": monitoring.run_monitoring,
+    "health": monitoring.report_health,
     "summarise-metrics": monitoring.summarise_metrics,
     "decide-retraining": monitoring.decide_retraining,
     "monitor-and-retrain": retraining_loop.monitor_and_retrain,
@@ -149,7 +174,15 @@ JOBS: dict[str, Callable] = {
     "query": run_query,
 }
 
-_READERS = {str: str, int: int, float: float, datetime: datetime.fromisoformat}
+_READERS = {
+    str: str,
+    int: int,
+    float: float,
+    datetime: datetime.fromisoformat,
+    Sequence[str]: lambda text: text.split(","),
+    FactorSettings: lambda text: FactorSettings(**json.loads(text)),
+    Grid: lambda text: {"short": SHORT_GRID, "full": FULL_GRID}.get(text) or json.loads(text),
+}
 
 
 def build_parser() -> argparse.ArgumentParser:

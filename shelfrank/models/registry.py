@@ -1,11 +1,6 @@
-"""Published model versions, and the one that serving loads.
-
-Each version is a folder ``version-N`` with factors, ranker and calibration. Its manifest is written last, so
-serving never sees a half-written version and a retried training run fills the same folder again.
-"""
+"""The model that serving loads: one published version of factors, ranker and calibration."""
 
 from dataclasses import dataclass
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +9,8 @@ from shelfrank.models.conformal import Calibration
 from shelfrank.models.factors import FactorModel
 from shelfrank.models.ranker import Ranker
 from shelfrank.operators.uncertainty import with_bounds
-from shelfrank.sources.files import finished_folders, read_document, write_document
+from shelfrank.retrieval.exact import ItemBlocks
+from shelfrank.sources.versions import latest_version, version_folder
 
 # The version reported for models that lie directly in a folder, without a manifest.
 UNVERSIONED = "1.0.0"
@@ -22,65 +18,54 @@ UNVERSIONED = "1.0.0"
 # The half-width put around factor scores when there is no ranker. It is not calibrated.
 FALLBACK_HALF_WIDTH = 0.1
 
-_MANIFEST = "manifest.json"
-_PREFIX = "version-"
-
-
-def latest_version(spark: SparkSession, models: str) -> int:
-    """The number of the newest published version; 0 if there is none."""
-    return max(map(int, finished_folders(spark, models, _PREFIX, _MANIFEST)), default=0)
-
-
-def version_folder(models: str, version: int) -> str:
-    return f"{models}/{_PREFIX}{version}"
-
-
-def publish_version(spark: SparkSession, models: str, version: int, facts: dict[str, Any]) -> None:
-    """Make a completely written version the one that serving loads."""
-    write_document(spark, f"{version_folder(models, version)}/{_MANIFEST}", {"version": version, **facts})
-
-
-def read_manifest(spark: SparkSession, models: str, version: int) -> dict[str, Any]:
-    """What was recorded when the version was published; empty if it never was."""
-    return read_document(spark, f"{version_folder(models, version)}/{_MANIFEST}") or {}
-
 
 @dataclass(frozen=True)
 class DeployedModel:
     factors: FactorModel
+    item_blocks: ItemBlocks
     ranker: Ranker | None = None
     half_width: float = FALLBACK_HALF_WIDTH
     version: str = UNVERSIONED
 
     @classmethod
     def load(
-        cls, spark: SparkSession, models: str, half_width: float | None = None, fall_back: bool = False
+        cls,
+        spark: SparkSession,
+        models: str,
+        half_width: float | None = None,
+        fall_back: bool = False,
+        version: int | None = None,
     ) -> "DeployedModel":
-        """The newest version in ``models``, or the model that lies there directly.
+        """The given or else the newest version in ``models``, or the model that lies there directly.
 
         ``half_width`` overrides the stored calibration. Absent factors raise ``FileNotFoundError``, and so
         does an absent ranker unless ``fall_back`` allows ranking by factor scores alone.
         """
-        number = latest_version(spark, models)
-        folder, version = (version_folder(models, number), str(number)) if number else (models, UNVERSIONED)
+        number = latest_version(spark, models) if version is None else version
+        folder, name = version_folder(models, number), str(number or UNVERSIONED)
         factors = FactorModel.load(spark, folder)
         try:
             ranker = Ranker.load(spark, folder)
         except FileNotFoundError:
             if fall_back:
-                return cls(factors, version=version)
+                return cls(factors, ItemBlocks.of(factors.items), version=name)
             raise
         if half_width is None:
             calibration = Calibration.load(spark, folder)
             if calibration is None or calibration.half_width is None:
                 raise ValueError(f"The ranker in {folder} is not calibrated; give a half-width.")
             half_width = calibration.half_width
-        return cls(factors, ranker, half_width, version)
+        return cls(factors, ItemBlocks.of(factors.items), ranker, half_width, name)
+
+    @property
+    def features(self) -> set[str]:
+        """The features that the scores depend on."""
+        return self.ranker.tested_features() if self.ranker else set()
 
     def score(self, candidates: DataFrame, clamp: bool = False) -> DataFrame:
         """Add ``score`` and its bounds to candidates that carry their features."""
         if self.ranker is None:
             return with_bounds(candidates.withColumn("score", F.col("als_score")), self.half_width, clamp)
-        if lacking := self.ranker.gains.keys() - set(candidates.columns):
+        if lacking := (self.features & self.ranker.gains.keys()) - set(candidates.columns):
             raise ValueError(f"The ranker was trained on {sorted(lacking)}; serve it from the feature tables.")
         return with_bounds(self.ranker.score(candidates), self.half_width, clamp)

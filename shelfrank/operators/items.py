@@ -37,10 +37,20 @@ def _trailing_aggregates(windows: Sequence[int]) -> list[Column]:
     ]
 
 
-def item_activity(pairs: DataFrame, windows: Sequence[int] = ()) -> DataFrame:
-    """Traffic, funnel rates and popularity per item, with trailing counts for any given ``windows``."""
-    events, visitors, purchases = F.sum("events"), F.count("*"), F.sum("purchases")
-    return pairs.groupBy("item_id").agg(
+def item_totals(pairs: DataFrame) -> DataFrame:
+    """The counts of ``pair_activity`` summed per item, and the number of ``visitors`` they come from."""
+    counts = [name for name, kind in pairs.drop("user_id", "item_id").dtypes if kind == "bigint"]
+    return pairs.groupBy("item_id").agg(F.count("*").alias("visitors"), *(F.sum(name).alias(name) for name in counts))
+
+
+def item_activity(pairs: DataFrame, windows: Sequence[int] = (), by: Sequence[str] = ()) -> DataFrame:
+    """Traffic, funnel rates and popularity per item, with trailing counts for any given ``windows``.
+
+    ``pairs`` may also be rows like those of ``item_totals``, and ``by`` names further columns to group by.
+    """
+    events, purchases = F.sum("events"), F.sum("purchases")
+    visitors = F.sum("visitors") if "visitors" in pairs.columns else F.count("*")
+    return pairs.groupBy("item_id", *by).agg(
         events.alias("total_interactions"),
         visitors.alias("unique_visitors"),
         purchases.alias("total_purchases"),
@@ -95,6 +105,13 @@ def approximate_item_popularity(events: DataFrame, sketch_bits: int = 13) -> Dat
     return items.withColumn("popularity_score", score)
 
 
+def item_listings(catalogue: DataFrame, tree: DataFrame) -> DataFrame:
+    """The features that do not depend on events, once per item: of several category paths, the first."""
+    paths = tree.groupBy("category_id").agg(F.min("category_path").alias("category_path"))
+    placed = lookup(price_positions(catalogue), paths, "category_id")
+    return placed.select("item_id", "category_path", *_CATALOGUE_COLUMNS)
+
+
 def item_feature_table(pairs: DataFrame, catalogue: DataFrame, tree: DataFrame) -> DataFrame:
     """All features of every item with events, once per parent of its category.
 

@@ -14,6 +14,7 @@ from shelfrank.operators.skew import lookup
 
 # Added to every share in the entropy, so that a share of 0 has a logarithm.
 _ENTROPY_EPSILON = 1e-10
+UNVISITED_CATEGORY_ENTROPY = -_ENTROPY_EPSILON * log(_ENTROPY_EPSILON)
 
 
 def lifetime_aggregates() -> list[Column]:
@@ -86,24 +87,26 @@ def user_category_counts(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     return categorised.groupBy("user_id", "category_id").agg(F.count("*").alias("event_count"))
 
 
-def category_diversity(events: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """The entropy of each user's events over all categories that any user has visited.
+def category_diversity(events: DataFrame, catalogue: DataFrame, categories: int | None = None) -> DataFrame:
+    """The entropy of each user's events over all categories that any user has visited, or over ``categories``.
 
     The categories a user never visited all add the same tiny term, so they are counted and not listed.
     """
     visited = _categorised(catalogue).join(events.select("item_id").distinct(), "item_id", "left_semi")
-    category_count = visited.agg(F.count_distinct("category_id")).scalar()
+    category_count = visited.agg(F.count_distinct("category_id")).scalar() if categories is None else categories
     # However busy a user is, this window holds at most one row per category.
     share = F.col("event_count") / F.sum("event_count").over(Window.partitionBy("user_id"))
     shares = user_category_counts(events, catalogue).withColumn("share", share + _ENTROPY_EPSILON)
     users = shares.groupBy("user_id").agg(
         F.sum(F.col("share") * F.log("share")).alias("terms"), F.count("*").alias("categories")
     )
-    unvisited = (category_count - F.col("categories")) * (_ENTROPY_EPSILON * log(_ENTROPY_EPSILON))
-    return users.select("user_id", (-(F.col("terms") + unvisited)).alias("category_diversity"))
+    unvisited = (category_count - F.col("categories")) * UNVISITED_CATEGORY_ENTROPY
+    return users.select("user_id", (unvisited - F.col("terms")).alias("category_diversity"))
 
 
-def user_feature_table(events: DataFrame, pairs: DataFrame, sessions: DataFrame, catalogue: DataFrame) -> DataFrame:
+def user_feature_table(
+    events: DataFrame, pairs: DataFrame, sessions: DataFrame, catalogue: DataFrame, categories: int | None = None
+) -> DataFrame:
     """All features of every user with events. A block that does not apply to a user is null.
 
     Every block ends partitioned by user, so joining them needs no further shuffle.
@@ -112,5 +115,5 @@ def user_feature_table(events: DataFrame, pairs: DataFrame, sessions: DataFrame,
         user_activity(pairs, TRAILING_DAYS)
         .join(user_session_stats(sessions).drop("total_purchases"), "user_id", "left")
         .join(user_price_profile(events, catalogue), "user_id", "left")
-        .join(category_diversity(events, catalogue), "user_id", "left")
+        .join(category_diversity(events, catalogue, categories), "user_id", "left")
     )

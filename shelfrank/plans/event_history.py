@@ -1,57 +1,97 @@
 """One event history for the feature build, from the clickstream export and from posted events.
 
-The table ``events_clean`` is partitioned by UTC date and then by delivery. A delivery writes only partitions
-of its own, so late events join their date without touching its other rows, and a repeated delivery replaces
-itself.
+The table ``events_clean`` is partitioned by UTC date and then by delivery, so late events join their date without
+touching its other rows. A merge of posted events takes only the files that no earlier merge has recorded, and
+records them last. If it stops before that, the next merge writes the same delivery again.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.shop import PURCHASE, count_of
-from shelfrank.functions.times import utc_date
+from shelfrank.functions.times import epoch_micros, utc_date
 from shelfrank.operators.posted_events import as_clean_events, check_posted, rejected
+from shelfrank.plans.feature_build import build_features
 from shelfrank.session import side_by_side
-from shelfrank.sources.schemas import CLEAN_EVENTS
-from shelfrank.sources.tables import table_path, write_partitions
+from shelfrank.sources.history import EXPORT, MERGES, read_history
+from shelfrank.sources.raw_inputs import read_raw_inputs
+from shelfrank.sources.tables import read_table, table_path, write_partitions, write_table
+from shelfrank.sources.versions import current_folder, latest_version, publish_version, version_folder
+from shelfrank.sources.workspace import materialize, scratch_scope
+from shelfrank.streaming.ingest import read_ingested
 
-# The delivery that holds the whole clickstream export. A newer export replaces it date by date.
-EXPORT = "export"
+_POST = ("user_id", "item_id", "event_type", "event_time", "metadata")
 
 
 def merge_events(events: DataFrame, target: str, delivery: str = EXPORT) -> None:
     """Store clean events in the history in ``target`` as the given delivery."""
     dated = events.withColumns({"event_date": utc_date("ts"), "delivery": F.lit(delivery)})
     # Rebalancing gives a small date one file and splits a crowded one over several tasks.
-    write_partitions(dated.hint("rebalance", "event_date"), target, "events_clean", ["event_date", "delivery"])
+    writer = dated.hint("rebalance", "event_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("event_date", "delivery").parquet(table_path(target, "events_clean"))
 
 
-def merge_posted_events(posted: DataFrame, target: str, delivery: str | None = None) -> None:
-    """Add posted events to the history, and those that cannot be merged to ``unmerged_events``.
+def merge_posted_events(posted: DataFrame, target: str, as_of: datetime | None = None) -> dict[str, int]:
+    """Add the new files of a scan of posted events to the history, and count the merged and unmerged posts.
 
-    A delivery without a name is named after its content, so it is recognised if it comes again.
+    A file is known by its name and content, so it is merged once however often and from wherever it comes. Posts
+    that cannot be merged go to ``unmerged_events`` with the reason. With ``as_of``, readers of the history leave
+    out the posts timed after it, until a later merge moves it.
     """
-    delivery = delivery or _fingerprint(posted)
-    checked = check_posted(posted, numeric_ids=True)
-    unmerged = rejected(checked).withColumn("delivery", F.lit(delivery))
-    side_by_side(
-        posted.sparkSession,
-        lambda: merge_events(as_clean_events(checked), target, delivery),
-        lambda: write_partitions(unmerged, target, "unmerged_events", ["delivery"]),
-    )
+    spark, merges = posted.sparkSession, f"{target}/{MERGES}"
+    number = latest_version(spark, merges) + 1
+    delivery = f"posted-{number}"
+    file = F.col("file" if "file" in posted.columns else "_metadata.file_path")
+    with scratch_scope():
+        files = _new_files(posted.withColumn("file", file), merges)
+        files = write_table(files, version_folder(merges, number), "files")
+        fresh = posted.select(file.alias("file"), *_POST).join(files, "file", "left_semi")
+        checked = materialize(check_posted(fresh, numeric_ids=True))
+        unmerged = rejected(checked).withColumn("delivery", F.lit(delivery))
+        *_, counts = side_by_side(
+            spark,
+            lambda: merge_events(as_clean_events(checked), target, delivery),
+            lambda: write_partitions(unmerged, target, "unmerged_events", ["delivery"]),
+            checked.agg(F.count_if(F.isnull("reason")).alias("merged"), F.count("reason").alias("unmerged")).first,
+        )
+    publish_version(spark, merges, number, {**counts.asDict(), "posted_until": as_of and epoch_micros(as_of)})
+    return counts.asDict()
+
 
+def _new_files(posted: DataFrame, merges: str) -> DataFrame:
+    """The ``file`` and ``fingerprint`` of the files whose fingerprint no finished merge has recorded."""
+    spark = posted.sparkSession
+    content = F.sum(F.xxhash64(*posted.drop("file").columns).cast("decimal(38,0)"))
+    fingerprint = F.concat_ws("/", F.substring_index("file", "/", -1), F.count("*"), content)
+    files = posted.groupBy("file").agg(fingerprint.alias("fingerprint"))
+    earlier = [table_path(version_folder(merges, n + 1), "files") for n in range(latest_version(spark, merges))]
+    return files.join(spark.read.schema(files.schema).parquet(*earlier), "fingerprint", "left_anti")
 
-def _fingerprint(table: DataFrame) -> str:
-    count, digest = table.agg(F.count("*"), F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)"))).first()
-    return f"posted-{count}-{int(digest or 0) % 2**64:016x}"
+
+def posted_events_to_features(
+    spark: SparkSession, ingested: str, raw: str, history: str, processed: str, as_of: datetime | None = None
+) -> DataFrame:
+    """Carry ingested posts into the event history, and publish the next feature set from that history.
+
+    A post timed after ``as_of`` stays stored but is no event yet. Returns the published user features, with the
+    number of each user's events that are posts.
+    """
+    exported = read_raw_inputs(spark, raw).events
+    merge_posted_events(read_ingested(spark, ingested), history, as_of)
+    merge_events(exported, history)
+    build_features(spark, raw, processed, history)
+    posts = read_history(spark, history).where(F.col("delivery") != EXPORT).groupBy("user_id").count()
+    users = read_table(spark, current_folder(spark, processed), "user_features")
+    return users.join(posts, "user_id", "left").select(*users.columns, F.zeroifnull("count").alias("posted_events"))
 
 
 def history_by_date(spark: SparkSession, target: str) -> DataFrame:
     """Per date of the merged history: the rows from each source, distinct users and items, and purchases."""
-    reader = spark.read.schema(f"{CLEAN_EVENTS}, event_date date, delivery string")
     exported = F.col("delivery") == EXPORT
     return (
-        reader.parquet(table_path(target, "events_clean"))
+        read_history(spark, target)
         .groupBy("event_date")
         .agg(
             F.count_if(exported).alias("history_rows"),

@@ -136,5 +136,5 @@ def feature_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def service_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each pod was last heard from and last refreshed, and whether its features are stale now."""
-    return freshness.service_health(read_table(spark, data_dir, "service_log"))
+    """When each pod was last heard from and last refreshed, whether its features are stale, and the model served."""
+    return monitoring.report_health(spark, data_dir, data_dir)

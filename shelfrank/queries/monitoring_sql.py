@@ -279,7 +279,7 @@ WHERE r.kind = 'request' GROUP BY r.log_id, r.pod, r.logged_at
 
 SERVICE_HEALTH = """
 SELECT *, (epoch_us(as_of) - epoch_us(last_refresh_at)) / 1e6 AS age_seconds,
-    coalesce(age_seconds > 3600, true) AS stale
+    coalesce(age_seconds > 3600, true) AS stale, '1.0.0' AS model_version
 FROM (
     SELECT pod, max(logged_at) AS last_seen_at,
         max(logged_at) FILTER (kind = 'refresh' AND status = 'success') AS last_refresh_at,

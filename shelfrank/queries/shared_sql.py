@@ -39,7 +39,7 @@ def deviation(value: str) -> str:
 PURCHASES = "count(*) FILTER (event = 'transaction')"
 
 EVENTS = """clean AS (
-    SELECT timestamp_ms AS ms, make_timestamp(timestamp_ms * 1000) AS ts, visitorid AS user_id,
+    SELECT timestamp_ms AS ms, make_timestamp((timestamp_ms * 1000)::BIGINT) AS ts, visitorid AS user_id,
         itemid AS item_id, event, transactionid,
         CASE event WHEN 'view' THEN 1 WHEN 'addtocart' THEN 2 WHEN 'transaction' THEN 3 END AS event_type,
         max(timestamp_ms) OVER () - timestamp_ms AS age_ms

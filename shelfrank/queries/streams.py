@@ -1,5 +1,7 @@
 """The streaming jobs, run over an input table until they have caught up. Each returns its output table."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,6 @@ from shelfrank.sources.tables import read_table, stream_table
 from shelfrank.sources.workspace import new_folder
 from shelfrank.streaming import features, service_metrics
 from shelfrank.streaming.ingest import ingest_events
-from shelfrank.streaming.live_features import LiveFeatures
 from shelfrank.streaming.recommendations import serve_requests
 from shelfrank.streaming.sessions import track_sessions
 
@@ -23,6 +24,10 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "service_log")
 
 
+def _dashboard(track: Callable[[DataFrame, str], DataFrame], spark: SparkSession, data_dir: str) -> DataFrame:
+    return track(_log(service_metrics.dashboard_session(spark), data_dir), new_folder(spark, "dashboards"))
+
+
 def _as_lists(responses: DataFrame, *kept: str) -> DataFrame:
     item_ids, scores = F.col("recommendations.item_id"), F.col("recommendations.score")
     return responses.select("log_id", "user_id", "outcome", item_ids.alias("item_ids"), scores.alias("scores"), *kept)
@@ -41,6 +46,14 @@ def merge_live_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_history.history_by_date(spark, target)
 
 
+def posted_events_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user features after ingesting the posts and merging those that are due by the last arrival."""
+    ingested, history, processed = (new_folder(spark, name) for name in ("posted", "history", "processed"))
+    ingest_events(stream_table(spark, data_dir, "live_events"), ingested)
+    as_of = read_table(spark, data_dir, "live_events").agg(F.max("received_at")).toArrow()[0][0].as_py()
+    return event_history.posted_events_to_features(spark, ingested, data_dir, history, processed, as_of)
+
+
 def stream_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome, items and scores of every request."""
     target = new_folder(spark, "responses")
@@ -49,10 +62,8 @@ def stream_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serve_with_live_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every request from features that include the events posted before its hour."""
-    target, live = new_folder(spark, "responses"), LiveFeatures(spark, data_dir)
-    responses = serve_requests(
-        _log(spark, data_dir), data_dir, data_dir, target, DEPLOYED_HALF_WIDTH, answer=live.answer
-    )
+    target = new_folder(spark, "responses")
+    responses = serve_requests(_log(spark, data_dir), data_dir, data_dir, target, DEPLOYED_HALF_WIDTH, posted=data_dir)
     return _as_lists(responses, "feature_timestamp")
 
 
@@ -79,24 +90,24 @@ def stream_session_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_rate_and_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per second and mean latency of each pod over sliding five-minute windows."""
-    return service_metrics.track_request_rate(_log(spark, data_dir), new_folder(spark, "dashboards"))
+    return _dashboard(service_metrics.track_request_rate, spark, data_dir)
 
 
 def success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of successful requests over sliding five-minute windows, with its alert colour."""
-    return service_metrics.track_success_rate(_log(spark, data_dir), new_folder(spark, "dashboards"))
+    return _dashboard(service_metrics.track_success_rate, spark, data_dir)
 
 
 def feature_update_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running count of each pod's failed feature refreshes."""
-    return service_metrics.track_refresh_errors(_log(spark, data_dir), new_folder(spark, "dashboards"))
+    return _dashboard(service_metrics.track_refresh_errors, spark, data_dir)
 
 
 def latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pod's cumulative histogram of request latency."""
-    return service_metrics.track_latency_histogram(_log(spark, data_dir), new_folder(spark, "dashboards"))
+    return _dashboard(service_metrics.track_latency_histogram, spark, data_dir)
 
 
 def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 95th and 99th percentile latency over sliding five-minute windows."""
-    return service_metrics.track_latency_percentiles(_log(spark, data_dir), new_folder(spark, "dashboards"))
+    return _dashboard(service_metrics.track_latency_percentiles, spark, data_dir)

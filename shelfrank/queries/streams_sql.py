@@ -1,6 +1,6 @@
 """DuckDB statements of what the streaming jobs hold once they have read a whole table."""
 
-from shelfrank.queries.features_sql import SESSIONIZE, USER_ACTIVITY
+from shelfrank.queries.features_sql import SESSIONIZE, USER_ACTIVITY, USER_FEATURE_TABLE
 from shelfrank.queries.serving_sql import RECOMMEND_BATCH
 from shelfrank.queries.shared_sql import (
     CATALOGUE,
@@ -36,6 +36,24 @@ SELECT ts::DATE AS event_date, count(*) FILTER (NOT posted) AS history_rows, cou
 FROM merged WHERE user_id IS NOT NULL AND item_id IS NOT NULL GROUP BY event_date
 """
 
+_DUE_POSTS = f"""due_posts AS (
+    SELECT * FROM (
+        SELECT micros, {integer("user_id")} AS visitorid, event_type AS event, {integer("item_id")} AS itemid
+        FROM accepted WHERE micros <= (SELECT epoch_us(max(received_at)) FROM live_events)
+    ) WHERE visitorid IS NOT NULL AND itemid IS NOT NULL
+)"""
+
+# The user features read ``visitor_events``, here with the posts added and their microseconds kept as decimals.
+POSTED_EVENTS_TO_FEATURES = f"""
+WITH {_ACCEPTED}, {_DUE_POSTS}, visitor_events AS (
+    SELECT timestamp_ms::DECIMAL(22, 3) AS timestamp_ms, visitorid, event, itemid, transactionid
+    FROM main.visitor_events
+    UNION ALL
+    SELECT micros * 0.001, visitorid, event, itemid, NULL FROM due_posts
+)
+SELECT *, (SELECT count(*) FROM due_posts WHERE visitorid = user_id) AS posted_events FROM ({USER_FEATURE_TABLE})
+"""
+
 STREAM_RECOMMENDATIONS = f"""
 WITH {EVENTS}, {VECTORS}, known AS (
     SELECT user_id::VARCHAR FROM user_vectors WHERE user_id IN (SELECT user_id FROM clean)

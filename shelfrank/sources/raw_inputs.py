@@ -6,20 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.times import DAY
-from shelfrank.operators.cleaning import clean_events
+from shelfrank.operators.cleaning import clean_events, untimeable_events
 from shelfrank.sources.csv_exports import EXPORTS, Export, accepted_rows, file_headers, parse_records
+from shelfrank.sources.history import read_history
 from shelfrank.sources.lines import read_lines
-from shelfrank.sources.schemas import CLEAN_EVENTS
 from shelfrank.sources.tables import has_table, read_table, table_path
+from shelfrank.sources.versions import current_folder
 from shelfrank.sources.workspace import materialize
 
 
 class RawInputs(NamedTuple):
-    """Clean events, with the item change log and the category tree as exported."""
+    """Clean events, with the item change log and the category tree as exported, and by name what was set aside."""
 
     events: DataFrame
     properties: DataFrame
     tree: DataFrame
+    set_aside: dict[str, DataFrame]
 
 
 def read_events(spark: SparkSession, folder: str, last_days: int | None = None) -> DataFrame:
@@ -28,8 +30,9 @@ def read_events(spark: SparkSession, folder: str, last_days: int | None = None)
     ``last_days`` keeps those at most that much older than the latest. The bound is put on the stored time
     column itself, where Parquet can skip older row groups.
     """
+    folder = current_folder(spark, folder)
     if has_table(spark, folder, "events_clean"):
-        stored = spark.read.schema(CLEAN_EVENTS).parquet(table_path(folder, "events_clean"))
+        stored = read_history(spark, folder)
         if last_days is not None:
             start = F.timestamp_micros(F.unix_micros(F.max("ts")) - last_days * DAY)
             stored = stored.where(F.col("ts") >= stored.agg(start).scalar())
@@ -47,11 +50,14 @@ def read_raw_inputs(spark: SparkSession, folder: str, merged_events: str | None
     ``merged_events`` may name a history that includes posted events, to be used in place of the clickstream.
     Raises ``FileNotFoundError`` for an absent input and ``ValueError`` for an absent required column.
     """
+    set_aside = {}
     if any(has_table(spark, folder, export.table) for export in EXPORTS):
         events, properties, tree = [_checked_table(spark, folder, export) for export in EXPORTS]
     else:
-        events, properties, tree = _checked_exports(spark, folder)
-    return RawInputs(read_events(spark, merged_events) if merged_events else clean_events(events), properties, tree)
+        events, properties, tree, set_aside["rejected_lines"] = _checked_exports(spark, folder)
+    set_aside["untimeable_events"] = untimeable_events(events)
+    cleaned = read_events(spark, merged_events) if merged_events else clean_events(events)
+    return RawInputs(cleaned, properties, tree, set_aside)
 
 
 def _checked_exports(spark: SparkSession, folder: str) -> list[DataFrame]:
@@ -60,7 +66,8 @@ def _checked_exports(spark: SparkSession, folder: str) -> list[DataFrame]:
     for export in EXPORTS:
         _check_headers(headers, export, folder)
     records = parse_records(lines, headers)
-    return [materialize(accepted_rows(records, export).drop("file_name", "line_no")) for export in EXPORTS]
+    rejected = records.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line_text")
+    return [*(materialize(accepted_rows(records, export).drop("file_name", "line_no")) for export in EXPORTS), rejected]
 
 
 def _checked_table(spark: SparkSession, folder: str, export: Export) -> DataFrame:

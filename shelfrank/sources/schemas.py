@@ -31,6 +31,11 @@ SCHEMAS = {
 
 CLEAN_EVENTS = "ts timestamp, user_id bigint, item_id bigint, event string, event_type int, transactionid bigint"
 
+INGESTED_EVENTS = (
+    "event_id string, user_id string, item_id string, event_type string, epoch_seconds double, metadata string, "
+    "event_date string"
+)
+
 RECOMMENDATIONS = (
     "array<struct<item_id:bigint,score:double,als_score:double,confidence_lower:double,"
     "confidence_upper:double,metadata:struct<category:string,price:double,popularity:double>>>"

@@ -3,6 +3,8 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -10,6 +12,9 @@ from pyspark.sql.types import StructType
 from shelfrank.sources.files import exists, is_file
 from shelfrank.sources.schemas import SCHEMAS
 
+# What reading an absent, half-written or damaged table raises.
+LOAD_ERRORS = (OSError, ValueError, PySparkException, Py4JJavaError)
+
 _JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"
 
 

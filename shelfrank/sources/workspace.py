@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfrank.sources.files import hadoop_path
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_scoped_scratch: ContextVar[list | None] = ContextVar("scoped_scratch", default=None)
+_scoped_scratch: ContextVar[tuple[list, ...]] = ContextVar("scoped_scratch", default=())
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,31 +36,50 @@ def materialize(table: DataFrame, outlive_scope: bool = False) -> DataFrame:
     """Compute ``table`` once into scratch Parquet and return a scan of it.
 
     This cuts the lineage, fixes non-deterministic columns, lets each reader prune columns and gives the
-    planner true sizes. The new scratch folder is removed at the end of the enclosing ``scratch_scope``, or
-    else when the application ends.
+    planner true sizes. The new scratch folder is removed at the end of the enclosing ``scratch_scope``, with
+    ``outlive_scope`` at the end of the one around that, or else when the application ends.
     """
     spark = table.sparkSession
     folder = new_folder(spark, "scratch")
     table.write.parquet(folder)
     system, written = hadoop_path(spark, folder)
     system.deleteOnExit(written)
-    if not outlive_scope and (scope := _scoped_scratch.get()) is not None:
-        scope.append((system, written))
+    if scopes := _scoped_scratch.get()[: -1 if outlive_scope else None]:
+        scopes[-1].append((system, written))
     return spark.read.schema(table.schema).parquet(folder)
 
 
+class Scratch:
+    """Scratch tables that live until their owner removes them."""
+
+    def __init__(self) -> None:
+        self._written = []
+
+    @contextmanager
+    def collecting(self) -> Iterator[None]:
+        """Own the tables that ``materialize`` writes inside the block."""
+        token = _scoped_scratch.set((*_scoped_scratch.get(), self._written))
+        try:
+            yield
+        finally:
+            _scoped_scratch.reset(token)
+
+    def remove(self) -> None:
+        while self._written:
+            system, folder = self._written.pop()
+            system.delete(folder, True)
+            system.cancelDeleteOnExit(folder)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch tables written inside the block at its end, so that a long stream leaves none behind."""
-    written = []
-    token = _scoped_scratch.set(written)
+    """Remove the scratch tables written inside the block at its end, so that a job or a batch leaves none behind."""
+    scratch = Scratch()
     try:
-        yield
+        with scratch.collecting():
+            yield
     finally:
-        _scoped_scratch.reset(token)
-        for system, folder in written:
-            system.delete(folder, True)
-            system.cancelDeleteOnExit(folder)
+        scratch.remove()
 
 
 @contextmanager

@@ -1,8 +1,10 @@
 """Validating posted events and storing them by day."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfrank.operators.posted_events import as_records, check_posted, rejected
+from shelfrank.sources.schemas import INGESTED_EVENTS
 from shelfrank.sources.tables import table_path
 from shelfrank.streaming.runner import start
 
@@ -23,3 +25,14 @@ def ingest_events(posted: DataFrame, target: str, every: str | None = None) -> D
         for query in queries:
             query.awaitTermination()
     return posted.sparkSession.read.schema(records.schema).json(folder).select(records.columns)
+
+
+def read_ingested(spark: SparkSession, target: str) -> DataFrame:
+    """The events that ``ingest_events`` stored in ``target``, as they were posted and with their ``file``.
+
+    The time is taken from the id, which has it as sent; a double cannot hold every instant to the microsecond.
+    """
+    stored = spark.read.schema(INGESTED_EVENTS).json(f"{target}/events")
+    sent = F.substr("event_id", F.length("user_id") + 2).alias("event_time")
+    file = F.col("_metadata.file_path").alias("file")
+    return stored.select("user_id", "item_id", "event_type", sent, "metadata", file)

@@ -3,6 +3,7 @@ from datetime import datetime
 import pytest
 
 from shelfrank import cli
+from shelfrank.models.tuning import FULL_GRID, SHORT_GRID
 from shelfrank.sources.tables import read_table
 
 
@@ -20,6 +21,15 @@ def test_options_are_typed_and_locations_required():
         cli.main(["build-features", "--raw", "here"])
 
 
+def test_training_takes_its_grid_features_and_factor_settings():
+    train = "train --raw a --processed b --models c".split()
+    chosen = ["--grid", "full", "--features", "als_score,price", "--factor-settings", '{"factors": 8}']
+    options = cli.build_parser().parse_args(train + chosen)
+    assert (options.grid, options.features, options.factor_settings.factors) == (FULL_GRID, ["als_score", "price"], 8)
+    assert cli.build_parser().parse_args([*train, "--grid", '{"depth": [2]}']).grid == {"depth": [2]}
+    assert cli.build_parser().parse_args(train).grid == SHORT_GRID
+
+
 def test_a_batch_job_shows_its_result(spark, odd_dir, capsys):
     cli.main(["validate", "--raw", odd_dir])
     assert "unknown_parent" in capsys.readouterr().out

@@ -7,9 +7,12 @@ import pytest
 from shelfrank.operators import catalogue, interactions, items, sequences, sessions, users
 from shelfrank.operators.cleaning import clean_category_tree
 from shelfrank.operators.hierarchy import category_hierarchy
+from shelfrank.plans.feature_build import build_features
 from shelfrank.queries import features_sql
 from shelfrank.sources.raw_inputs import read_events
 from shelfrank.sources.tables import small_table
+from shelfrank.sources.versions import read_manifest
+from tests.odd_tables import write_input
 from tests.support import DAY_MS, MINUTE_MS, assert_matches_sql, at, events_of, input_table, rows
 
 
@@ -27,6 +30,17 @@ def test_cleaning_drops_incomplete_rows_and_keeps_unknown_names(spark):
     assert rows(events, "ts", "event", "event_type") == [(at(2), "wishlist", None), (at(3), "addtocart", 2)]
 
 
+def test_every_time_that_a_timestamp_can_hold_is_kept_and_the_others_are_reported(spark, tmp_path):
+    kept = [-(2**63 // 1000), -5 * 10**15, 0, 5 * 10**15, 2**63 // 1000]
+    write_input(tmp_path, "visitor_events", [(ms, 1, "view", 5, None) for ms in (*kept, kept[-1] + 1)])
+    for name in ("item_properties", "category_tree"):
+        write_input(tmp_path, name, [])
+    assert rows(read_events(spark, str(tmp_path)).selectExpr("unix_millis(ts)")) == [(ms,) for ms in kept]
+    build_features(spark, str(tmp_path), str(tmp_path / "out"))
+    counts = read_manifest(spark, str(tmp_path / "out"), 1)["row_counts"]
+    assert (counts["events_clean"], counts["session_features"], counts["untimeable_events"]) == (5, 5, 1)
+
+
 def test_a_later_null_keeps_the_price_but_later_nonsense_does_not(spark):
     log = [(1, 1, "price", "5"), (2, 1, "price", "7"), (3, 1, "price", None), (None, 1, "price", "9")]
     log += [(1, 2, "price", "5"), (2, 2, "price", "n/a"), (1, 3, "price", "10"), (1, 3, "price", "9")]
