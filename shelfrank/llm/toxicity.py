@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.corpus import texts, training_sample
+from shelfrank.llm.corpus import texts, training_sample, valid_text
 from shelfrank.llm.linear import fit_logistic, sigmoid
 from shelfrank.llm.words import (
     PUNCTUATION,
@@ -31,10 +31,12 @@ from shelfrank.sources.workspace import materialize, scratch_scope, short_lived_
 MAX_TRAINING_ROWS = 12_000
 MAX_FEATURES = 600
 STEM_BYTES = (4, 6, 8)
+# Keeping a toxic text is taken to cost twice as much as losing a clean one.
+THRESHOLD = 1 / 3
 
 # The G statistic that a feature must reach to be considered, about one chance in a thousand.
 _MIN_EVIDENCE = 10.8
-_L1, _L2 = 1.0, 0.01
+_L1, _L2 = 0.3, 0.01
 
 
 @dataclass(frozen=True)
@@ -99,7 +101,7 @@ def fit_chain(
     return ToxicityChain(tuple(categories), features[used], weights[:, np.append([True] * len(names), used)], biases)
 
 
-def score_toxicity(documents: DataFrame, chain: ToxicityChain, threshold: float = 0.5) -> DataFrame:
+def score_toxicity(documents: DataFrame, chain: ToxicityChain, threshold: float = THRESHOLD) -> DataFrame:
     """Per row: doc_id, ``is_toxic``, and ``<category>_probability`` for every category of the chain.
 
     A text is toxic if the last category's probability is above ``threshold``; a tie is not. Whole texts are read.
@@ -111,10 +113,9 @@ def score_toxicity(documents: DataFrame, chain: ToxicityChain, threshold: float
     return scored.select("doc_id", (F.element_at("all", -1) > threshold).alias("is_toxic"), *reversed(named))
 
 
-def drop_toxic(documents: DataFrame, chain: ToxicityChain, threshold: float = 0.5) -> DataFrame:
+def drop_toxic(documents: DataFrame, chain: ToxicityChain, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that ``score_toxicity`` does not call toxic, with all their columns. Nothing is shuffled."""
-    text = F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
-    return documents.where(F.element_at(_probabilities(chain, text), -1) <= threshold)
+    return documents.where(F.element_at(_probabilities(chain, valid_text()), -1) <= threshold)
 
 
 def _probabilities(chain: ToxicityChain, text: Column) -> Column:
