@@ -28,6 +28,12 @@ def one_row_per_id(table: DataFrame, key: str = "doc_id") -> DataFrame:
     return rows.groupBy("id").agg(F.max_by("row", F.to_json("row")).alias("row")).select("row.*")
 
 
+def without_ids(documents: DataFrame, dropped: DataFrame) -> DataFrame:
+    """One row for each doc_id that is not in ``dropped``, with the columns in their order."""
+    kept, ids = one_row_per_id(documents), dropped.select(F.col("doc_id").alias("dropped_id"))
+    return kept.join(ids, kept["doc_id"] == ids["dropped_id"], "left_anti")
+
+
 def training_sample(documents: DataFrame, labels: DataFrame, max_rows: int, balance: str | None = None) -> DataFrame:
     """At most ``max_rows`` labelled documents, chosen by a hash of their id: doc_id, text and the label columns.
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.corpus import one_row_per_id, texts, valid_text
+from shelfrank.llm.corpus import one_row_per_id, texts, valid_text, without_ids
 from shelfrank.llm.templates import NAME, TYPE_BITS, readings
 from shelfrank.llm.words import ranges, small_batches
 from shelfrank.operators.skew import lookup
@@ -82,7 +82,7 @@ def contamination_report(documents: DataFrame, leaks: DataFrame) -> DataFrame:
 
 def drop_contaminated(documents: DataFrame, leaks: DataFrame) -> DataFrame:
     """The documents that ``find_leaks`` read and found nothing in, with all their columns."""
-    return one_row_per_id(documents).join(leaks.select("doc_id"), "doc_id", "left_anti")
+    return without_ids(documents, leaks)
 
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.planning import computed_once
 from shelfrank.llm.components import connected_components
-from shelfrank.llm.corpus import one_row_per_id, texts
+from shelfrank.llm.corpus import one_row_per_id, texts, without_ids
 from shelfrank.llm.shingles import rare_first_sets
 from shelfrank.llm.words import offsets_of, ranges
 from shelfrank.operators.skew import lookup
@@ -82,7 +82,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The document with the smallest doc_id of every group of ``similarity_groups``, with all its columns."""
     groups = similarity_groups(documents, words_per_shingle, threshold)
-    return one_row_per_id(documents).join(groups.where("doc_id != component_id"), "doc_id", "left_anti")
+    return without_ids(documents, groups.where("doc_id != component_id"))
 
 
 def _exact(threshold: float) -> Fraction:

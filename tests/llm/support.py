@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from shelfrank.sources.tables import small_table
 
 # Names that the operators use for their own columns.
-CLASHING = """_group _piece _turn all bucket component_id count end excerpt family findings fold grams group host id ids
+CLASHING = """_group _piece all bucket component_id count dropped_id end family findings fold grams group host id ids
     item_id key kind label length licenses masked node offset owner path payload position root row rule score
     sentence_ids sequence_id shingle size spans start terms verdict""".split()
 
