@@ -25,16 +25,16 @@ from shelfrank.sources.workspace import materialize
 
 
 class Kind(NamedTuple):
-    """A form of secret. Its value is the pattern's group, or the whole match if it has none."""
+    """A form of secret. Its value is the pattern's group or else the whole match, and must match ``shape``."""
 
     name: str
     pattern: str
-    min_length: int = 1
+    shape: str = ""
 
 
 # Every match of these is reported, whatever its verdict.
 BASE_KINDS = (
-    Kind("assign", r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
+    Kind("assign", r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", ".{6}"),
     Kind("access", r"AKIA[A-Z0-9]{16,}"),
     Kind("hex", r"[0-9a-f]{24,}"),
 )
@@ -45,6 +45,7 @@ CANDIDATE_KINDS = (
     Kind("bearer", r"\bBearer +([A-Za-z0-9+/_.=-]{20,})"),
     Kind("url_password", r"://[A-Za-z0-9._%-]+:([A-Za-z0-9!$%&*+._=~-]{6,})@"),
     Kind("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----([A-Za-z0-9+/=\r\n ]{32,})-----END [A-Z ]*KEY-----"),
+    Kind("random", r"\b[A-Za-z0-9]{32,128}\b", r"(?=(?:.*?[a-z][A-Z]){3})(?=(?:.*?[0-9][A-Za-z]){3})"),
 )
 KINDS = BASE_KINDS + CANDIDATE_KINDS
 
@@ -140,7 +141,7 @@ def _matches(text: str) -> Iterator[dict[str, Any]]:
     for kind in KINDS:
         for match in re.finditer(kind.pattern, text, re.ASCII):
             value = match[match.re.groups]
-            if len(value) >= kind.min_length:
+            if re.match(kind.shape, value):
                 yield {
                     "kind": kind.name,
                     "start": match.start(),

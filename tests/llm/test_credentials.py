@@ -31,7 +31,8 @@ def test_the_ready_made_scan_equals_plain_regular_expressions(spark, data_dir, t
     for text, found in zip(texts, rows(queries.secret_scan(spark, str(tmp_path))), strict=True):
         spans = base_spans(text or "")
         counts = [spans.count(kind) for kind in ("assign", "access", "hex")]
-        assert found[1:6] == (*counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
+        assert found[1:5] == (*counts, hashlib.sha256(spans.encode()).hexdigest())
+        assert ",".join(span for span in found[5].split(",") if not span.startswith("random")) == spans
 
 
 def test_ownership_separates_examples_from_live_credentials(spark):
@@ -42,6 +43,7 @@ def test_ownership_separates_examples_from_live_credentials(spark):
         *[(f"{VENDOR}1", owner, None) for owner in ("ann", "bo", "cy")],
         (f"{VENDOR}2 and {VENDOR}2", "dee", "app"),
         ("password = changeme1", "dee", "app"),
+        (f"{VENDOR[4:] * 2} AbstractSingletonProxyFactoryBean2Impl", "dee", "app"),
     ]
     schema = "doc_id long, text string, user string, repo string"
     findings = find_secrets(small_table(spark, [(n, *row) for n, row in enumerate(held)], schema), "user", "repo")
@@ -50,6 +52,7 @@ def test_ownership_separates_examples_from_live_credentials(spark):
         ("assign", 1, 1, "placeholder", 1),
         ("assign", 2, 20, "example", 20),
         ("hex", 1, 300, "live", 300),
+        ("random", 1, 1, "live", 1),
         ("vendor", 1, 1, "live", 2),
     ]
 
