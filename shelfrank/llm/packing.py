@@ -46,7 +46,7 @@ def cut_pieces(tokenized: DataFrame, window: int = WINDOW) -> DataFrame:
 def place_pieces(pieces: DataFrame, window: int = WINDOW, group_pieces: int = GROUP_PIECES) -> DataFrame:
     """Add to every piece its ``sequence_id`` and its ``offset`` there. Other columns are carried along.
 
-    Pieces are dealt at random into groups of about ``group_pieces``, and each group is packed on its own. A
+    Pieces are dealt by a hash into groups of about ``group_pieces``, and each group is packed on its own. A
     group has the corpus's mix of lengths, so it packs about as tightly, and only lengths are shuffled for it.
     Equal lengths are placed in order of doc_id and start. Sequence ids are unique but have gaps.
     """
@@ -59,7 +59,9 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW, group_pieces: int = GR
         sequence_ids = sequences * groups + key[0].as_py()
         return pa.table({"_piece": ordered["_piece"], "sequence_id": sequence_ids, "offset": offsets})
 
-    group = F.pmod(F.xxhash64("_piece"), F.lit(groups)).alias("_group")
+    # Dealing by id gives the same sequences on any cluster, but would put all pieces of a repeated id in one group.
+    unique = stored.groupBy("doc_id", "start").count().where("count > 1").isEmpty()
+    group = F.pmod(F.xxhash64("doc_id", "start") if unique else F.xxhash64("_piece"), F.lit(groups)).alias("_group")
     lengths = stored.select(group, "_piece", "doc_id", "start", "length")
     places = lengths.groupBy("_group").applyInArrow(pack, "_piece long, sequence_id long, offset long")
     return stored.join(places, "_piece").drop("_piece")
