@@ -5,14 +5,17 @@ but the last return the columns of ``docs``, whatever those are. Null and empty
 packed as one end token. From the second stage on, rows without doc_id are dropped and a repeated id counts once.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.llm import credentials, decontamination, jaccard, packing, toxicity
 from shelfrank.llm.queries import VOCABULARY, toxicity_chain
 from shelfrank.llm.tokens import vocabulary_file
-from shelfrank.sources.tables import read_table
-from shelfrank.sources.workspace import materialize, scratch_scope, short_lived_shuffles
+from shelfrank.session import build_session
+from shelfrank.sources.tables import read_table, write_table
+from shelfrank.sources.workspace import Scratch, materialize, scratch_scope, short_lived_shuffles
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,9 +55,24 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table documents. Each result is written to the shared folder and read back."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to the table documents.
+
+    Each result is written to the shared folder and read back, and removed once the next one is complete.
+    """
+    docs, previous = read_table(spark, sf_dir, "documents"), Scratch()
     for _, stage in STAGES:
-        with scratch_scope(), short_lived_shuffles(spark):
+        result = Scratch()
+        with result.collecting(), scratch_scope(), short_lived_shuffles(spark):
             docs = materialize(stage(spark, docs, sf_dir), outlive_scope=True)
+        previous.remove()
+        previous = result
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("--data", required=True, help="the location of the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="where the table sequences is written")
+    options = parser.parse_args()
+    pieces = run(build_session("shelfrank corpus pipeline"), options.data)
+    write_table(packing.assemble_sequences(pieces), options.output, "sequences")
