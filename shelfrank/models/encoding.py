@@ -32,7 +32,8 @@ class CategoryCodes:
             return cls()
         values = training.select(*texts, surplus.alias("surplus")).unpivot("surplus", None, "feature", "value")
         code = F.sum("surplus") / (F.count("*") + _PRIOR_ROWS)
-        return cls(texts, materialize(values.dropna().groupBy("feature", "value").agg(code.alias("code"))))
+        codes = values.dropna().groupBy("feature", "value").agg(code.alias("code"))
+        return cls(texts, materialize(codes, outlive_scope=True))
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add the code of each text feature, in the column that ``column_of`` names."""

@@ -82,9 +82,10 @@ def _categorised(catalogue: DataFrame) -> DataFrame:
 
 
 def user_category_counts(events: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Events per user and current category. Events of items without a category are left out."""
+    """Events per user and current category, from events or ``pair_activity``. Items without one are left out."""
     categorised = lookup(events, _categorised(catalogue), "item_id", "inner")
-    return categorised.groupBy("user_id", "category_id").agg(F.count("*").alias("event_count"))
+    count = F.sum("events") if "events" in events.columns else F.count("*")
+    return categorised.groupBy("user_id", "category_id").agg(count.alias("event_count"))
 
 
 def category_diversity(events: DataFrame, catalogue: DataFrame, categories: int | None = None) -> DataFrame:
@@ -115,5 +116,5 @@ def user_feature_table(
         user_activity(pairs, TRAILING_DAYS)
         .join(user_session_stats(sessions).drop("total_purchases"), "user_id", "left")
         .join(user_price_profile(events, catalogue), "user_id", "left")
-        .join(category_diversity(events, catalogue, categories), "user_id", "left")
+        .join(category_diversity(pairs, catalogue, categories), "user_id", "left")
     )

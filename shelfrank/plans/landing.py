@@ -20,7 +20,7 @@ from shelfrank.sources.csv_exports import (
 from shelfrank.sources.files import exists, hadoop_path
 from shelfrank.sources.lines import read_lines
 from shelfrank.sources.tables import has_table, table_path, write_partitions
-from shelfrank.sources.workspace import materialize
+from shelfrank.sources.workspace import materialize, scratch_scope
 
 QUARANTINE = "quarantine"
 OTHER_RECORDS = "other_records"
@@ -46,12 +46,14 @@ def land_lines(lines: DataFrame, target: str) -> DataFrame:
     # Lines are parsed once for all tables, and keep their text only where a table needs it.
     untyped = {name: F.when(good & ~known, F.col(name)) for name in ("header_columns", "fields")}
     untyped["line_text"] = F.when(~good, F.col("line_text"))
-    records = materialize(parse_records(lines, headers).withColumns(untyped))
-    tables = {export.table: accepted_rows(records, export) for export in EXPORTS}
-    tables[OTHER_RECORDS] = records.where(good & ~known).select("file_name", "line_no", "header_columns", "fields")
-    tables[QUARANTINE] = records.where(~good).select("file_name", "line_no", "reason", "line_text")
-    writes = [partial(_replace_files, rows, headers, target, name) for name, rows in tables.items()]
-    return _landing_report(lines, headers, dict(zip(tables, side_by_side(lines.sparkSession, *writes))))
+    with scratch_scope():
+        records = materialize(parse_records(lines, headers).withColumns(untyped))
+        tables = {export.table: accepted_rows(records, export) for export in EXPORTS}
+        tables[OTHER_RECORDS] = records.where(good & ~known).select("file_name", "line_no", "header_columns", "fields")
+        tables[QUARANTINE] = records.where(~good).select("file_name", "line_no", "reason", "line_text")
+        writes = [partial(_replace_files, rows, headers, target, name) for name, rows in tables.items()]
+        stored = dict(zip(tables, side_by_side(lines.sparkSession, *writes)))
+    return _landing_report(lines, headers, stored)
 
 
 def _landing_report(lines: DataFrame, headers: DataFrame, stored: dict[str, DataFrame]) -> DataFrame:

@@ -6,6 +6,7 @@ from shelfrank.functions.shop import TRAILING_DAYS
 from shelfrank.operators import catalogue, hierarchy, interactions, items, sequences, sessions, users
 from shelfrank.plans.feature_build import build_features
 from shelfrank.queries.raw_zone import clean_category_tree
+from shelfrank.session import side_by_side
 from shelfrank.sources.raw_inputs import read_events
 from shelfrank.sources.tables import read_table
 from shelfrank.sources.workspace import materialize, new_folder
@@ -91,8 +92,13 @@ def category_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """All features of every user."""
     events = read_events(spark, data_dir)
-    described = materialize(_catalogue(spark, data_dir, "price", "categoryid"))
-    return users.user_feature_table(events, _pairs(events), sessions.session_features(events), described)
+    pairs, visits, described = side_by_side(
+        spark,
+        lambda: materialize(_pairs(events)),
+        lambda: sessions.session_features(events),
+        lambda: materialize(_catalogue(spark, data_dir, "price", "categoryid")),
+    )
+    return users.user_feature_table(events, pairs, visits, described)
 
 
 def item_activity(spark: SparkSession, data_dir: str) -> DataFrame:
