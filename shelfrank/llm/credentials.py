@@ -15,10 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from shelfrank.llm.corpus import one_row_per_id, valid_text
+from shelfrank.llm.corpus import arrow_schema, one_row_per_id, valid_text
 from shelfrank.llm.words import small_batches
 from shelfrank.operators.skew import lookup
 from shelfrank.sources.workspace import materialize
@@ -77,7 +75,7 @@ def find_secrets(
     """
     holders = [F.col(owner).cast("string").alias("owner"), F.col(repository).cast("string").alias("repository")]
     rows = one_row_per_id(documents.select(F.col("doc_id").cast("long"), valid_text(), *holders))
-    schema = to_arrow_schema(StructType.fromDDL(_CANDIDATE_SCHEMA))
+    schema = arrow_schema(_CANDIDATE_SCHEMA)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         any_kind = "|".join(kind.pattern for kind in KINDS)

@@ -1,20 +1,26 @@
 """Packing tokenised documents into training sequences by best-fit decreasing (Ding et al., 2024)."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from shelfrank.llm.tokens import ID_BYTES, tokenize
+from shelfrank.llm.corpus import arrow_schema, texts
+from shelfrank.llm.tokens import ID_BYTES, encoder, packed_ids
+from shelfrank.llm.words import small_batches
 from shelfrank.sources.workspace import materialize
 
 WINDOW = 4096
 END_ID = 2
 GROUP_PIECES = 20_000
 
+_PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
+
 
 def pack_documents(documents: DataFrame, vocabulary: str, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
     """Tokenise, cut and place all rows: the columns of ``cut_pieces`` with those of ``place_pieces``.
@@ -22,25 +28,33 @@ def pack_documents(documents: DataFrame, vocabulary: str, window: int = WINDOW,
     Every row is packed, also one with a null or repeated id. A null or empty text is the end token alone, and an
     empty table gives no pieces.
     """
-    return place_pieces(cut_pieces(tokenize(documents, vocabulary, end_id), window), window)
+    return place_pieces(cut_pieces(documents, vocabulary, window, end_id), window)
 
 
-def cut_pieces(tokenized: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Cut each document into full windows and one remainder: doc_id, start, length, doc_tokens and ids.
+def cut_pieces(documents: DataFrame, vocabulary: str, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
+    """Cut each text's ids, followed by ``end_id``, into full windows and one remainder.
 
-    A document that fits a window is never cut.
+    Per piece: doc_id, start, length, doc_tokens, and its ``ids`` as little-endian 32-bit numbers. A document that
+    fits a window is never cut. The file ``vocabulary`` is read here and travels to the executors.
     """
-    tokens = (F.octet_length("ids") / ID_BYTES).cast("long")
-    pieces = F.transform(
-        F.sequence(F.lit(0), tokens - 1, F.lit(window)),
-        lambda start: F.struct(
-            start.alias("start"),
-            F.least(tokens - start, F.lit(window)).alias("length"),
-            tokens.alias("doc_tokens"),
-            F.substring("ids", (start * ID_BYTES + 1).cast("int"), window * ID_BYTES).alias("ids"),
-        ),
-    )
-    return tokenized.select("doc_id", F.inline(pieces))
+    definition = documents.sparkSession.sparkContext.broadcast(Path(vocabulary).read_text(encoding="utf-8"))
+    ending, schema = packed_ids([end_id]), arrow_schema(_PIECE_SCHEMA)
+
+    def pieces_of(doc_id: int | None, ids: bytes) -> Iterator[dict]:
+        tokens = len(ids) // ID_BYTES
+        for start in range(0, tokens, window):
+            own = ids[start * ID_BYTES : (start + window) * ID_BYTES]
+            yield {"doc_id": doc_id, "start": start, "length": len(own) // ID_BYTES, "doc_tokens": tokens, "ids": own}
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = None
+        for batch in small_batches(batches):
+            encode = encode or encoder(Tokenizer.from_str(definition.value))
+            rows = zip(batch["doc_id"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist())
+            pieces = [piece for doc_id, text in rows for piece in pieces_of(doc_id, encode(text) + ending)]
+            yield pa.RecordBatch.from_pylist(pieces, schema)
+
+    return texts(documents).mapInArrow(cut, _PIECE_SCHEMA)
 
 
 def place_pieces(pieces: DataFrame, window: int = WINDOW, group_pieces: int = GROUP_PIECES) -> DataFrame:

@@ -37,8 +37,10 @@ def bm25_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences of 4,096 tokens."""
-    return packing_plan(read_table(spark, data_dir, "documents"))
+    """Where each piece of each document lies in the sequences of 4,096 tokens, with a checksum of its ids."""
+    pieces = packing.cut_pieces(read_table(spark, data_dir, "documents"), tokens.vocabulary_file(VOCABULARY))
+    placed = packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,10 +120,3 @@ def toxicity_chain(spark: SparkSession, data_dir: str) -> toxicity.ToxicityChain
     """The chain over the two labelled categories: junk (quality 0) and then toxic."""
     labels = read_table(spark, data_dir, "labels").select("doc_id", (1 - F.col("quality")).alias("junk"), "toxic")
     return toxicity.fit_chain(read_table(spark, data_dir, "documents"), labels, ["junk", "toxic"])
-
-
-def packing_plan(documents: DataFrame) -> DataFrame:
-    """The placed pieces of ``documents``, each with a checksum in place of its ids."""
-    pieces = packing.cut_pieces(tokens.tokenize(documents, tokens.vocabulary_file(VOCABULARY), packing.END_ID))
-    placed = packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
-    return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")

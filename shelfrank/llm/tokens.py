@@ -3,18 +3,14 @@
 import os
 import struct
 import unicodedata
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from shelfrank.llm.corpus import texts
-from shelfrank.llm.words import small_batches
-
 ID_BYTES = 4
 REMEMBERED_WORDS = 700_000
+LONGEST_REMEMBERED_BYTES = 64
 
 _TRAILING_MARKS = '!"#$%&()*+,-./:;=?@[]^_{}~'
 # Byte-level vocabularies spell the bytes that are no visible Latin-1 character with the code points from 256 on.
@@ -28,24 +24,6 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
     return str(Path(folder or os.environ["TOKENIZER_DIR"]) / name)
 
 
-def tokenize(documents: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
-    """Per row, doc_id and ``ids``: the text's token ids and then ``end_id``, as little-endian 32-bit numbers.
-
-    A null text is empty. ``vocabulary`` is read where the application starts and travels to the executors.
-    """
-    definition = documents.sparkSession.sparkContext.broadcast(Path(vocabulary).read_text(encoding="utf-8"))
-    ending = _packed([end_id])
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = None
-        for batch in small_batches(batches):
-            ids_of = ids_of or encoder(Tokenizer.from_str(definition.value))
-            ids = [ids_of(text) + ending for text in batch["text"].cast(pa.binary()).to_pylist()]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pa.array(ids, pa.binary())})
-
-    return texts(documents).mapInArrow(encode, "doc_id long, ids binary")
-
-
 def encoder(tokenizer: Tokenizer) -> Callable[[bytes], bytes]:
     """A function from UTF-8 text to packed ids.
 
@@ -66,7 +44,7 @@ class _WordIds(dict):
         return b"".join(map(self.__getitem__, text.split()))
 
     def whole(self, text: bytes) -> bytes:
-        return _packed(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids)
+        return packed_ids(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids)
 
     def __missing__(self, key: bytes) -> bytes:
         word = key.decode()
@@ -79,12 +57,14 @@ class _WordIds(dict):
             ids = self[folded.encode()] + self[word[len(stem) :].encode()]
         else:
             spelled = word if word.isascii() else key.decode("latin-1").translate(_BYTE_SPELLING)
-            ids = _packed([token.id for token in self.merge(spelled)])
+            ids = packed_ids([token.id for token in self.merge(spelled)])
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        self[key] = ids
+        if len(key) <= LONGEST_REMEMBERED_BYTES:
+            self[key] = ids
         return ids
 
 
-def _packed(ids: Sequence[int]) -> bytes:
+def packed_ids(ids: Sequence[int]) -> bytes:
+    """Token ids as little-endian unsigned 32-bit numbers."""
     return struct.pack(f"<{len(ids)}I", *ids)

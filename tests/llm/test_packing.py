@@ -58,7 +58,7 @@ def test_sequences_give_back_every_document(spark, tokenizer, vocabulary):
     random = Random(0)
     texts = [None, "", " \n", "a " * 63, "a " * 64, prose(random, 30_000), *[prose(random, n) for n in range(60)] * 2]
     table = with_clashing_columns(documents(spark, texts))
-    placed = packing.place_pieces(packing.cut_pieces(tokens.tokenize(table, vocabulary, 2), 64), 64, group_pieces=500)
+    placed = packing.place_pieces(packing.cut_pieces(table, vocabulary, 64), 64, group_pieces=500)
     sequences = {}
     for sequence_id, size, padding, _, _, ids in rows(packing.assemble_sequences(placed, 64, pad_id=7)):
         sequences[sequence_id] = np.frombuffer(ids, "<u4").tolist()
