@@ -12,10 +12,8 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from shelfrank.llm.corpus import one_row_per_id, valid_text
+from shelfrank.llm.corpus import arrow_schema, one_row_per_id, valid_text
 from shelfrank.llm.warc_records import compress_record, read_records, sha1_base32
 from shelfrank.operators.skew import lookup
 from shelfrank.sources.files import hadoop_path
@@ -90,7 +88,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     system, path = hadoop_path(spark, folder)
     streamed = system.makeQualified(path).toUri().getScheme() in _STREAMED_SCHEMES
     files = spark.read.load(folder, format="binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
-    schema = to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA))
+    schema = arrow_schema(RECORD_SCHEMA)
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
         for file in _rows(batches):

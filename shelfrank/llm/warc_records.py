@@ -7,6 +7,8 @@ from collections.abc import Iterator, Mapping
 from typing import Any, BinaryIO
 
 READ_BYTES = 1 << 14
+# A larger record would not fit a row. It is reported and never held.
+MAX_RECORD_BYTES = 1 << 30
 COMPRESSION_LEVEL = 6
 
 _GZIP = 16 + zlib.MAX_WBITS
@@ -29,28 +31,29 @@ def compress_record(fields: Mapping[str, str], block: bytes) -> bytes:
 def read_records(archive: BinaryIO) -> Iterator[dict[str, Any]]:
     """The records of an archive in order, one in memory at a time. A damaged one says why in ``error``."""
     for offset, member in _members(archive):
-        record = {"error": "damaged gzip member"} if member is None else _parse(member)
-        yield {"offset": offset, **record}
+        yield {"offset": offset, **(_parse(member) if isinstance(member, bytes) else {"error": member})}
 
 
-def _members(archive: BinaryIO) -> Iterator[tuple[int, bytes | None]]:
-    """Inflate member after member. After a damaged one, reading resumes at the next gzip signature."""
+def _members(archive: BinaryIO) -> Iterator[tuple[int, bytes | str]]:
+    """Each member's offset with its content or its fault. After damage, reading resumes at the next signature."""
     start, pending, damaged = 0, b"", False
     while pending := pending or archive.read(READ_BYTES):
-        inflater, parts, consumed = zlib.decompressobj(_GZIP), [], 0
+        inflater, parts, consumed, size = zlib.decompressobj(_GZIP), [], 0, 0
         try:
             while pending and not inflater.eof:
                 parts.append(inflater.decompress(pending))
+                if (size := size + len(parts[-1])) > MAX_RECORD_BYTES:
+                    parts.clear()
                 consumed += len(pending) - len(inflater.unused_data)
                 pending = inflater.unused_data if inflater.eof else archive.read(READ_BYTES)
         except zlib.error:
             parts.clear()
         if inflater.eof:
-            yield start, b"".join(parts)
+            yield start, b"".join(parts) if size <= MAX_RECORD_BYTES else "record too large"
             start, damaged = start + consumed, False
         else:
             if not damaged:
-                yield start, None
+                yield start, "damaged gzip member"
             start, pending, damaged = _seek_signature(archive, start + 1), b"", True
 
 

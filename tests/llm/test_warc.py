@@ -6,7 +6,7 @@ from random import Random
 
 import pytest
 
-from shelfrank.llm import queries, warc
+from shelfrank.llm import queries, warc, warc_records
 from shelfrank.llm.warc_records import compress_record, read_records, sha1_base32
 from shelfrank.sources.tables import read_table, small_table, write_table
 from tests.llm.support import with_clashing_columns
@@ -77,11 +77,13 @@ def rewritten(old, new):
         (gzip.compress(b"hello"), "not a WARC record"),
         (record(b"payload")[:-9], "damaged gzip member"),
         (b"junk" * 20_000, "damaged gzip member"),
+        (record(bytes(300_000)), "record too large"),
         (record(b"payload", **{"WARC-Payload-Digest": "SHA-256:" + hashlib.sha256(b"payload").hexdigest()}), None),
     ],
-    ids=range(8),
+    ids=range(9),
 )
-def test_a_damaged_record_is_reported_and_the_next_one_read(damaged, error):
+def test_a_damaged_record_is_reported_and_the_next_one_read(monkeypatch, damaged, error):
+    monkeypatch.setattr(warc_records, "MAX_RECORD_BYTES", 200_000)
     first, last = record(b"first"), record(Random(1).randbytes(100_000))
     found = list(read_records(io.BytesIO(first + damaged + last + last[:50])))
     assert [one.get("error") for one in found] == [None, error, None, "damaged gzip member"]
