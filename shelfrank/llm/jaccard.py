@@ -5,6 +5,7 @@ are joined on those shingles, the length, positional and suffix filters reject m
 remaining pair is verified once. Equal sets take part through one representative.
 """
 
+import math
 from collections.abc import Iterator
 from fractions import Fraction
 
@@ -23,10 +24,13 @@ from shelfrank.sources.workspace import materialize, scratch_scope, short_lived_
 
 WORDS_PER_SHINGLE = 5
 THRESHOLD = 0.8
+# A shingle under which more components than these meet is crowded.
+CROWDED_GROUPS = 256
 
 _SUFFIX_COLUMNS = ("suffix_0", "suffix_1", "suffix_2", "suffix_3")
 _ENTRY_COLUMNS = ("doc_id", "size", "position", *_SUFFIX_COLUMNS)
 _SETS_PER_BATCH = 512
+_WORTHWHILE_THINNING = 0.9
 
 
 def jaccard_join(
@@ -42,7 +46,7 @@ def jaccard_join(
     with scratch_scope(), short_lived_shuffles(documents.sparkSession):
         sizes, sets = rare_first_sets(one_row_per_id(texts(documents)), words_per_shingle, share)
         copies, sets = _without_copies(sets)
-        entries = materialize(_prefix_entries(sets, share)).withColumn("group", F.col("doc_id"))
+        entries = _prefix_entries(sets, share)
         links = _verified(_candidates(entries, entries, share), sets, share)
         members = _with_smallest(sizes, copies, "representative")
         return materialize(links, outlive_scope=True), materialize(members, outlive_scope=True)
@@ -59,22 +63,26 @@ def similarity_groups(
     skipped, a repeated id counts once, and other columns are ignored.
 
     The components are those of all links, but a pair already known to be connected is not examined. Under each
-    prefix shingle every document first meets one hub, which connects a group of near copies in linear time. The
-    join then pairs only documents that are still in different components.
+    prefix shingle every document first meets one hub, which connects a group of near copies in linear time. While
+    that thins out crowded shingles, it is repeated with other hubs. The join then pairs only documents that are
+    still in different components.
     """
     share = _exact(threshold)
     with scratch_scope(), short_lived_shuffles(documents.sparkSession):
         sizes, sets = rare_first_sets(one_row_per_id(texts(documents)), words_per_shingle, share)
-        copies, sets = _without_copies(sets)
-        entries = _with_hubs(materialize(_prefix_entries(sets, share)), share)
-
-        with_hubs = materialize(_distinct_pairs(entries.where("near_hub"), "doc_id", "hub"))
-        roots = connected_components(_verified(with_hubs, sets, share).select("first", "second").union(copies))
-        others = materialize(_across_groups(entries, roots, share).join(with_hubs, ["first", "second"], "left_anti"))
-        if not others.isEmpty():
-            more = materialize(_verified(others, sets, share).select("first", "second"))
-            roots = roots if more.isEmpty() else connected_components(more.union(roots))
-        return materialize(_with_smallest(sizes, roots, "component_id"), outlive_scope=True)
+        known = _KnownComponents(*_without_copies(sets), share)
+        entries, preference, crowding = _prefix_entries(known.sets, share), F.col("position"), math.inf
+        while True:
+            entries = _with_hubs(entries, preference, share)
+            known.examine(_distinct_pairs(entries.where("near_hub"), "doc_id", "hub"))
+            entries, before = known.regrouped(entries), crowding
+            crowding = entries.where(F.col("outside") & (F.col("groups") > CROWDED_GROUPS)).count()
+            if not 0 < crowding < before * _WORTHWHILE_THINNING:
+                break
+            preference = F.struct(~F.col("outside"), F.xxhash64("doc_id", F.lit(crowding)))
+        outsiders, insiders = entries.where("outside"), entries.where("NOT outside")
+        known.examine(_candidates(entries, outsiders, share).union(_candidates(outsiders, insiders, share)).distinct())
+        return materialize(_with_smallest(sizes, known.roots, "component_id"), outlive_scope=True)
 
 
 def drop_near_duplicates(
@@ -85,6 +93,30 @@ def drop_near_duplicates(
     return without_ids(documents, groups.where("doc_id != component_id"))
 
 
+class _KnownComponents:
+    """The components of the links found so far, as ``roots``, and the pairs that have been verified."""
+
+    def __init__(self, copies: DataFrame, sets: DataFrame, share: Fraction):
+        self.roots, self.sets, self.share = copies, sets, share
+        self.verified = copies.limit(0).toDF("first", "second")
+
+    def examine(self, pairs: DataFrame) -> None:
+        pairs = materialize(pairs.join(self.verified, ["first", "second"], "left_anti"))
+        if not pairs.isEmpty():
+            self.verified = self.verified.union(pairs)
+            links = materialize(_verified(pairs, self.sets, self.share).select("first", "second"))
+            self.roots = self.roots if links.isEmpty() else connected_components(links.union(self.roots))
+
+    def regrouped(self, entries: DataFrame) -> DataFrame:
+        """Each entry's ``group``, the number of ``groups`` under its shingle, and if it is ``outside`` the largest."""
+        rooted = lookup(entries.select("shingle", *_ENTRY_COLUMNS), self.roots.toDF("doc_id", "group"), "doc_id")
+        grouped = rooted.withColumn("group", F.coalesce("group", "doc_id"))
+        largest = F.max(F.struct("count", "group"))["group"].alias("largest")
+        shingles = grouped.groupBy("shingle", "group").count().groupBy("shingle")
+        counted = lookup(grouped, shingles.agg(largest, F.count("*").alias("groups")), "shingle").where("groups > 1")
+        return materialize(counted.withColumn("outside", F.col("group") != F.col("largest")))
+
+
 def _exact(threshold: float) -> Fraction:
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
@@ -130,7 +162,8 @@ def _prefix_entries(sets: DataFrame, share: Fraction) -> DataFrame:
             for start in range(0, len(batch), _SETS_PER_BATCH):
                 yield entries(batch.slice(start, _SETS_PER_BATCH))
 
-    return sets.mapInArrow(expand, ", ".join(f"{name} long" for name in ("shingle", *_ENTRY_COLUMNS)))
+    schema = ", ".join(f"{name} long" for name in ("shingle", *_ENTRY_COLUMNS))
+    return materialize(sets.mapInArrow(expand, schema)).withColumn("group", F.col("doc_id"))
 
 
 def _may_link(one: Column, other: Column, share: Fraction) -> Column:
@@ -160,24 +193,14 @@ def _candidates(indexed: DataFrame, probing: DataFrame, share: Fraction) -> Data
     return _distinct_pairs(pairs.where(_may_link(F.col("one"), F.col("other"), share)), "one.doc_id", "other.doc_id")
 
 
-def _with_hubs(entries: DataFrame, share: Fraction) -> DataFrame:
-    """The entries other than hubs, each with its shingle's hub: the set with the fewest rarer shingles."""
-    hubs = entries.groupBy("shingle").agg(F.min(F.struct("position", "size", "doc_id", *_SUFFIX_COLUMNS)).alias("hub"))
-    spokes = lookup(entries, hubs, "shingle", "inner").where("doc_id != hub.doc_id")
-    near_hub = _may_link(F.struct(*_ENTRY_COLUMNS), F.col("hub"), share)
+def _with_hubs(entries: DataFrame, preference: Column, share: Fraction) -> DataFrame:
+    """The entries other than hubs, each with its shingle's hub: the one that is lowest by ``preference``."""
+    hub = F.min(F.struct(preference.alias("preference"), "size", "doc_id", "group", "position", *_SUFFIX_COLUMNS))
+    spokes = lookup(entries, entries.groupBy("shingle").agg(hub.alias("hub")), "shingle").where("doc_id != hub.doc_id")
+    near_hub = (F.col("group") != F.col("hub.group")) & _may_link(F.struct(*_ENTRY_COLUMNS), F.col("hub"), share)
     return materialize(spokes.withColumns({"near_hub": near_hub, "hub": F.col("hub.doc_id")}))
 
 
-def _across_groups(entries: DataFrame, roots: DataFrame, share: Fraction) -> DataFrame:
-    """The candidates of which at least one side lies outside the component of the shingle's hub."""
-    for column, group in (("doc_id", "group"), ("hub", "hub_group")):
-        entries = lookup(entries, roots.toDF(column, group), column).withColumn(group, F.coalesce(group, column))
-    outside = (F.col("group") != F.col("hub_group")).alias("outside")
-    placed = materialize(entries.select("shingle", "group", outside, *_ENTRY_COLUMNS))
-    outsiders, insiders = placed.where("outside"), placed.where("NOT outside")
-    return _candidates(placed, outsiders, share).union(_candidates(outsiders, insiders, share)).distinct()
-
-
 def _distinct_pairs(table: DataFrame, *ends: str) -> DataFrame:
     return table.select(F.least(*ends).alias("first"), F.greatest(*ends).alias("second")).distinct()
 

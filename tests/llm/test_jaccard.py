@@ -71,7 +71,8 @@ def test_the_join_returns_every_link_between_different_sets_once(spark, texts):
     assert (0.75,) in rows(links, "similarity")
 
 
-def test_a_large_group_of_near_copies_costs_far_fewer_checks_than_pairs(spark, monkeypatch):
+@pytest.mark.parametrize("excerpts", [0, 200])
+def test_a_large_group_of_near_copies_costs_far_fewer_checks_than_pairs(spark, monkeypatch, excerpts):
     original, checked, verified = prose(Random(1), 200), [], jaccard._verified
 
     def counting(pairs, *rest):
@@ -79,8 +80,11 @@ def test_a_large_group_of_near_copies_costs_far_fewer_checks_than_pairs(spark, m
         return verified(pairs, *rest)
 
     monkeypatch.setattr(jaccard, "_verified", counting)
-    texts = [f"{original} {n}" for n in range(1500)] + [original] * 1500
-    assert rows(jaccard.similarity_groups(documents(spark, texts)).select("component_id").distinct()) == [(0,)]
+    texts = [f"{original} {n}" for n in range(1500)] + [f"{original} 0"] * 1500
+    # Together the excerpts quote every shingle once, so they become its first hub and link with nothing.
+    texts += [" ".join(original.split()[start : start + 5]) for start in range(excerpts)]
+    groups = jaccard.similarity_groups(documents(spark, texts))
+    assert rows(groups.where("component_id = 0"), "doc_id") == [(doc_id,) for doc_id in range(3000)]
     assert len(set(checked)) == len(checked) <= 3000
 
 
