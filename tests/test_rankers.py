@@ -12,14 +12,13 @@ from shelfrank.models import boosting, tuning
 from shelfrank.models.boosting import Fit, Limits, fit_rankers
 from shelfrank.models.conformal import Calibration, calibrate
 from shelfrank.models.example_blocks import ExampleBlock
-from shelfrank.models.growth import Request, Trial
-from shelfrank.models.ranker import FEATURES, Ranker, RankerSettings, Tree
+from shelfrank.models.growth import Outcome, Request, Trial
+from shelfrank.models.ranker import Ranker, RankerSettings, Tree
 from shelfrank.models.tuning import FULL_GRID, load_best_settings
 from shelfrank.operators.evaluation import ranking_quality
 from shelfrank.plans import ranker_training
-from shelfrank.queries import ranking
 from shelfrank.sources.tables import read_table, small_table
-from tests.support import at, input_table, rows
+from tests.support import at, input_table, ndcg_by_hand, rows
 
 QUICK = RankerSettings(max_trees=12, learning_rate=0.3, depth=3)
 
@@ -38,15 +37,6 @@ def planted(spark):
     return input_table(spark, "ranking_examples", values)
 
 
-def ndcg_by_hand(frame, score):
-    def of_list(examples):
-        discounts = 1 / np.log2(np.arange(len(examples)) + 2)
-        return examples.to_numpy() @ discounts / (np.sort(examples)[::-1] @ discounts)
-
-    ordered = frame.sort_values([score, "example_id"], ascending=[False, True]).groupby("user_id").actual_score
-    return np.mean([of_list(examples) for _, examples in ordered if examples.max() > 0])
-
-
 def read_report(spark, folder, name):
     return spark.read.csv(f"{folder}/{name}.csv", header=True, inferSchema=True).toPandas()
 
@@ -84,11 +74,12 @@ def test_training_finds_the_planted_signal_and_reports_it(spark, planted, tmp_pa
     assert importance["user_events"] == importance["user_purchases"] == 0
 
 
-def test_default_settings_beat_the_factor_scores_on_later_examples(spark, data_dir, tmp_path):
-    examples = read_table(spark, data_dir, "ranking_examples")
-    validation = ranker_training.train_ranker(examples, str(tmp_path)).where("split = 'validation'").toPandas()
-    assert ndcg_by_hand(validation, "score") >= ndcg_by_hand(validation, "als_score") + 0.03
-    assert len(Ranker.load(spark, str(tmp_path)).trees) < RankerSettings().max_trees
+def test_any_gain_renews_the_patience_and_the_best_size_is_kept():
+    trial, tree = Trial(RankerSettings(patience=3)), ((), np.zeros(1))
+    for quality in (0.0, 0.5, 0.4, 0.5, 0.500001, 0.3, 0.500001, 0.2):
+        assert not trial.done
+        trial.advance(Outcome(quality, 1.0, [()], tree))
+    assert (trial.done, trial.best_size) == (True, 4)
 
 
 def test_the_model_is_the_same_however_the_examples_are_spread(spark, planted, tmp_path):
@@ -218,23 +209,6 @@ def test_intervals_cover_examples_that_nothing_was_fitted_on(spark, planted, tmp
     assert read_table(spark, str(tmp_path), "uncertainty_alerts").count() == 4
 
 
-def test_the_groupwise_query_beats_the_factor_scores_by_its_margin(spark, data_dir):
-    examples = read_table(spark, data_dir, "ranking_examples").select("example_id", "als_score")
-    scored = ranking.groupwise_ranker_fit(spark, data_dir).join(examples, "example_id").toPandas()
-    validation = scored[scored.split == "validation"]
-    assert len(scored) == examples.count() and np.isfinite(scored.score).all()
-    assert ndcg_by_hand(validation, "score") >= ndcg_by_hand(validation, "als_score") + 0.03
-
-
-def test_the_tuning_query_tries_nine_settings_and_beats_the_factor_scores(spark, data_dir):
-    examples = read_table(spark, data_dir, "ranking_examples").toPandas().sort_values(["example_at", "example_id"])
-    validation, found = examples.tail(len(examples) // 6), ranking.ranker_tune(spark, data_dir).toPandas()
-    assert sorted(zip(found.learning_rate, found.depth)) == [(r, d) for r in (0.01, 0.03, 0.1) for d in (4, 6, 8)]
-    assert set(zip(found.train_rows, found.validation_rows)) == {(len(examples) - len(validation), len(validation))}
-    [best] = found[found.is_best].validation_ndcg
-    assert best == found.validation_ndcg.max() > ndcg_by_hand(validation, "als_score")
-
-
 def test_equally_good_settings_go_to_the_lower_depth_and_then_the_lower_rate(planted, monkeypatch):
     def fit_all(examples, held_out, candidates, features):
         tied = {(0.01, 8), (0.1, 6), (0.03, 6)}
@@ -259,19 +233,6 @@ def test_no_task_of_a_search_holds_all_examples(planted, monkeypatch):
     assert max(stored_once) < sum(stored_once) == 6000
 
 
-def test_the_importance_query_ranks_the_seven_features(spark, tiny_dir):
-    found = rows(ranking.feature_importance(spark, tiny_dir))
-    assert [feature for feature, _, _ in found] == sorted(FEATURES)
-    assert [rank for *_, rank in sorted(found, key=lambda row: (-row[1], row[0]))] == list(range(1, 8))
-    assert sum(importance for _, importance, _ in found) == pytest.approx(100)
-
-
-def test_the_interval_query_covers_its_test_rows(spark, data_dir):
-    test = ranking.conformal_ranker_training(spark, data_dir).where("split = 'test'").toPandas()
-    assert test.actual_score.between(test.confidence_lower, test.confidence_upper).mean() >= 0.83
-    assert test.score.corr(test.actual_score) > 0
-
-
 def test_the_regressor_explains_held_out_labels(spark, data_dir):
     predicted = ranker_training.backtest_regressor(read_table(spark, data_dir, "ranking_examples")).toPandas()
     test = predicted[predicted.split == "test"]

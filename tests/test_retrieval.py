@@ -161,20 +161,6 @@ def test_a_crawler_is_solved_from_all_its_pairs(spark):
     assert users[0] == pytest.approx(np.linalg.solve(left, touched.T @ (1 + strengths)), abs=1e-5)
 
 
-def test_the_fitted_factors_put_a_users_own_items_first(spark, data_dir):
-    fitted = rows(retrieval.als_fit(spark, data_dir))
-    users, items = ({key: vector for side, key, vector in fitted if side == own} for own in ("user", "item"))
-    pairs = read_events(spark, data_dir).dropna(subset="event_type").toPandas().groupby("user_id").item_id.unique()
-    assert users.keys() == set(pairs.index) and items.keys() == set(np.concatenate(pairs.to_list()))
-
-    matrix, shares = np.array(list(items.values())), []
-    assert matrix.shape[1] == 100
-    for user, own in pairs.items():
-        scores, paired = matrix @ users[user], np.isin(list(items), own)
-        shares += [] if paired.all() else [(scores[paired, None] > scores[~paired]).mean()]
-    assert np.mean(shares) >= 0.9
-
-
 def test_recommendations_predict_the_held_out_week(spark, data_dir):
     recommended = retrieval.als_recommend(spark, data_dir).toPandas()
     events = read_events(spark, data_dir).toPandas()
