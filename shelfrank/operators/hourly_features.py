@@ -29,7 +29,8 @@ class HourlyFeatures:
     def __init__(self, daily: CandidateFeatures, posts: DataFrame, hours: Sequence[int]):
         known_at = F.greatest("received_at", "ts")
         if daily.posted_until is not None:
-            posts = posts.where(F.unix_micros(known_at) > daily.posted_until)
+            included = F.timestamp_micros(F.lit(daily.posted_until))
+            posts = posts.where((F.col("received_at") > included) | (F.col("ts") > included))
         self.daily, self.hours = daily, hours
         self.posts = posts.select(*daily.events.columns, (period_number(known_at, HOUR) + 1).alias("from_hour"))
 

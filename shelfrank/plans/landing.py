@@ -92,7 +92,8 @@ def _replace_files(rows: DataFrame, headers: DataFrame, target: str, name: str)
         emptied = loaded.subtract(rows.select("source")).join(earlier.distinct(), "source", "left_semi")
         for (source,) in emptied.collect():
             rows.drop("source").limit(0).write.mode("overwrite").parquet(f"{path}/source={source}")
-    return write_partitions(rows, target, name, ["source"]).join(loaded, "source", "left_semi")
+    write_partitions(rows, target, name, ["source"])
+    return spark.read.schema(rows.schema).parquet(path).join(loaded, "source", "left_semi")
 
 
 def sample_folder(spark: SparkSession, source: str, target: str, rows: int = SAMPLE_ROWS) -> DataFrame:

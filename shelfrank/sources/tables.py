@@ -54,12 +54,10 @@ def write_table(table: DataFrame, folder: str, name: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
-def write_partitions(table: DataFrame, folder: str, name: str, partition_by: Sequence[str]) -> DataFrame:
-    """Replace only the partitions that ``table`` has rows for, and return a scan of the whole table."""
-    path = table_path(folder, name)
+def write_partitions(table: DataFrame, folder: str, name: str, partition_by: Sequence[str]) -> None:
+    """Replace only the partitions that ``table`` has rows for."""
     writer = table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*partition_by).parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+    writer.partitionBy(*partition_by).parquet(table_path(folder, name))
 
 
 def write_json(documents: DataFrame, folder: str, name: str) -> DataFrame:
