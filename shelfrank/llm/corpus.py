@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfrank.operators.ordering import top_n
+from shelfrank.operators.skew import lookup
 
 
 def arrow_schema(ddl: str) -> pa.Schema:
@@ -44,12 +44,14 @@ def without_ids(documents: DataFrame, dropped: DataFrame) -> DataFrame:
 def training_sample(documents: DataFrame, labels: DataFrame, max_rows: int, balance: str | None = None) -> DataFrame:
     """At most ``max_rows`` labelled documents, chosen by a hash of their id: doc_id, text and the label columns.
 
-    With ``balance``, the values of that label take turns, so that a rare one is not crowded out. The ids are
-    chosen first and broadcast, which ``max_rows`` bounds, so no text is shuffled.
+    With ``balance``, each value of that label gets about the same number, so that a rare one is not crowded out.
+    The ids are chosen first and broadcast, which ``max_rows`` bounds, so no text is shuffled.
     """
-    labelled = one_row_per_id(labels).join(documents.select("doc_id"), "doc_id", "left_semi")
-    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    rows = one_row_per_id(texts(documents))
+    labelled, lot = one_row_per_id(labels).join(rows, "doc_id", "left_semi"), F.abs(F.xxhash64("doc_id") / 2.0**63)
     if balance:
-        labelled, order = top_n(labelled, [balance], order, max_rows, "_turn"), [F.col("_turn"), *order]
-    chosen = labelled.orderBy(*order).limit(max_rows).drop("_turn")
-    return texts(documents).join(F.broadcast(chosen), "doc_id")
+        # Scaled by the size of its class, a lot is the row's expected place within that class.
+        sizes = labelled.groupBy(balance).agg(F.count("*").alias("_class_rows"))
+        labelled, lot = lookup(labelled, sizes, balance), lot * F.col("_class_rows")
+    chosen = labelled.orderBy(lot, "doc_id").limit(max_rows).select(labels.columns)
+    return rows.join(F.broadcast(chosen), "doc_id")
