@@ -60,7 +60,7 @@ def rare_first_sets(rows: DataFrame, words_per_shingle: int, threshold: Fraction
     rarest first; the others would come before them and can match nothing. Equal sets have an equal ``copy_key``.
     """
     spark = rows.sparkSession
-    sizes, hot_counts = _survey(rows, words_per_shingle)
+    sizes, hot_counts = _sizes_and_hot_shingles(rows, words_per_shingle)
     hot = spark.sparkContext.broadcast({name: hot_counts[name].to_numpy() for name in hot_counts.column_names})
     total = sizes.agg(F.sum("size")).first()[0] or 0
     buckets = max(math.ceil(total / BUCKET_SHINGLES), int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -91,7 +91,7 @@ def rare_first_sets(rows: DataFrame, words_per_shingle: int, threshold: Fraction
     return sizes.drop("spread"), materialize(sets)
 
 
-def _survey(rows: DataFrame, words_per_shingle: int) -> tuple[DataFrame, pa.Table]:
+def _sizes_and_hot_shingles(rows: DataFrame, words_per_shingle: int) -> tuple[DataFrame, pa.Table]:
     """One pass for the set sizes and for the hot shingles, which are those that repeat within many batches."""
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
