@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfrank.operators.skew import lookup
 from shelfrank.sources.workspace import materialize
 
-_EDGE_SCHEMA = "node long, root long, changed boolean"
+_EDGE_SCHEMA = "node long, root long"
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,16 +19,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each pass points an edge at its root's own root, which halves paths, and then lets every task merge the edges
     it holds. Edges are dealt by their larger end, so the members of a huge component stay spread over all tasks.
     """
-    ends = links.columns
-    edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"), F.lit(True).alias("changed"))
+    edges = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))
     edges = materialize(edges.mapInArrow(_merge, _EDGE_SCHEMA))
-    while not edges.where("changed").isEmpty():
+    while not _are_stars(edges):
         above = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("above"))
-        jumped = lookup(edges, above, "root").select(
-            "node", F.coalesce("above", "root").alias("root"), F.col("above").isNotNull().alias("changed")
-        )
+        jumped = lookup(edges, above, "root").select("node", F.coalesce("above", "root").alias("root"))
         edges = materialize(jumped.repartition("node").mapInArrow(_merge, _EDGE_SCHEMA))
-    return edges.drop("changed")
+    return edges
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node has one root, and no root has a root itself."""
+    ends = edges.unpivot([], ["node", "root"], "role", "id")
+    uses = ends.groupBy("id").agg(F.bool_or(F.col("role") == "node").alias("is_node"), F.count("*").alias("edges"))
+    return uses.where("is_node AND edges > 1").isEmpty()
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -43,6 +47,5 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         np.minimum.at(label, np.maximum(label[nodes], label[roots]), np.minimum(label[nodes], label[roots]))
         while (label[label] != label).any():
             label = label[label]
-    changed = edges["changed"].to_numpy().any() or (label[nodes] != roots).any()
     members = np.flatnonzero(label != np.arange(len(ids)))
-    yield pa.record_batch([ids[members], ids[label[members]], np.full(len(members), changed)], edges.column_names)
+    yield pa.record_batch({"node": ids[members], "root": ids[label[members]]})

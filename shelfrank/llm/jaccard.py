@@ -24,7 +24,7 @@ from shelfrank.sources.workspace import materialize, scratch_scope, short_lived_
 
 WORDS_PER_SHINGLE = 5
 THRESHOLD = 0.8
-# A shingle under which more components than these meet is crowded.
+# A shingle that more components than these have in a short prefix is crowded.
 CROWDED_GROUPS = 256
 
 _SUFFIX_COLUMNS = ("suffix_0", "suffix_1", "suffix_2", "suffix_3")
@@ -76,7 +76,7 @@ def similarity_groups(
             entries = _with_hubs(entries, preference, share)
             known.examine(_distinct_pairs(entries.where("near_hub"), "doc_id", "hub"))
             entries, before = known.regrouped(entries), crowding
-            crowding = entries.where(F.col("outside") & (F.col("groups") > CROWDED_GROUPS)).count()
+            crowding = entries.where(F.col("outside") & (F.col("indexed_groups") > CROWDED_GROUPS)).count()
             if not 0 < crowding < before * _WORTHWHILE_THINNING:
                 break
             preference = F.struct(~F.col("outside"), F.xxhash64("doc_id", F.lit(crowding)))
@@ -108,12 +108,16 @@ class _KnownComponents:
             self.roots = self.roots if links.isEmpty() else connected_components(links.union(self.roots))
 
     def regrouped(self, entries: DataFrame) -> DataFrame:
-        """Each entry's ``group``, the number of ``groups`` under its shingle, and if it is ``outside`` the largest."""
+        """The entries that may still link, with their ``group`` and if it is ``outside`` their shingle's largest."""
         rooted = lookup(entries.select("shingle", *_ENTRY_COLUMNS), self.roots.toDF("doc_id", "group"), "doc_id")
         grouped = rooted.withColumn("group", F.coalesce("group", "doc_id"))
-        largest = F.max(F.struct("count", "group"))["group"].alias("largest")
-        shingles = grouped.groupBy("shingle", "group").count().groupBy("shingle")
-        counted = lookup(grouped, shingles.agg(largest, F.count("*").alias("groups")), "shingle").where("groups > 1")
+        members = F.count("*").alias("members"), F.bool_or(_in_short_prefix(self.share)).alias("indexed")
+        shingles = grouped.groupBy("shingle", "group").agg(*members).groupBy("shingle").agg(
+            F.max(F.struct("members", "group"))["group"].alias("largest"),
+            F.count("*").alias("groups"),
+            F.count_if("indexed").alias("indexed_groups"),
+        )
+        counted = lookup(grouped, shingles.where("groups > 1 AND indexed_groups > 0"), "shingle", "inner")
         return materialize(counted.withColumn("outside", F.col("group") != F.col("largest")))
 
 
@@ -181,12 +185,16 @@ def _may_link(one: Column, other: Column, share: Fraction) -> Column:
     return by_length & (apart * (share.denominator + share.numerator) <= allowed)
 
 
-def _candidates(indexed: DataFrame, probing: DataFrame, share: Fraction) -> DataFrame:
-    """Pairs of different groups that pass the filters. The smaller set of a pair needs only a shorter prefix."""
+def _in_short_prefix(share: Fraction) -> Column:
+    """The smaller set of a link has the first common shingle within this shorter prefix."""
     rest = F.col("size") - F.col("position")
-    in_short_prefix = rest * (share.denominator + share.numerator) >= 2 * share.numerator * F.col("size")
+    return rest * (share.denominator + share.numerator) >= 2 * share.numerator * F.col("size")
+
+
+def _candidates(indexed: DataFrame, probing: DataFrame, share: Fraction) -> DataFrame:
+    """Pairs of different groups that pass the filters, the smaller set being from ``indexed``."""
     entry = F.struct("group", *_ENTRY_COLUMNS)
-    smaller = indexed.where(in_short_prefix).select("shingle", entry.alias("one"))
+    smaller = indexed.where(_in_short_prefix(share)).select("shingle", entry.alias("one"))
     pairs = smaller.join(probing.select("shingle", entry.alias("other")), "shingle").where(
         "one.group != other.group AND (one.size < other.size OR one.size = other.size AND one.doc_id < other.doc_id)"
     )
