@@ -26,6 +26,8 @@ WORDS_PER_SHINGLE = 5
 THRESHOLD = 0.8
 # A shingle that more components than these have in a short prefix is crowded.
 CROWDED_GROUPS = 256
+# About this many entries of each side at most meet under one join key.
+TILE_ENTRIES = 4096
 
 _SUFFIX_COLUMNS = ("suffix_0", "suffix_1", "suffix_2", "suffix_3")
 _ENTRY_COLUMNS = ("doc_id", "size", "position", *_SUFFIX_COLUMNS)
@@ -195,12 +197,33 @@ def _candidates(indexed: DataFrame, probing: DataFrame, share: Fraction) -> Data
     """Pairs of different groups that pass the filters, the smaller set being from ``indexed``."""
     entry = F.struct("group", *_ENTRY_COLUMNS)
     smaller = indexed.where(_in_short_prefix(share)).select("shingle", entry.alias("one"))
-    pairs = smaller.join(probing.select("shingle", entry.alias("other")), "shingle").where(
+    pairs = _joined_in_tiles(smaller, probing.select("shingle", entry.alias("other"))).where(
         "one.group != other.group AND (one.size < other.size OR one.size = other.size AND one.doc_id < other.doc_id)"
     )
     return _distinct_pairs(pairs.where(_may_link(F.col("one"), F.col("other"), share)), "one.doc_id", "other.doc_id")
 
 
+def _joined_in_tiles(ones: DataFrame, others: DataFrame) -> DataFrame:
+    """The entries ``one`` and ``other`` joined on their shingle, such that a hot shingle is spread over many keys.
+
+    A side with too many entries of a shingle is dealt by document into strips. Each strip meets each strip of the
+    facing side under a key of its own, so every pair still meets exactly once.
+    """
+    sides = ones.select("shingle", F.lit("one").alias("side")).union(others.select("shingle", F.lit("other")))
+    strips = [F.ceil(F.count_if(sides.side == own) / TILE_ENTRIES).alias(f"{own}_strips") for own in ("one", "other")]
+    hot = materialize(sides.groupBy("shingle").agg(*strips).where("one_strips * other_strips > 1"))
+
+    def tiled(entries: DataFrame, own: str, facing: str) -> DataFrame:
+        strip = F.pmod(F.xxhash64(f"{own}.doc_id"), F.col(f"{own}_strips")).alias(f"{own}_strip")
+        met = F.explode(F.sequence(F.lit(0), F.col(f"{facing}_strips") - 1)).alias(f"{facing}_strip")
+        counted = lookup(entries, hot, "shingle").fillna({"one_strips": 1, "other_strips": 1})
+        return counted.select("shingle", own, strip, met)
+
+    # A broadcast would bring all strips of its side into every task again.
+    probing = tiled(others, "other", "one").hint("merge")
+    return tiled(ones, "one", "other").join(probing, ["shingle", "one_strip", "other_strip"])
+
+
 def _with_hubs(entries: DataFrame, preference: Column, share: Fraction) -> DataFrame:
     """The entries other than hubs, each with its shingle's hub: the one that is lowest by ``preference``."""
     hub = F.min(F.struct(preference.alias("preference"), "size", "doc_id", "group", "position", *_SUFFIX_COLUMNS))

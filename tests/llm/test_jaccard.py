@@ -52,16 +52,21 @@ def texts():
     return found
 
 
-@pytest.mark.parametrize("words, threshold, hot_documents", [(4, 0.85, 500), (5, 0.8, 3), (1, 0.95, 500)])
-def test_groups_equal_brute_force(spark, texts, monkeypatch, words, threshold, hot_documents):
+@pytest.mark.parametrize(
+    "words, threshold, hot_documents, tile_entries", [(4, 0.85, 500, 4096), (5, 0.8, 3, 2), (1, 0.95, 500, 3)]
+)
+def test_groups_equal_brute_force(spark, texts, monkeypatch, words, threshold, hot_documents, tile_entries):
     monkeypatch.setattr(shingles, "HOT_DOCUMENTS", hot_documents)
+    monkeypatch.setattr(jaccard, "TILE_ENTRIES", tile_entries)
     sets = {doc_id: shingle_set(text, words) for doc_id, text in enumerate(texts)}
     smallest = smallest_reachable(sets, all_links(sets, threshold))
     found = jaccard.similarity_groups(with_clashing_columns(documents(spark, texts)), words, threshold)
     assert rows(found) == [(doc_id, len(own), smallest[doc_id]) for doc_id, own in sets.items()]
 
 
-def test_the_join_returns_every_link_between_different_sets_once(spark, texts):
+@pytest.mark.parametrize("tile_entries", [4096, 3])
+def test_the_join_returns_every_link_between_different_sets_once(spark, texts, monkeypatch, tile_entries):
+    monkeypatch.setattr(jaccard, "TILE_ENTRIES", tile_entries)
     sets = {doc_id: shingle_set(text, 3) for doc_id, text in enumerate(texts)}
     first = {doc_id: min(n for n in sets if sets[n] == own) if own else doc_id for doc_id, own in sets.items()}
     links, members = jaccard.jaccard_join(documents(spark, texts), 3, 0.75)
@@ -88,6 +93,19 @@ def test_a_large_group_of_near_copies_costs_far_fewer_checks_than_pairs(spark, m
     assert len(set(checked)) == len(checked) <= 3000
 
 
+def test_a_hot_shingle_is_joined_under_many_small_keys_and_loses_no_pair(spark, monkeypatch):
+    def entries(side, counts):
+        values = [(shingle, {"doc_id": n}) for shingle, count in counts.items() for n in range(count)]
+        return small_table(spark, values, f"shingle long, {side} struct<doc_id: long>")
+
+    monkeypatch.setattr(jaccard, "TILE_ENTRIES", 20)
+    ones, others = {1: 200, 2: 3, 3: 100, 4: 2, 5: 50}, {1: 150, 2: 90, 3: 1, 4: 2, 6: 50}
+    pairs = jaccard._joined_in_tiles(entries("one", ones), entries("other", others))
+    expected = [(n, one, other) for n in ones for one in range(ones[n]) for other in range(others.get(n, 0))]
+    assert rows(pairs, "shingle", "one.doc_id", "other.doc_id") == expected
+    assert max(rows(pairs.groupBy("shingle", "one_strip", "other_strip").count(), "count")) < (40 * 40,)
+
+
 def test_components_join_long_paths_across_partitions(spark):
     nodes = Random(2).sample(range(-500, 500), 600)
     links = [*pairwise(nodes[:400]), *((nodes[400], node) for node in nodes[400:])]
