@@ -21,6 +21,8 @@ from shelfrank.sources.workspace import materialize, scratch_scope
 WINDOW = 8
 MIN_ITEM_WORDS = 5
 MAX_FILTER_CELLS = 1 << 22
+# A window that the benchmark has more often than this is common. The number changes the work but not the result.
+COMMON_USES = 8
 
 # Each key sets four bits of one 64-bit cell in the Bloom filter, named by its six bits from these places.
 _FILTER_SHIFTS = (40, 46, 52, 58)
@@ -44,9 +46,11 @@ def find_leaks(
     Null and empty documents hold nothing. Rows without doc_id are skipped, a repeated doc_id or benchmark row
     counts once, and other columns are ignored.
     """
+    coverage = F.col("matched_words") / F.col("item_words")
+    is_held = (F.col("matched_words") >= min_words) | (coverage >= min_coverage)
     with scratch_scope():
         items = materialize(_item_windows(benchmark, window))
-        hits = lookup(_document_windows(documents, items), items, "key", "inner")
+        hits = _hits(materialize(_document_windows(documents, items)), _with_stock_phrases(items, is_held))
 
         filled = F.transform(
             F.arrays_zip("item_slots", "slots"),
@@ -63,10 +67,8 @@ def find_leaks(
             F.size(_union(F.col("covered"))).cast("long").alias("matched_words"),
             F.bool_or(F.exists(slots, lambda slot: slot["item_slots"] != slot["slots"])).alias("reparameterised"),
         )
-        leaks = leaks.withColumn("coverage", F.col("matched_words") / F.col("item_words"))
-        held = leaks.where((F.col("matched_words") >= min_words) | (F.col("coverage") >= min_coverage))
-        columns = ["doc_id", "item_id", "matched_words", "coverage", "reparameterised"]
-        return materialize(held.select(columns), outlive_scope=True)
+        columns = ["doc_id", "item_id", "matched_words", coverage.alias("coverage"), "reparameterised"]
+        return materialize(leaks.where(is_held).select(columns), outlive_scope=True)
 
 
 def contamination_report(documents: DataFrame, leaks: DataFrame) -> DataFrame:
@@ -145,8 +147,29 @@ def _document_windows(documents: DataFrame, items: DataFrame) -> DataFrame:
     return one_row_per_id(texts(documents)).mapInArrow(cut, "doc_id long, key long, position long, slots array<long>")
 
 
+def _with_stock_phrases(items: DataFrame, is_held: Column) -> DataFrame:
+    """Mark an item's common windows as ``stock`` if all of them together cover too little of it to be a leak."""
+    uses = items.groupBy("key").agg((F.count("*") > COMMON_USES).alias("common"))
+    counted = lookup(items, uses, "key")
+    covered = F.size(_union(F.sequence("first_word", "last_word"))).alias("matched_words")
+    reach = counted.where("common").groupBy("item_key", "item_words").agg(covered)
+    judged = lookup(counted, reach.select("item_key", is_held.alias("enough")), "item_key")
+    return materialize(judged.select(*items.columns, (F.col("common") & ~F.col("enough")).alias("stock")))
+
+
+def _hits(windows: DataFrame, items: DataFrame) -> DataFrame:
+    """The matching windows of every document and item that could make a leak.
+
+    A stock phrase such as "which of the following statements is true about" would pair every document that has it
+    with every item that has it. A leak needs another window too, so only pairs with one are checked for the phrase.
+    """
+    telling = lookup(windows, items.where("NOT stock"), "key", "inner")
+    wanted = lookup(telling.select("doc_id", "item_key").distinct(), items.where("stock"), "item_key", "inner")
+    return telling.unionByName(wanted.join(windows, ["doc_id", "key"]))
+
+
 def _union(arrays: Column) -> Column:
-    """The distinct elements of a group's arrays. Both uses are bounded by the length of one item."""
+    """The distinct elements of a group's arrays. Every use is bounded by the length of one item."""
     return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
 

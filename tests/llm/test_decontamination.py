@@ -52,6 +52,28 @@ def test_items_are_found_as_written_and_with_consistent_new_values(spark, benchm
     assert rows(report.where("doc_id < 4"), "coverage") == [(1.0,)] * 4
 
 
+def test_a_stock_phrase_counts_towards_a_leak_but_pairs_nothing_by_itself(spark, monkeypatch):
+    stock, passage = "which of the following statements is true about the", prose(Random(-1000), 15)
+    questions = [f"{stock} q{'x' * n}z {prose(Random(n), 12)}" for n in range(40)]
+    readings = [f"{passage} q{'y' * n}z {prose(Random(n), 3)}" for n in range(10)]
+    items = small_table(spark, enumerate(questions + readings), "item_id long, text string")
+    table = documents(spark, [questions[7], " ".join(questions[9].split()[:13]), passage, *[f"{stock} sea"] * 300])
+    paired, hits = set(), decontamination._hits
+
+    def recording(*sides):
+        paired.update(rows(hits(*sides), "doc_id", "item_id"))
+        return hits(*sides)
+
+    monkeypatch.setattr(decontamination, "_hits", recording)
+    leaks = rows(find_leaks(table, items))
+    assert [leak[:3] for leak in leaks] == [(0, 7, 22), (1, 9, 13), *((2, n, 15) for n in range(40, 50))]
+    assert len(paired) == len(leaks)
+
+    monkeypatch.setattr(decontamination, "COMMON_USES", 1000)
+    assert rows(find_leaks(table, items)) == leaks
+    assert len(paired) > 300 * 40
+
+
 def test_empty_tables_and_odd_ids(spark, benchmark):
     odd = with_clashing_columns(documents(spark, [(1, ITEM), (1, ITEM), (None, ITEM), (2, None), (2, None)]))
     assert rows(find_leaks(odd, benchmark), "doc_id", "item_id") == [(1, 1)]
