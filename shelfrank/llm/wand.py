@@ -21,6 +21,8 @@ SHARD_SCHEMA = (
 
 # With one more batch, a document's number in its shard still fits 16 bits.
 _MAX_SHARD_DOCUMENTS = 50_000
+# Scoring a posting takes several times the memory of keeping it, so lists are scored in portions.
+_POSTINGS_AT_ONCE = 1 << 16
 # The threshold rises after every window, most at first, so the windows grow.
 _WINDOW_STARTS = (0, *(BLOCK_DOCUMENTS * 4**step for step in range(2, 6)))
 
@@ -46,7 +48,7 @@ def _invert(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     doc_ids, lengths, terms, numbers, counts = map(np.concatenate, zip(*parts))
     parts.clear()
     longest_first, by_term = np.argsort(-lengths, kind="stable"), np.argsort(terms)
-    terms = terms[by_term]
+    terms.sort()
     starts = run_starts(terms)
     shard = {
         "documents": [len(doc_ids)],
@@ -87,11 +89,15 @@ class ShardSearcher:
         places = np.minimum(np.searchsorted(terms, vocabulary), len(terms) - 1)
         self.sizes = np.where(terms[places] == vocabulary, sizes[places], 0)
         self.starts = offsets_of(self.sizes)
-        wanted = ranges(offsets_of(sizes)[places], self.sizes)
-        self.postings, counts = postings[wanted], np.frombuffer(counts, f"<u{counts.size // len(postings)}")[wanted]
-        scores = counts / (counts + damping[self.postings])
-        scores *= np.repeat(idf * (k1 + 1) / SCORE_UNIT, self.sizes)
-        self.impacts = np.maximum(scores.round(out=scores).astype(np.uint32), 1)
+        firsts, counts = offsets_of(sizes)[places], np.frombuffer(counts, f"<u{counts.size // len(postings)}")
+        self.postings, self.impacts = np.empty(self.starts[-1], np.uint16), np.empty(self.starts[-1], np.uint32)
+        for first, after in pairwise([*run_starts(self.starts[:-1] // _POSTINGS_AT_ONCE), len(vocabulary)]):
+            some, own = slice(first, after), slice(self.starts[first], self.starts[after])
+            wanted = ranges(firsts[some], self.sizes[some])
+            self.postings[own], frequencies = postings[wanted], counts[wanted]
+            scores = frequencies / (frequencies + damping[self.postings[own]])
+            scores *= np.repeat(idf[some] * (k1 + 1) / SCORE_UNIT, self.sizes[some])
+            self.impacts[own] = np.maximum(scores.round(), 1)
 
         long_terms = np.flatnonzero(self.sizes * BLOCK_DOCUMENTS >= self.width)
         self.long_list = np.full(len(vocabulary), -1, np.int32)
