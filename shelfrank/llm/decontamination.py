@@ -3,6 +3,9 @@
 Windows of both sides are joined by hash, as written and as templates. Template windows that lie in line form an
 alignment, which counts only if its slots are consistent: what is one value in the item is one value in the
 document, and different names stay different.
+
+A match starts from an anchor: a window as written, or a template window with four ordinary words, lengthened where
+they lie far apart. Windows with fewer prove nothing alone, but count for a document and item that share an anchor.
 """
 
 from collections.abc import Iterator
@@ -13,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.llm.corpus import one_row_per_id, texts, valid_text, without_ids
-from shelfrank.llm.templates import NAME, TYPE_BITS, readings
+from shelfrank.llm.templates import MIN_FIXED_WORDS, NAME, TYPE_BITS, Tokens, readings
 from shelfrank.llm.words import ranges, small_batches
 from shelfrank.operators.skew import lookup
 from shelfrank.sources.workspace import materialize, scratch_scope
@@ -41,7 +44,8 @@ def find_leaks(
     An item is held if matching windows cover ``min_words`` of its words or the share ``min_coverage``. It is
     ``reparameterised`` if an alignment changes the value of a slot. In an alignment, the share ``min_consistency``
     of the slots must be free of conflict. An item shorter than ``window`` must match whole, and one of fewer than
-    five words, or with a null text, is ignored.
+    five words, or with a null text, is ignored. One with fewer than four ordinary words in all, such as a row of
+    figures, needs a window as written.
 
     Null and empty documents hold nothing. Rows without doc_id are skipped, a repeated doc_id or benchmark row
     counts once, and other columns are ignored.
@@ -50,25 +54,35 @@ def find_leaks(
     is_held = (F.col("matched_words") >= min_words) | (coverage >= min_coverage)
     with scratch_scope():
         items = materialize(_item_windows(benchmark, window))
-        hits = _hits(materialize(_document_windows(documents, items)), _with_stock_phrases(items, is_held))
+        hits = _hits(materialize(_document_windows(documents, items, window)), _with_stock_phrases(items, is_held))
 
         filled = F.transform(
             F.arrays_zip("item_slots", "slots"),
             lambda pair, place: pair.withField("position", F.col("item_position") + place),
         )
         pair = ["doc_id", "item_id", "item_key", "item_words"]
-        alignments = hits.groupBy(*pair, "templated", F.col("position") - F.col("item_position")).agg(
+        # Windows rich in words are also judged on their own, so that conflicting figures beside them hide no leak.
+        is_wordy = F.col("templated") & F.col("anchor") & (F.col("length") <= window)
+        hits = hits.withColumn("wordy", F.explode(F.array_distinct(F.array(F.lit(False), is_wordy))))
+        alignments = hits.groupBy(*pair, "templated", "wordy", F.col("position") - F.col("item_position")).agg(
             _union(F.filter(filled, lambda slot: slot["item_slots"] != 0)).alias("filled"),
             _union(F.sequence("first_word", "last_word")).alias("covered"),
+            F.bool_or("anchor").alias("anchored"),
         )
         slots = F.col("filled")
+        changed = F.exists(slots, lambda slot: slot["item_slots"] != slot["slots"])
         consistent = alignments.where(_conflicts(slots) <= (1 - min_consistency) * F.size(slots))
         leaks = consistent.groupBy(*pair).agg(
             F.size(_union(F.col("covered"))).cast("long").alias("matched_words"),
-            F.bool_or(F.exists(slots, lambda slot: slot["item_slots"] != slot["slots"])).alias("reparameterised"),
+            F.size(_union(F.when(~changed, F.col("covered")))).alias("unchanged_words"),
+            F.bool_or(changed & F.col("wordy")).alias("changed"),
+            F.bool_or("anchored").alias("anchored"),
         )
-        columns = ["doc_id", "item_id", "matched_words", coverage.alias("coverage"), "reparameterised"]
-        return materialize(leaks.where(is_held).select(columns), outlive_scope=True)
+        # A list of quantities also fits its own copy one entry further on. That is no change unless it adds words.
+        adds_words = F.col("matched_words") > F.col("unchanged_words")
+        reparameterised = (F.col("changed") | adds_words).alias("reparameterised")
+        columns = ["doc_id", "item_id", "matched_words", coverage.alias("coverage"), reparameterised]
+        return materialize(leaks.where(F.col("anchored") & is_held).select(columns), outlive_scope=True)
 
 
 def contamination_report(documents: DataFrame, leaks: DataFrame) -> DataFrame:
@@ -93,16 +107,19 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
             for tokens in readings(batch["text"]):
                 sizes = np.diff(tokens.firsts)
                 counts = np.maximum(sizes - window + 1, 1) * (sizes >= MIN_ITEM_WORDS)
-                rows, starts = np.repeat(np.arange(len(batch)), counts), ranges(tokens.firsts[:-1], counts)
-                kept = tokens.telling(starts, np.minimum(sizes, window)[rows])
-                rows, starts = rows[kept], starts[kept]
-                lengths, first_words = np.minimum(sizes, window)[rows], tokens.words[tokens.firsts]
+                long_starts, long_lengths = tokens.long_windows(window)
+                lengths = np.append(np.repeat(np.minimum(sizes, window), counts), long_lengths)
+                starts = np.append(ranges(tokens.firsts[:-1], counts), long_starts)
+                kept = tokens.telling(starts, lengths)
+                starts, lengths = starts[kept], lengths[kept]
+                rows, first_words = np.searchsorted(tokens.firsts, starts, "right") - 1, tokens.words[tokens.firsts]
                 columns = {
                     "item_id": batch["item_id"].take(rows),
                     "item_key": batch["item_key"].take(rows),
                     "item_words": np.diff(first_words)[rows],
                     "key": tokens.keys(starts, lengths),
                     "length": lengths,
+                    "fixed_words": tokens.fixed_words(starts, lengths),
                     "item_position": starts - tokens.firsts[rows],
                     "first_word": tokens.words[starts] - first_words[rows],
                     "last_word": tokens.words[starts + lengths] - first_words[rows] - 1,
@@ -114,47 +131,61 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     items = benchmark.select("item_id", valid_text()).distinct().withColumn("item_key", F.xxhash64("text"))
     schema = (
         f"item_id {dict(items.dtypes)['item_id']}, item_key long, item_words long, key long, length long, "
-        "item_position long, first_word long, last_word long, templated boolean, item_slots array<long>"
+        "fixed_words long, item_position long, first_word long, last_word long, templated boolean, "
+        "item_slots array<long>"
     )
-    return items.mapInArrow(cut, schema)
+    is_anchor = ~F.col("templated") | (F.col("fixed_words") >= MIN_FIXED_WORDS)
+    return items.mapInArrow(cut, schema).withColumn("anchor", is_anchor)
 
 
-def _document_windows(documents: DataFrame, items: DataFrame) -> DataFrame:
+def _document_windows(documents: DataFrame, items: DataFrame, window: int) -> DataFrame:
     """The windows that pass a Bloom filter of the items' keys. It takes at most 32 MB and never loses a match."""
-    windows, lengths = items.agg(F.count("*"), F.collect_set("length")).first()
+    windows, sizes = items.agg(F.count("*"), F.collect_set(F.when(F.col("length") <= window, F.col("length")))).first()
     cells = np.zeros(min(1 << (4 * windows).bit_length(), MAX_FILTER_CELLS), np.int64)
     bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in _FILTER_SHIFTS)
     used = items.groupBy(F.col("key").bitwiseAND(len(cells) - 1)).agg(F.bit_or(F.expr(bits))).toArrow()
     cells[used[0].to_numpy()] = used[1].to_numpy()
     bloom = documents.sparkSession.sparkContext.broadcast(cells)
 
+    def spans(tokens: Tokens) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for size in sizes:
+            starts = ranges(tokens.firsts[:-1], np.maximum(np.diff(tokens.firsts) - size + 1, 0))
+            yield starts, np.broadcast_to(size, len(starts))
+        if tokens.slots is not None:
+            yield tokens.long_windows(window)
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             for tokens in readings(batch["text"]):
-                for length in lengths:
-                    starts = ranges(tokens.firsts[:-1], np.maximum(np.diff(tokens.firsts) - length + 1, 0))
-                    keys = tokens.keys(starts, length)
+                for starts, lengths in spans(tokens):
+                    keys = tokens.keys(starts, lengths)
                     for shift in _FILTER_SHIFTS:
                         kept = np.flatnonzero(bloom.value[keys & (len(bloom.value) - 1)] >> (keys >> shift & 63) & 1)
-                        starts, keys = starts[kept], keys[kept]
-                    kept = tokens.telling(starts, length)
-                    starts, keys = starts[kept], keys[kept]
+                        starts, lengths, keys = starts[kept], lengths[kept], keys[kept]
+                    kept = tokens.telling(starts, lengths)
+                    starts, lengths, keys = starts[kept], lengths[kept], keys[kept]
                     rows = np.searchsorted(tokens.firsts, starts, "right") - 1
                     columns = batch["doc_id"].take(rows), keys, starts - tokens.firsts[rows]
-                    yield pa.record_batch([*columns, tokens.slot_lists(starts, length)], names)
+                    yield pa.record_batch([*columns, tokens.slot_lists(starts, lengths)], names)
 
     names = ["doc_id", "key", "position", "slots"]
     return one_row_per_id(texts(documents)).mapInArrow(cut, "doc_id long, key long, position long, slots array<long>")
 
 
 def _with_stock_phrases(items: DataFrame, is_held: Column) -> DataFrame:
-    """Mark an item's common windows as ``stock`` if all of them together cover too little of it to be a leak."""
+    """Mark as ``stock`` the windows of an item that cannot make a leak without one of its others.
+
+    These are its common windows, if an anchor is among them and they cover too little even with its rows of slots.
+    Otherwise they are the windows that are no anchors.
+    """
     uses = items.groupBy("key").agg((F.count("*") > COMMON_USES).alias("common"))
     counted = lookup(items, uses, "key")
     covered = F.size(_union(F.sequence("first_word", "last_word"))).alias("matched_words")
-    reach = counted.where("common").groupBy("item_key", "item_words").agg(covered)
-    judged = lookup(counted, reach.select("item_key", is_held.alias("enough")), "item_key")
-    return materialize(judged.select(*items.columns, (F.col("common") & ~F.col("enough")).alias("stock")))
+    shared = counted.where("common OR fixed_words = 0").groupBy("item_key", "item_words")
+    reach = shared.agg(covered, F.bool_or("anchor").alias("anchored"))
+    judged = lookup(counted, reach.select("item_key", (F.col("anchored") & ~is_held).alias("too_little")), "item_key")
+    is_stock = F.when(F.col("too_little"), F.col("common")).otherwise(~F.col("anchor"))
+    return materialize(judged.select(*items.columns, is_stock.alias("stock")))
 
 
 def _hits(windows: DataFrame, items: DataFrame) -> DataFrame:
@@ -162,10 +193,18 @@ def _hits(windows: DataFrame, items: DataFrame) -> DataFrame:
 
     A stock phrase such as "which of the following statements is true about" would pair every document that has it
     with every item that has it. A leak needs another window too, so only pairs with one are checked for the phrase.
+    A row of nothing but slots fits any table at any place, so it is looked for in line with another matching window.
     """
-    telling = lookup(windows, items.where("NOT stock"), "key", "inner")
-    wanted = lookup(telling.select("doc_id", "item_key").distinct(), items.where("stock"), "item_key", "inner")
-    return telling.unionByName(wanted.join(windows, ["doc_id", "key"]))
+    worded, bare = items.where("fixed_words > 0"), items.where("fixed_words = 0")
+    telling = lookup(windows, worded.where("NOT stock"), "key", "inner")
+    wanted = lookup(telling.select("doc_id", "item_key").distinct(), worded.where("stock"), "item_key", "inner")
+    hits = telling.unionByName(wanted.join(windows, ["doc_id", "key"]))
+    if bare.isEmpty():
+        return hits
+    shift = (F.col("position") - F.col("item_position")).alias("shift")
+    lines = lookup(hits.where("templated").select("doc_id", "item_key", shift).distinct(), bare, "item_key", "inner")
+    in_line = lines.withColumn("position", F.col("item_position") + F.col("shift")).drop("shift")
+    return hits.unionByName(in_line.join(windows, ["doc_id", "key", "position"]))
 
 
 def _union(arrays: Column) -> Column:

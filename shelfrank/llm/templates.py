@@ -21,7 +21,7 @@ from shelfrank.llm.words import (
 # A slot is the hash of its value with its type in the two lowest bits. An ordinary word has the slot 0.
 NUMBER, NAME, UNIT = 1, 2, 3
 TYPE_BITS = 3
-# A window with fewer ordinary words, such as a row of figures, fits too many texts to prove anything.
+# A window with fewer ordinary words, such as a row of figures, fits too many texts to start a match.
 MIN_FIXED_WORDS = 4
 
 # English number words.
@@ -49,13 +49,32 @@ class Tokens(NamedTuple):
     def keys(self, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
         return span_hashes(self.hashes, starts, lengths).view(np.int64)
 
-    def telling(self, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+    def fixed_words(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """How many ordinary words each window has."""
+        if self.slots is None:
+            return lengths
+        before = offsets_of(self.slots == 0)
+        return before[starts + lengths] - before[starts]
+
+    def telling(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Which windows count. A template window needs a slot, or it would only repeat the one as written."""
         if self.slots is None:
             return np.ones(len(starts), bool)
-        before = offsets_of(self.slots == 0)
-        fixed = before[starts + lengths] - before[starts]
-        return (fixed >= MIN_FIXED_WORDS) & (fixed < lengths)
+        return self.fixed_words(starts, lengths) < lengths
+
+    def long_windows(self, window: int) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and lengths of the spans of ``MIN_FIXED_WORDS`` ordinary words that do not fit into ``window``.
+
+        Each begins and ends with an ordinary word, so a token lies in few of them however long they are.
+        """
+        if self.slots is None:
+            return np.empty(0, np.int64), np.empty(0, np.int64)
+        fixed = np.flatnonzero(self.slots == 0)
+        lasts = fixed[MIN_FIXED_WORDS - 1 :]
+        long = np.flatnonzero(lasts - fixed[: len(lasts)] >= window)
+        starts, lasts = fixed[long], lasts[long]
+        in_one_text = lasts < self.firsts[np.searchsorted(self.firsts, starts, "right")]
+        return starts[in_one_text], (lasts - starts + 1)[in_one_text]
 
     def slot_lists(self, starts: np.ndarray, lengths: np.ndarray | int) -> pa.ListArray:
         if self.slots is None:

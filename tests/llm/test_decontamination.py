@@ -74,6 +74,38 @@ def test_a_stock_phrase_counts_towards_a_leak_but_pairs_nothing_by_itself(spark,
     assert len(paired) > 300 * 40
 
 
+def test_questions_rich_in_quantities_are_found_with_new_values(spark):
+    train = "A train travels {} miles in {} hours. How many miles does it travel in {} hours?"
+    race = "{} runs {} miles in {} minutes, {} {} miles in {} minutes. Who wins?"
+    mean, sums = "find the mean of these", "add up all the figures in this list"
+    figures, others, terms = (", ".join(map(str, range(first, first + 20))) for first in (0, 50, 100))
+    questions = [train.format(60, 2, 5), race.format("Alice", 3, 20, "Bob", 5, 40), f"{mean} {figures}"]
+    items = small_table(spark, enumerate([*questions, f"{sums} {terms}"]), "item_id long, text string")
+    found = [train.format(90, 3, 7), race.format("Cy", 4, 25, "Dee", 6, 50), f"{mean} {others}", *questions]
+    clean = ["A train travels 90 miles in 3 hours.", others, f"{sums} {prose(Random(1), 30)} {others}"]
+    whole = [(0, 17, 1.0), (1, 15, 1.0), (2, 25, 1.0)]
+    expected = [(n, *whole[n % 3], n < 3) for n in range(6)]
+    assert rows(find_leaks(documents(spark, found + clean), items)) == expected
+
+
+@pytest.mark.parametrize("common_uses", [8, 1000])
+def test_quantities_count_after_a_stock_phrase_but_not_alone(spark, monkeypatch, common_uses):
+    monkeypatch.setattr(decontamination, "COMMON_USES", common_uses)
+    stock = "which of the following statements is true about the"
+    amounts = "{} kg, {} kg or {} kg, {} kg or {} kg, {} kg or {} kg, {} kg"
+    written, changed = amounts.format(*range(8)), amounts.format(*range(10, 18))
+    questions = [f"{stock} {written}", *(f"{stock} {prose(Random(n), 12)}" for n in range(12))]
+    items = small_table(spark, enumerate(questions), "item_id long, text string")
+    table = documents(spark, [f"{stock} weights {changed}", questions[0], changed])
+    assert rows(find_leaks(table, items)) == [(0, 0, 28, 1.0, True), (1, 0, 28, 1.0, False)]
+
+
+def test_conflicting_figures_beside_a_consistent_question_do_not_hide_it(spark):
+    items = small_table(spark, [(1, f"{ITEM} 5, 6, 7, 8, " + "1, " * 20)], "item_id long, text string")
+    table = documents(spark, [f"{CHANGED} " + ", ".join(map(str, range(30, 54)))])
+    assert rows(find_leaks(table, items), "doc_id", "item_id", "reparameterised") == [(0, 1, True)]
+
+
 def test_empty_tables_and_odd_ids(spark, benchmark):
     odd = with_clashing_columns(documents(spark, [(1, ITEM), (1, ITEM), (None, ITEM), (2, None), (2, None)]))
     assert rows(find_leaks(odd, benchmark), "doc_id", "item_id") == [(1, 1)]
