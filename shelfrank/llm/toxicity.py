@@ -5,9 +5,9 @@ probabilities of the categories before it. Text features count by presence and n
 abuse cannot be diluted by padding it with clean text.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,16 +20,17 @@ from shelfrank.llm.words import (
     PUNCTUATION,
     count_per_text,
     folded_words,
+    lists,
+    offsets_of,
+    owners_of,
     positions_in,
     small_batches,
     split_words,
     word_hashes,
 )
-from shelfrank.operators.ordering import top_n
 from shelfrank.sources.workspace import materialize, scratch_scope, short_lived_shuffles
 
 MAX_TRAINING_ROWS = 12_000
-MAX_FEATURES = 600
 STEM_BYTES = (4, 6, 8)
 # Keeping a toxic text is taken to cost twice as much as losing a clean one.
 THRESHOLD = 1 / 3
@@ -39,6 +40,17 @@ _MIN_EVIDENCE = 10.8
 _L1, _L2 = 0.3, 0.01
 
 
+class Presence(NamedTuple):
+    """A sparse 0/1 matrix of texts by features: the row and the column of every 1, row by row."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    shape: tuple[int, int]
+
+    def nonzero(self) -> tuple[np.ndarray, np.ndarray]:
+        return self.rows, self.columns
+
+
 @dataclass(frozen=True)
 class ToxicityChain:
     """Per category, a bias and a row of weights: first for the categories, then for the hashes in ``features``."""
@@ -48,13 +60,14 @@ class ToxicityChain:
     weights: np.ndarray
     biases: np.ndarray
 
-    def probabilities(self, present: np.ndarray) -> np.ndarray:
+    def probabilities(self, present: Presence | np.ndarray) -> np.ndarray:
         """For a matrix of texts by features, one of texts by categories."""
         links = len(self.categories)
-        margins = present @ self.weights[:, links:].T + self.biases
-        predicted = np.zeros_like(margins)
+        rows, columns = present.nonzero()
+        predicted = np.zeros((present.shape[0], links))
         for link in range(links):
-            predicted[:, link] = sigmoid(margins[:, link] + predicted @ self.weights[link, :links])
+            margins = np.bincount(rows, self.weights[link, links + columns], len(predicted)) + self.biases[link]
+            predicted[:, link] = sigmoid(margins + predicted @ self.weights[link, :links])
         return predicted
 
 
@@ -63,14 +76,13 @@ def fit_chain(
     labels: DataFrame,
     categories: Sequence[str],
     max_rows: int = MAX_TRAINING_ROWS,
-    max_features: int = MAX_FEATURES,
     folds: int = 4,
 ) -> ToxicityChain:
     """Fit a chain over the 0/1 columns ``categories`` of ``labels``, in that order, on at most ``max_rows`` texts.
 
     A link learns from out-of-fold probabilities of the earlier ones, so it trusts them only as far as they hold
-    on unseen texts. Spark counts all features of the sample and keeps the ``max_features`` most telling ones, for
-    each fold without looking at that fold. Only their presence is collected.
+    on unseen texts. Spark counts all features of the sample and keeps every one that passes the evidence test, for
+    each fold without looking at that fold. Only a list of those that each text has is collected.
 
     Equal texts count once. A null label leaves the text out for that category, and a category without positive
     examples gets a probability near 0.
@@ -81,19 +93,21 @@ def fit_chain(
     distinct = training_sample(documents, labelled, max_rows).groupBy("text").agg(*(F.max(n).alias(n) for n in names))
     with scratch_scope(), short_lived_shuffles(documents.sparkSession):
         sample = materialize(distinct.withColumns({"key": F.xxhash64("text"), "fold": F.pmod(F.hash("text"), folds)}))
-        chosen = _select_features(sample, names, folds, max_features)
-        features = np.unique(np.array([feature for own in chosen.values() for feature in own], np.int64))
+        chosen = _select_features(sample, names, folds)
+        features = np.unique(np.concatenate([np.empty(0, np.int64), *chosen.values()]))
 
         def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in small_batches(batches):
-                bits = [row.tobytes() for row in np.packbits(_presence(batch["text"], features), axis=1)]
-                yield batch.drop_columns("text").append_column("present", pa.array(bits, pa.binary()))
+                found = _presence(batch["text"], features)
+                firsts = np.searchsorted(found.rows, np.arange(len(batch) + 1))
+                yield batch.drop_columns("text").append_column("present", lists(firsts, found.columns.astype(np.int32)))
 
-        schema = sample.drop("text").withColumn("present", F.lit(None).cast("binary")).schema
+        schema = sample.drop("text").withColumn("present", F.lit(None).cast("array<int>")).schema
         rows = sample.mapInArrow(describe, schema).toArrow().sort_by("key")
 
-    bits = np.frombuffer(b"".join(rows["present"].to_pylist()), np.uint8).reshape(len(rows), -(-len(features) // 8))
-    present = np.asfortranarray(np.unpackbits(bits, axis=1)[:, : len(features)])
+    listed = rows["present"].combine_chunks()
+    owners = owners_of(offsets_of(listed.value_lengths().to_numpy()))
+    present = Presence(owners, listed.flatten().to_numpy(), (len(rows), len(features)))
     targets = np.array([rows[name].fill_null(-1).to_numpy() for name in names])
     places = {key: np.searchsorted(features, own) for key, own in chosen.items()}
     weights, biases = _fit_links(present, targets, rows["fold"].to_numpy(), folds, places)
@@ -140,17 +154,17 @@ def _feature_kinds(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     yield word_hashes(marks, 3).view(np.int64), marks.firsts
 
 
-def _presence(column: pa.Array, features: np.ndarray) -> np.ndarray:
-    present = np.zeros((len(column), len(features)), bool)
+def _presence(column: pa.Array, features: np.ndarray) -> Presence:
+    cells = []
     for hashes, firsts in _feature_kinds(column):
         places = positions_in(hashes, features)
         hits = np.flatnonzero(places >= 0)
-        present[np.searchsorted(firsts, hits, "right") - 1, places[hits]] = True
-    return present
+        cells.append((np.searchsorted(firsts, hits, "right") - 1) * len(features) + places[hits])
+    return Presence(*np.divmod(np.unique(np.concatenate(cells)), len(features)), (len(column), len(features)))
 
 
-def _select_features(sample: DataFrame, names: Sequence[str], folds: int, limit: int) -> dict[tuple, list[int]]:
-    """By link and left-out fold (``folds`` for none), the features most typical of its positives, best first."""
+def _select_features(sample: DataFrame, names: Sequence[str], folds: int) -> dict[tuple, np.ndarray]:
+    """By link and left-out fold (``folds`` for none), all features typical of its positives, best first."""
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -179,11 +193,8 @@ def _select_features(sample: DataFrame, names: Sequence[str], folds: int, limit:
     counts = rows.mapInArrow(occurrences, schema).groupBy("feature").agg(*counters, F.count("*").alias("texts"))
     trials = F.array(*(evidence(link, left_out) for link in range(len(names)) for left_out in range(folds + 1)))
     telling = counts.where("texts > 1").select("feature", F.inline(trials)).where(F.col("evidence") >= _MIN_EVIDENCE)
-    best = top_n(telling, ["link", "left_out"], [F.desc("evidence"), "feature"], limit, "place").collect()
-    chosen = defaultdict(list)
-    for row in sorted(best, key=lambda row: row.place):
-        chosen[row.link, row.left_out].append(row.feature)
-    return chosen
+    ranked = telling.toArrow().sort_by([("evidence", "descending"), ("feature", "ascending")]).to_pandas()
+    return {key: own.to_numpy() for key, own in ranked.groupby(["link", "left_out"])["feature"]}
 
 
 def _g_statistic(in_positives: Column, in_negatives: Column, positives: int, negatives: int) -> Column:
@@ -198,20 +209,34 @@ def _g_statistic(in_positives: Column, in_negatives: Column, positives: int, neg
 
 
 def _fit_links(
-    present: np.ndarray, targets: np.ndarray, fold_of: np.ndarray, folds: int, places: dict[tuple, np.ndarray]
+    present: Presence | np.ndarray,
+    targets: np.ndarray,
+    fold_of: np.ndarray,
+    folds: int,
+    places: dict[tuple, np.ndarray],
 ) -> tuple[np.ndarray, np.ndarray]:
     links = len(targets)
     weights, biases = np.zeros((links, links + present.shape[1])), np.zeros(links)
-    out_of_fold = np.zeros((len(present), links), np.float32)
+    out_of_fold, ones = np.zeros((len(fold_of), links), np.float32), np.ones(len(fold_of), np.float32)
+    owners, features = present.nonzero()
+    ends = np.cumsum(np.bincount(features, minlength=present.shape[1]))
+    holders = np.split(owners[np.argsort(features, kind="stable")], ends[:-1])
     for link, labels in enumerate(targets):
         for left_out in range(folds + 1) if link < links - 1 else [folds]:
             own = places.get((link, left_out), np.empty(0, int))
-            inputs, taught = np.hstack([out_of_fold[:, :link], present[:, own]]), (labels >= 0) & (fold_of != left_out)
-            columns = [(rows := np.flatnonzero(column), column[rows]) for column in inputs[taught].T]
+            taught = (labels >= 0) & (fold_of != left_out)
+            renumbered = np.cumsum(taught) - 1
+            columns = [(rows := np.flatnonzero(column), column[rows]) for column in out_of_fold[taught, :link].T]
+            for place in own:
+                rows = renumbered[holders[place][taught[holders[place]]]]
+                columns.append((rows, ones[: len(rows)]))
             if labels[taught].any():
                 fitted, bias = fit_logistic(columns, labels[taught], link, _L1, _L2)
             else:
                 fitted, bias = np.zeros(len(columns)), -20.0
-            out_of_fold[fold_of == left_out, link] = sigmoid(inputs[fold_of == left_out] @ fitted + bias)
+            margins = out_of_fold[:, :link] @ fitted[:link] + bias
+            for place, weight in zip(own, fitted[link:], strict=True):
+                margins[holders[place]] += weight
+            out_of_fold[fold_of == left_out, link] = sigmoid(margins[fold_of == left_out])
         weights[link, np.append(np.arange(link), links + own)], biases[link] = fitted, bias
     return weights, biases

@@ -38,6 +38,18 @@ def test_each_category_is_found_in_any_amount_of_clean_text(spark, chain):
     assert scored[-1][2:] == scored[-2][2:] == (0.0, 0.0, 0.0)
 
 
+def test_every_word_of_a_large_abusive_vocabulary_is_learned(spark):
+    random = Random(1)
+    abuse = ["z" + "".join(random.choices("bcdfghklmnprstvw", k=9)) for _ in range(700)]
+    texts = [f"{prose(random, 8)} {word}" for word in abuse * 4 + [""] * 9000]
+    labels = small_table(spark, [(n, int(n < 4 * len(abuse))) for n in range(len(texts))], "doc_id long, toxic int")
+    chain = fit_chain(documents(spark, texts), labels, ["toxic"])
+    unseen = documents(spark, [f"{prose(random, 8)} {word}" for word in abuse + [""] * 300])
+    flagged = rows(score_toxicity(unseen, chain).where("is_toxic"), "doc_id")
+    assert len(flagged) == len(abuse)
+    assert flagged == [(n,) for n in range(len(abuse))]
+
+
 def test_later_links_use_only_earlier_probabilities(chain):
     assert not np.triu(chain.weights[:, :3]).any()
     assert (chain.weights[2, :2] > 1).all()
