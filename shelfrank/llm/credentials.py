@@ -43,7 +43,8 @@ CANDIDATE_KINDS = (
     Kind("bearer", r"\bBearer +([A-Za-z0-9+/_.=-]{20,})"),
     Kind("url_password", r"://[A-Za-z0-9._%-]+:([A-Za-z0-9!$%&*+._=~-]{6,})@"),
     Kind("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----([A-Za-z0-9+/=\r\n ]{32,})-----END [A-Z ]*KEY-----"),
-    Kind("random", r"\b[A-Za-z0-9]{32,128}\b", r"(?=(?:.*?[a-z][A-Z]){3})(?=(?:.*?[0-9][A-Za-z]){3})"),
+    # The atomic groups never give a pair back, so the shape takes linear time on a token of any length.
+    Kind("random", r"\b[A-Za-z0-9]{32,}\b", r"(?=(?>.*?[a-z][A-Z]){3})(?=(?>.*?[0-9][A-Za-z]){3})"),
 )
 KINDS = BASE_KINDS + CANDIDATE_KINDS
 

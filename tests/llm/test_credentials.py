@@ -67,6 +67,18 @@ def test_only_live_values_are_masked(spark):
     assert rows(masked)[1:] == rows(table)[1:]
 
 
+def test_ownership_decides_on_random_tokens_of_any_length(spark):
+    token = VENDOR[4:] * 50_000
+    live, copied = [token[:128], token[:129], token], token[:200]
+    others = [copied, copied, copied, "zQzQ" + "z" * 1_000_000, "zQ" * 500_000, f"{token}_"]
+    held = [(n, f"see {value} here", f"owner{n}") for n, value in enumerate(live + others)]
+    table = small_table(spark, held, "doc_id long, text string, source string")
+    findings = find_secrets(table)
+    expected = [(n, "random", 4, 4 + len(value), 1, "live") for n, value in enumerate(live)]
+    assert rows(findings, "doc_id", "kind", "start", "end", "owners", "verdict") == expected
+    assert rows(redact(table, findings).where("text = 'see [SECRET] here'"), "doc_id") == [(0,), (1,), (2,)]
+
+
 def test_empty_tables_and_odd_ids(spark):
     odd = documents(spark, [(1, ACCESS), (1, ACCESS), (None, HEX), (2, None)])
     assert rows(findings_per_document(odd, find_secrets(odd))) == [(1, ((0, "access", 20, "live"),)), (2, ())]
