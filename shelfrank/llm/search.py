@@ -73,7 +73,7 @@ def search(
     without query_id are skipped and a repeated id counts once.
 
     Queries are broadcast in blocks of at most ``block_terms`` terms plus one query. A block visits the shards in
-    growing waves, and each wave starts from the k-th best scores of the ones before.
+    growing waves, and each wave starts from the k-th best scores of the ones before. So does each shard of a task.
     """
     if k < 1 or not 0 <= k1 <= 8 or not 0 <= b <= 1:
         raise ValueError("k must be positive, k1 between 0 and 8, and b between 0 and 1.")
@@ -128,7 +128,7 @@ def _search_block(shards: DataFrame, last_part: int, block: Broadcast, k: int, s
     best, thresholds, first = None, np.ones(len(ids), np.int64), 0
     with scratch_scope():
         while True:
-            after = WAVE_GROWTH * (first + 1)
+            after = max(WAVE_GROWTH * (first + 1), shards.sparkSession.sparkContext.defaultParallelism)
             wave = shards.where(F.col("part").between(first, after - 1) & (F.col("words") > 0))
             hits = _search_wave(wave, block, thresholds.copy(), k, scoring)
             hits = hits if best is None else hits.unionByName(best.drop("rank"))
@@ -144,12 +144,18 @@ def _search_wave(
     shards: DataFrame, block: Broadcast, thresholds: np.ndarray, k: int, scoring: tuple[float, ...]
 ) -> DataFrame:
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asked = block.value
+        queries, floors = np.split(asked["places"], asked["offsets"][1:-1]), thresholds.copy()
+        leading = [np.empty(0, np.int64)] * len(queries)
         for batch in batches:
             for shard in batch.to_struct_array():
-                asked = block.value
                 searcher = ShardSearcher(shard, asked["vocabulary"], asked["idf"], *scoring)
-                queries = zip(np.split(asked["places"], asked["offsets"][1:-1]), thresholds, strict=True)
-                doc_ids, points = zip(*(searcher.top(terms, k, threshold) for terms, threshold in queries))
+                doc_ids, points = zip(*searcher.top_of_each(queries, k, floors))
+                del searcher
+                for query in np.flatnonzero([len(found) for found in points]):
+                    leading[query] = np.sort(np.append(leading[query], points[query]))[-k:]
+                    if len(leading[query]) == k:
+                        floors[query] = leading[query][0]
                 query_ids = np.repeat(asked["ids"], [len(found) for found in doc_ids])
                 yield pa.record_batch(
                     {"query_id": query_ids, "doc_id": np.concatenate(doc_ids), "points": np.concatenate(points)}

@@ -1,10 +1,11 @@
 """One shard of an inverted index, and block-max WAND over it (Ding and Suel, 2011).
 
-The cursors of WAND move over a whole window of documents at once, as arrays. Scores are fixed-point integers,
-so a sum does not depend on its order: bounds hold exactly, and equal texts tie exactly in every shard.
+The cursors of WAND move over all documents of a shard at once, as arrays. Blocks vary in size and their maxima
+are rounded up to a byte (Mallia and others, 2017). Scores are fixed-point integers, so a sum does not depend
+on its order: bounds hold exactly, and equal texts tie exactly in every shard.
 """
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -23,8 +24,12 @@ SHARD_SCHEMA = (
 _MAX_SHARD_DOCUMENTS = 50_000
 # Scoring a posting takes several times the memory of keeping it, so lists are scored in portions.
 _POSTINGS_AT_ONCE = 1 << 16
-# The threshold rises after every window, most at first, so the windows grow.
-_WINDOW_STARTS = (0, *(BLOCK_DOCUMENTS * 4**step for step in range(2, 6)))
+# A list is long if it has at least this share of a shard's documents.
+_LONG_SHARE = 1 / 40
+# This many queries add up their block maxima in one matrix product, over this many lists at a time.
+_QUERIES_AT_ONCE, _LISTS_AT_ONCE = 96, 512
+# Queries are told apart by which of this many most asked lists they use.
+_TELLING_LISTS = 192
 
 
 def build_shards(batches: Iterable[pa.RecordBatch], shard_postings: int) -> Iterator[pa.RecordBatch]:
@@ -66,8 +71,8 @@ def _invert(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
 class ShardSearcher:
     """A shard's lists for the terms of ``vocabulary``, scored with the statistics of the whole corpus.
 
-    A list with a posting in every block on average is long. Long lists get the block maxima and direct access
-    by document that skipping needs. Short ones are cheaper to read than to skip.
+    Long lists get the block maxima and direct access by document that skipping needs. Short ones are cheaper to
+    read than to skip, and are kept as pairs of document and impact.
     """
 
     def __init__(
@@ -80,64 +85,122 @@ class ShardSearcher:
         b: float,
     ):
         self.doc_ids = np.frombuffer(shard["doc_ids"].as_buffer(), np.int64)
-        self.width = -(-len(self.doc_ids) // BLOCK_DOCUMENTS) * BLOCK_DOCUMENTS
         self.fully_scored = 0
         terms, sizes = shard["terms"].values.to_numpy(), shard["list_sizes"].values.to_numpy()
         postings, counts = np.frombuffer(shard["postings"].as_buffer(), np.uint16), shard["counts"].as_buffer()
-        damping = k1 * (1 - b + b * np.frombuffer(shard["lengths"].as_buffer(), np.int64) / mean_length)
+        lengths = np.frombuffer(shard["lengths"].as_buffer(), np.int64)
+        self.damping, weights = k1 * (1 - b + b * lengths / mean_length), idf * (k1 + 1) / SCORE_UNIT
 
         places = np.minimum(np.searchsorted(terms, vocabulary), len(terms) - 1)
-        self.sizes = np.where(terms[places] == vocabulary, sizes[places], 0)
-        self.starts = offsets_of(self.sizes)
         firsts, counts = offsets_of(sizes)[places], np.frombuffer(counts, f"<u{counts.size // len(postings)}")
-        self.postings, self.impacts = np.empty(self.starts[-1], np.uint16), np.empty(self.starts[-1], np.uint32)
-        for first, after in pairwise([*run_starts(self.starts[:-1] // _POSTINGS_AT_ONCE), len(vocabulary)]):
-            some, own = slice(first, after), slice(self.starts[first], self.starts[after])
-            wanted = ranges(firsts[some], self.sizes[some])
-            self.postings[own], frequencies = postings[wanted], counts[wanted]
-            scores = frequencies / (frequencies + damping[self.postings[own]])
-            scores *= np.repeat(idf[some] * (k1 + 1) / SCORE_UNIT, self.sizes[some])
-            self.impacts[own] = np.maximum(scores.round(), 1)
-
-        long_terms = np.flatnonzero(self.sizes * BLOCK_DOCUMENTS >= self.width)
-        self.long_list = np.full(len(vocabulary), -1, np.int32)
-        self.long_list[long_terms] = np.arange(len(long_terms))
-        self.direct = np.zeros((len(long_terms), self.width), np.uint32)
-        for row, term in zip(self.direct, long_terms):
-            own = slice(self.starts[term], self.starts[term + 1])
-            row[self.postings[own]] = self.impacts[own]
-        self.block_max = np.maximum.reduceat(self.direct, np.arange(0, self.width, BLOCK_DOCUMENTS), axis=1)
-        cuts = [start for start in _WINDOW_STARTS if start < self.width] + [self.width]
-        self.windows = [(start, stop, self.direct[:, start:stop].max(axis=1)) for start, stop in pairwise(cuts)]
+        sizes = np.where(terms[places] == vocabulary, sizes[places], 0)
+        is_long = sizes >= _LONG_SHARE * len(lengths)
+        long, short = np.flatnonzero(is_long), np.flatnonzero(~is_long & (sizes > 0))
+
+        self.short_lists = np.full(len(vocabulary), b"", object)
+        for some in np.split(short, run_starts(offsets_of(sizes[short])[:-1] // _POSTINGS_AT_ONCE)[1:]):
+            own = ranges(firsts[some], sizes[some])
+            impacts = self._impacts(postings[own], counts[own], np.repeat(weights[some], sizes[some]))
+            pairs = np.stack([postings[own], impacts], axis=1).tobytes()
+            self.short_lists[some] = [pairs[a:z] for a, z in pairwise((8 * offsets_of(sizes[some])).tolist())]
+
+        # A block has the words of one average document. With many more, it would hold most words of a long query.
+        filled = np.maximum(lengths / mean_length, 1 / BLOCK_DOCUMENTS).cumsum()
+        blocks, self.block_of = np.unique(np.ceil(filled), return_inverse=True)
+        self.long_list, self.weights = np.where(is_long, is_long.cumsum() - 1, -1), weights[long]
+        self.step = (self.weights.max(initial=0) + 1) // 255 + 1
+        self.direct = np.zeros((len(lengths), len(long)), counts.dtype)
+        self.block_max = np.zeros((len(long), len(blocks)), np.uint8)
+        for row, term in enumerate(long):
+            own = slice(firsts[term], firsts[term] + sizes[term])
+            self.direct[postings[own], row] = counts[own]
+            steps = np.ceil(self._impacts(postings[own], counts[own], weights[term]) / self.step)
+            np.maximum.at(self.block_max[row], self.block_of[postings[own]], steps.astype(np.uint8))
+        self.list_max = self.block_max.max(axis=1) * self.step
 
     def top(self, terms: np.ndarray, k: int, threshold: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the best ``k`` documents that reach ``threshold``, for terms given by their place."""
-        long = self.long_list[terms]
-        short, long = terms[long < 0], long[long >= 0]
-        read = ranges(self.starts[short], self.sizes[short])
-        from_short = np.bincount(self.postings[read], self.impacts[read], self.width).astype(np.int64)
-
+        return self.top_of_each([terms], k, [threshold])[0]
+
+    def top_of_each(
+        self, queries: Sequence[np.ndarray], k: int, thresholds: Sequence[int]
+    ) -> list[tuple[np.ndarray, np.ndarray]]:
+        """``top`` for many queries. Those with many lists in common read the lists' block maxima together."""
+        longs, found = [rows[rows >= 0] for rows in map(self.long_list.take, queries)], [None] * len(queries)
+        order = self._alike_together(longs)
+        for some in np.split(order, range(_QUERIES_AT_ONCE, len(order), _QUERIES_AT_ONCE)):
+            for query, maxima in zip(some, self._summed_maxima([longs[query] for query in some])):
+                found[query] = self._top(queries[query], longs[query], maxima, k, thresholds[query])
+        return found
+
+    def _top(
+        self, terms: np.ndarray, long: np.ndarray, maxima: np.ndarray, k: int, threshold: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        read = np.frombuffer(b"".join(self.short_lists[terms].tolist()), np.uint32)
+        known = np.bincount(read[::2], read[1::2], len(self.doc_ids))
         ids = scores = np.empty(0, np.int64)
-        for start, stop, list_max in self.windows:
-            # The pivot: the lists before it cannot reach the threshold together, so only the others are read.
-            ordered = long[list_max[long].argsort()]
-            pivot = list_max[ordered].cumsum(dtype=np.int64).searchsorted(threshold)
-            trailing, leading = ordered[:pivot], ordered[pivot:]
-            known = from_short[start:stop] + self.direct[leading, start:stop].sum(axis=0, dtype=np.int64)
-
-            # The shallow move: the trailing lists' maxima in a document's block decide whether to look it up.
-            blocks = slice(start // BLOCK_DOCUMENTS, stop // BLOCK_DOCUMENTS)
-            needed = threshold - self.block_max[trailing, blocks].sum(axis=0, dtype=np.int64)
-            alive = np.flatnonzero(known >= needed.repeat(BLOCK_DOCUMENTS))
-            if not len(alive):
-                continue
-            self.fully_scored += len(alive)
-            full = known[alive] + self.direct[trailing[:, None], alive + start].sum(axis=0, dtype=np.int64)
-
-            enters = full >= threshold
-            ids, scores = np.append(ids, self.doc_ids[alive[enters] + start]), np.append(scores, full[enters])
-            best = np.lexsort((ids, -scores))[:k]
-            ids, scores = ids[best], scores[best]
-            if len(best) == k:
-                threshold = scores[-1]
+
+        # The pivot is a document that could reach the threshold with the maxima of all long lists.
+        if known.max() + self.list_max[long].sum() < threshold:
+            return ids, scores
+
+        # The shallow move: the long lists' maxima in a document's block decide whether to look it up.
+        bounds = (maxima * self.step).take(self.block_of, mode="wrap")
+        bounds += known
+        alive, portion = np.flatnonzero(bounds >= threshold), 2 * k
+        while len(alive):
+            # The highest bounds go first, since they raise the threshold most.
+            if len(alive) > portion:
+                alive = alive[np.argpartition(-bounds[alive], portion)]
+            some, alive = alive[:portion], alive[portion:]
+            full = (known[some] + self._looked_up(long, some)).astype(np.int64)
+            if (enters := full >= threshold).any():
+                ids, scores = np.append(ids, self.doc_ids[some[enters]]), np.append(scores, full[enters])
+                best = np.lexsort((ids, -scores))[:k]
+                ids, scores = ids[best], scores[best]
+                if len(best) == k:
+                    threshold = scores[-1]
+                    alive = alive[bounds[alive] >= threshold]
+            portion = max(portion, min(4 * portion, _POSTINGS_AT_ONCE // (len(long) + 1)))
         return ids, scores
+
+    def _impacts(self, documents: np.ndarray, counts: np.ndarray, weights: np.ndarray | float) -> np.ndarray:
+        scores = counts / (counts + self.damping[documents]) * weights
+        return np.maximum(np.rint(scores), 1).astype(np.uint32)
+
+    def _uses(self, longs: Sequence[np.ndarray]) -> np.ndarray:
+        """Whether each query uses each long list."""
+        uses = np.zeros((len(longs), len(self.weights)), bool)
+        for row, long in zip(uses, longs):
+            row[long] = True
+        return uses
+
+    def _alike_together(self, longs: Sequence[np.ndarray]) -> np.ndarray:
+        """An order of the queries by the directions in which their lists differ most, such as language or topic."""
+        if len(longs) <= _QUERIES_AT_ONCE or len(self.weights) <= _TELLING_LISTS:
+            return np.arange(len(longs))
+        telling = np.bincount(np.concatenate(longs), minlength=len(self.weights)).argsort()[-_TELLING_LISTS:]
+        firsts = range(0, len(longs), _QUERIES_AT_ONCE)
+        uses = np.vstack([self._uses(longs[first : first + _QUERIES_AT_ONCE])[:, telling] for first in firsts])
+        spread = uses - uses.mean(axis=0, dtype=np.float32)
+        along = spread @ np.linalg.eigh(spread.T @ spread).eigenvectors[:, -4:]
+        return np.lexsort((along[:, -1], *(along > along.std(axis=0) / 2).T))
+
+    def _summed_maxima(self, longs: Sequence[np.ndarray]) -> np.ndarray:
+        """For each query and block, the most steps that the query's long lists can add to a document."""
+        uses = self._uses(longs)
+        used = np.flatnonzero(uses.any(axis=0))
+        exact = np.float32 if 255 * len(used) < 2**24 else np.float64
+        sums = np.zeros((len(longs), self.block_max.shape[1]), exact)
+        for rows in np.split(used, range(_LISTS_AT_ONCE, len(used), _LISTS_AT_ONCE)):
+            sums += uses[:, rows].astype(exact) @ self.block_max[rows].astype(exact)
+        return sums
+
+    def _looked_up(self, long: np.ndarray, documents: np.ndarray) -> np.ndarray:
+        """What the ``long`` lists add to each of the ``documents``."""
+        self.fully_scored += len(documents)
+        counts = self.direct.take(documents[:, None] * self.direct.shape[1] + long).ravel()
+        held = np.flatnonzero(counts > 0)
+        owners = held // len(long)
+        impacts = self._impacts(documents[owners], counts[held], self.weights[long][held - owners * len(long)])
+        return np.bincount(owners, impacts, len(documents))

@@ -73,3 +73,20 @@ def test_empty_tables_and_odd_ids(spark):
     assert rows(search(index, as_queries(spark, []))) == []
     assert rows(search(build_index(documents(spark, [])), as_queries(spark, odd))) == []
     assert rows(search(build_index(documents(spark, [None, ""])), as_queries(spark, odd))) == []
+
+
+def test_queries_as_long_as_documents_look_up_few_of_them():
+    random = np.random.default_rng(0)
+    sizes = random.lognormal(5, 0.7, 3000).astype(int) + 1
+    texts = [" ".join(f"w{word}" for word in (30_000 ** random.random(size)).astype(int)) for size in sizes]
+    [shard] = wand.build_shards(words.small_batches([pa.record_batch({"doc_id": range(3000), "text": texts})]), 10**7)
+    vocabulary, frequencies = (shard[name].values.to_numpy() for name in ("terms", "list_sizes"))
+    idf = np.log1p((3000 - frequencies + 0.5) / (frequencies + 0.5))
+    searcher = wand.ShardSearcher(shard.to_struct_array()[0], vocabulary, idf, sizes.mean(), 1.2, 0.75)
+    hashes = (words.word_hashes(words.folded_words(pa.array([text]))).view(np.int64) for text in texts[:200])
+    asked = [np.searchsorted(vocabulary, np.unique(own)) for own in hashes]
+
+    alone = [searcher.top(terms, 10, 1)[0].tolist() for terms in asked]
+    assert searcher.fully_scored < 100 * len(asked)
+    assert [ids.tolist() for ids, _ in searcher.top_of_each(asked, 10, [1] * 200)] == alone
+    assert sum(alone[:3], []) == [row[2] for row in brute_force(enumerate(texts), enumerate(texts[:3]), 10)]
