@@ -240,3 +240,11 @@ def test_the_regressor_explains_held_out_labels(spark, data_dir):
     assert np.isfinite(predicted.prediction).all()
     assert predicted.test_r2.unique() == pytest.approx([r2])
     assert r2 > 0.15
+
+
+def test_a_long_list_that_fits_a_block_adds_no_jobs_to_a_tree(spark, monkeypatch):
+    for name in ("_with_side_sums", "_with_sliced_ndcg"):
+        monkeypatch.setattr(boosting, name, lambda *_: pytest.fail("The list was sliced."))
+    examples = spark.range(50_000).selectExpr("id example_id", "1L user_id", "id % 9 x", "id % 9 * 1D actual_score")
+    [fit] = fit_rankers(examples, F.col("example_id") % 2 == 0, [replace(QUICK, loss="groupwise", max_trees=2)], ["x"])
+    assert fit.quality > 0.9
