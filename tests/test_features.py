@@ -13,7 +13,7 @@ from shelfrank.sources.raw_inputs import read_events
 from shelfrank.sources.tables import small_table
 from shelfrank.sources.versions import read_manifest
 from tests.odd_tables import write_input
-from tests.support import DAY_MS, MINUTE_MS, assert_matches_sql, at, events_of, input_table, rows
+from tests.support import DAY_MS, MINUTE_MS, assert_matches_sql, at, events_of, input_table, plan_of, rows
 
 
 def pairs_of(spark, values, as_of=None):
@@ -145,3 +145,18 @@ def test_estimated_visitors_are_close_for_small_and_large_items(spark):
         assert 1 <= visitors <= total
         assert abs(visitors - exact[item]) <= max(2, 0.05 * exact[item])
         assert score == pytest.approx(0.4 * total + 0.3 * visitors + 0.3 * purchases)
+
+
+def test_the_backfill_streams_its_dates_without_grouping_them(spark):
+    values = [(day * DAY_MS, 1, "view", 9) for day in range(7)]
+    values += [(0, 1, "transaction", 5), (DAY_MS, 1, "view", 5), (5 * DAY_MS, 1, "view", 5)]
+    backfill = items.item_trailing_backfill(events_of(spark, values), (1, 3))
+    assert [(day.day, *counts) for day, item, *counts in rows(backfill) if item == 5] == [
+        (1, 1, 1, 1, 1),
+        (2, 1, 0, 2, 1),
+        (3, None, None, 2, 1),
+        (4, None, None, 1, 0),
+        (6, 1, 0, 1, 0),
+        (7, None, None, 1, 0),
+    ]
+    assert "Aggregate" not in plan_of(backfill).partition("Generate")[0]
