@@ -1,5 +1,6 @@
 """Retrieval against scoring every pair, and the factor model against planted tastes."""
 
+import tracemalloc
 from functools import partial
 
 import numpy as np
@@ -175,3 +176,21 @@ def test_recommendations_predict_the_held_out_week(spark, data_dir):
     assert recommended.hit.tolist() == [pair in later for pair in pairs]
     eligible = weighted.user_id.nunique() * weighted.item_id.nunique() - len(seen)
     assert recommended.hit.mean() >= 5 * len(later - seen) / eligible
+
+
+def test_a_large_block_is_built_and_searched_in_little_more_than_its_own_memory():
+    random = np.random.default_rng(0)
+    users, items = (random.normal(size=(count, 20)).astype(np.float32) for count in (60, 200_000))
+    order = np.argsort(-users.astype(float) @ items.T.astype(float), axis=1)[:, :8]
+    table = pa.table({"item_id": range(len(items)), "factors": pa.FixedSizeListArray.from_arrays(items.ravel(), 20)})
+    asking = {"user_id": range(60), "factors": list(users), "wanted": np.full(60, 5, np.int32)}
+    asking = pa.record_batch({**asking, "seen": order[:, :3].tolist()})
+
+    tracemalloc.start()
+    try:
+        found = as_matches(Search(asking, Block.of(table), None).everywhere())
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found.to_pandas().sort_values(["user_id", "item_rank"]).item_id.tolist() == order[:, 3:].ravel().tolist()
+    assert peak < 3 * items.nbytes
