@@ -1,8 +1,12 @@
 """What an exact search holds at once, on disk and in a worker."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 
 from shelfrank.retrieval import exact
+from shelfrank.retrieval.kernels import Block, Search, as_matches
 from shelfrank.retrieval.tiles import scoring_tasks
 from shelfrank.sources.tables import small_table
 from tests.support import rows
@@ -34,3 +38,16 @@ def test_users_are_sent_to_a_few_blocks_at_a_time(spark, monkeypatch):
     expected = [(user, rank, own[rank]) for user, own in enumerate(best) for rank in (1, 2, 3)]
     assert rows(found, "user_id", "item_rank", "item_id") == expected
     assert sent == [2 * len(users)] * 2
+
+
+def test_a_worker_holds_only_a_few_megabytes_of_scores():
+    block = Block.of(pa.table({"item_id": range(30_000), "factors": list(directions(30_000, 0))}))
+    users = {"user_id": range(1000), "factors": list(directions(1000, 1)), "wanted": np.full(1000, 10, np.int32)}
+    search = Search(pa.record_batch(users), block, None)
+    tracemalloc.start()
+    try:
+        assert len(as_matches(search.everywhere())) == 10_000
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 12 << 20
