@@ -17,7 +17,7 @@ from shelfrank.plans.feature_build import build_features
 from shelfrank.session import side_by_side
 from shelfrank.sources.history import EXPORT, MERGES, read_history
 from shelfrank.sources.raw_inputs import read_raw_inputs
-from shelfrank.sources.tables import read_table, table_path, write_partitions, write_table
+from shelfrank.sources.tables import COMPACT, read_table, table_path, write_partitions, write_table
 from shelfrank.sources.versions import current_folder, latest_version, publish_version, version_folder
 from shelfrank.sources.workspace import materialize, scratch_scope
 from shelfrank.streaming.ingest import read_ingested
@@ -29,7 +29,7 @@ def merge_events(events: DataFrame, target: str, delivery: str = EXPORT) -> None
     """Store clean events in the history in ``target`` as the given delivery."""
     dated = events.withColumns({"event_date": utc_date("ts"), "delivery": F.lit(delivery)})
     # Rebalancing gives a small date one file and splits a crowded one over several tasks.
-    write_partitions(dated.hint("rebalance", "event_date"), target, "events_clean", ["event_date", "delivery"])
+    write_partitions(dated.hint("rebalance", "event_date"), target, "events_clean", ["event_date", "delivery"], COMPACT)
 
 
 def merge_posted_events(posted: DataFrame, target: str, as_of: datetime | None = None) -> dict[str, int]:
