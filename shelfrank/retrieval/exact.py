Skip far-off cells inside a block in similar_items

Symptom: Within a block of up to 419,430 items every item was scored against every other, so scoring grew with the square of the catalogue.
Evidence: The block search pruned by length alone, which rules out almost nothing among unit vectors; at 36,000 items Python scoring already took 3.9 of 6.7 CPU s.
Fix: Group the block into cells, measuring the catalogue only once, and score a cell only if its cone can beat the item's tenth best match so far; results stay exact.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 604 -> 216 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.03 GB, longest task 17 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 8741 -> 3125 s, shuffle 14.98 -> 15.26 GB, spill 0.18 -> 1.08 GB, read 2.99 -> 2.99 GB, longest task 279 -> 81 s, peak JVM execution memory of a task 1099 -> 998 MB; with hot keys, at 1 GB of input CPU 532 -> 230 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.03 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -20,6 +20,7 @@ from shelfrank.functions.planning import computed_once
 from shelfrank.functions.vectors import norm
 from shelfrank.operators.ordering import number_rows
 from shelfrank.operators.skew import lookup
+from shelfrank.retrieval.cells import with_own_cells
 from shelfrank.retrieval.kernels import MATCH_SCHEMA, Block, Search
 from shelfrank.retrieval.tiles import BLOCK_BYTES, USERS_PER_TILE, measure, merge_matches, scoring_tasks, search_tiles
 from shelfrank.sources.tables import small_table
@@ -38,9 +39,19 @@ class ItemBlocks(NamedTuple):
     tail: DataFrame | None = None
 
     @classmethod
-    def of(cls, items: DataFrame, block_bytes: int = BLOCK_BYTES) -> "ItemBlocks":
+    def of(
+        cls,
+        items: DataFrame,
+        block_bytes: int = BLOCK_BYTES,
+        measured: tuple[int, int] | None = None,
+        by_direction: bool = False,
+    ) -> "ItemBlocks":
+        """Prepare ``items``. ``measured`` is what ``measure`` gives for them, if that is known already.
+
+        ``by_direction`` groups the first block into cells. That suits vectors of one length, but no ``seen`` items.
+        """
         head, tail = items.select("item_id", "factors"), None
-        size, block_size = measure(head, block_bytes)
+        size, block_size = measured or measure(head, block_bytes)
         if size == 0:
             return cls(0, head)
         if size > block_size:
@@ -48,7 +59,8 @@ class ItemBlocks(NamedTuple):
             layout = {"block": F.floor(F.col("place") / block_size), "is_longest": F.col("place") % block_size == 0}
             head = ordered.where(F.col("place") < block_size).select("item_id", "factors")
             tail = ordered.where(F.col("place") >= block_size).withColumns(layout)
-        shared = items.sparkSession.sparkContext.broadcast(tuple(Block.of(head.toArrow())))
+        first = Block.of(with_own_cells(head.toArrow()) if by_direction else head.toArrow())
+        shared = items.sparkSession.sparkContext.broadcast(tuple(first))
         return cls(-(-size // block_size), head, shared, tail)
 
 

@@ -6,6 +6,7 @@ does not depend on how the work was split, so equal vectors always tie.
 
 Lengths and coarse scores are taken from the block's centre, which shifts all scores of a user alike. Trained
 vectors of seldom seen items lie close together but far from zero, and only so can their length rule them out.
+A block that is grouped into cells is pruned by direction instead, which also works if all lengths are equal.
 """
 
 from collections.abc import Iterator
@@ -33,6 +34,8 @@ _ITEMS_AT_ONCE = 1 << 13
 _PAIRS_AT_ONCE = 1 << 9
 # Items that nearly tie all get on the shortlist. Beyond this many pairs it is cut back to the exact best so far.
 _SHORTLIST_PAIRS = 1 << 16
+# A crowded cell is cut into cones of at most this many items. Their scores are copied, so fewer come at a time.
+_CONE_ITEMS, _CONE_SCORES = 1 << 10, _STRIP_SCORES // 4
 # Any centre gives the same matches, so the median of this many items will do.
 _ITEMS_FOR_CENTRE = 1 << 10
 
@@ -90,12 +93,30 @@ class Block(NamedTuple):
             lower_copies=_places_in_runs(np.concatenate([[0], *differs]).cumsum()).astype(np.int32),
         )
 
-    def coarse(self, items: slice) -> np.ndarray:
+    def coarse(self, items: slice | np.ndarray) -> np.ndarray:
         """The vectors of these ``items`` in single precision, scaled so that the block's longest has length 1."""
         vectors = self.vectors[items] - self.centre
         return np.multiply(vectors, 1 / self.longest, out=np.empty(vectors.shape, np.float32))
 
 
+class Cone(NamedTuple):
+    """The positions of some ``items`` in a block: all within the angle ``radius`` of ``axis``, and up to ``length``."""
+
+    items: np.ndarray
+    axis: np.ndarray
+    radius: float
+    length: float
+
+    @classmethod
+    def around(cls, block: Block, items: np.ndarray) -> "Cone":
+        """A zero vector, be it an item or the axis, counts as being at a right angle to everything."""
+        vectors = block.vectors[items].astype(np.float64)
+        lengths, total = np.linalg.norm(vectors, axis=1), vectors.sum(axis=0)
+        axis = total / (np.linalg.norm(total) or 1)
+        widest = (vectors @ axis / np.where(lengths > 0, lengths, 1)).min()
+        return cls(items, axis.astype(np.float32), float(np.arccos(widest.clip(-1, 1))), lengths.max())
+
+
 class Search:
     """A batch of users against one block.
 
@@ -123,7 +144,11 @@ class Search:
         self.seen_count = pc.list_value_length(self.seen).fill_null(0).to_numpy()
 
     def everywhere(self) -> Iterator[pa.RecordBatch]:
-        """The exact matches. The longest items set a floor, and those too short to reach it are never tried."""
+        """The exact matches, without trying the items that cannot win."""
+        return self._by_direction() if self.block.cells.any() else self._by_length()
+
+    def _by_length(self) -> Iterator[pa.RecordBatch]:
+        """The longest items set a floor, and those too short to reach it are never tried."""
         size = len(self.block.ids)
         lengths, leading = self.block.norms / self.block.longest, self.block.coarse(slice(_ITEMS_AT_ONCE))
         for k in np.unique(self.wanted):
@@ -143,6 +168,67 @@ class Search:
                         pairs = pairs[:, self._best(*pairs)[0]]
                 yield self._ranked(*pairs)
 
+    def _by_direction(self) -> Iterator[pa.RecordBatch]:
+        """A user's k-th best score so far is their floor, and cones too far off to reach it are never tried."""
+        if self.seen_count.any():
+            raise ValueError("Seen items cannot be left out of a block that is grouped into cells.")
+        k = self.wanted.max()
+        leaders = np.full((len(self.users), k), -np.inf, np.float32)
+        shortlist, listed = [(np.empty(0, np.int32), np.empty(0, np.int32), np.empty(0, np.float32))], 0
+        for rows, items, scores in self._cone_scores(k):
+            hopeful = scores.max(axis=1) >= self.floor[rows] - self.margin[rows]
+            if not hopeful.any():
+                continue
+            rows, scores = rows[hopeful], scores[hopeful]
+            leaders[rows] = np.partition(np.hstack([leaders[rows], scores]), -k)[:, -k:]
+            self.floor[rows] = np.maximum(self.floor[rows], leaders[rows, 0])
+            chosen = scores >= (self.floor[rows] - self.margin[rows])[:, None]
+            found, columns = np.divmod(np.flatnonzero(chosen), len(items))
+            shortlist.append((rows.astype(np.int32)[found], items.astype(np.int32)[columns], scores[found, columns]))
+            listed += len(found)
+            if listed > max(_SHORTLIST_PAIRS, leaders.size):
+                shortlist, listed = [self._contenders(shortlist, 2 * leaders.size)], 0
+        yield self._ranked(*self._contenders(shortlist)[:2])
+
+    def _cone_scores(self, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Users, items and their coarse scores: first in each user's nearest cone, then in the others within reach."""
+        block = self.block
+
+        def scored(visitors: np.ndarray, cone: Cone) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+            vectors, at_once = block.coarse(cone.items).T.copy(), 1 + _CONE_SCORES // max(len(cone.items), k)
+            for start in range(0, len(visitors), at_once):
+                rows = visitors[start : start + at_once]
+                yield rows, cone.items, self.coarse[rows] @ vectors
+                # The floors have risen by now. One that is not above zero rules out no direction.
+                needed = ((self.floor[rows] - self.margin[rows]) * block.longest + shift[rows]) / longest
+                reach[rows] = np.where(needed > 0, np.arccos(needed.clip(0, 1)), np.pi)
+
+        # Of equal vectors only the k lowest ids can win.
+        eligible = np.flatnonzero(block.lower_copies < k)
+        cells = np.split(eligible, np.flatnonzero(np.diff(block.cells[eligible])) + 1)
+        parts = (cell[start : start + _CONE_ITEMS] for cell in cells for start in range(0, len(cell), _CONE_ITEMS))
+        cones = [Cone.around(block, items) for items in parts]
+        axes, longest = np.stack([cone.axis for cone in cones], axis=1), max(cone.length for cone in cones) or 1
+        strips = np.array_split(self.coarse, 1 + len(self.users) * len(cones) // _CONE_SCORES)
+        nearest = np.concatenate([(users @ axes).argmax(axis=1) for users in strips])
+        shift = self.vectors @ block.centre / np.where(self.is_zero, 1, np.linalg.norm(self.vectors, axis=1))
+        # The widest angle from each user at which an item could still win, and more than a cosine can be off.
+        reach, slack = np.full(len(self.users), np.pi, np.float32), (len(axes) + 32) * np.finfo(np.float32).eps
+        for number, cone in enumerate(cones):
+            yield from scored(np.flatnonzero(nearest == number), cone)
+        for number, cone in enumerate(cones):
+            within = self.coarse @ cone.axis + slack >= np.cos(np.minimum(reach + cone.radius, np.pi))
+            yield from scored(np.flatnonzero(within & (nearest != number)), cone)
+
+    def _contenders(self, shortlist: list[tuple[np.ndarray, ...]], most: float = np.inf) -> tuple[np.ndarray, ...]:
+        """Empty the ``shortlist`` and return what still reaches its floor; of more than ``most``, the exact best."""
+        rows, columns, scores = map(np.concatenate, zip(*shortlist))
+        shortlist.clear()
+        kept = np.flatnonzero(scores >= (self.floor - self.margin)[rows])
+        if len(kept) > most:
+            kept = kept[self._best(rows[kept], columns[kept])[0]]
+        return rows[kept], columns[kept], scores[kept]
+
     def in_cells(self) -> Iterator[pa.RecordBatch]:
         """The best matches among the items of each user's ``cells``."""
 

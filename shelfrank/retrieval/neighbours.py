@@ -2,6 +2,7 @@
 
 Blocks are runs of neighbouring cells. An item first searches its own block, which gives it a cosine to beat. It
 then goes on only to blocks with a cell whose cone, from centre and radius, comes close enough to beat it.
+Within a block, and in a catalogue of only one, the same test picks the cells that are searched.
 """
 
 from collections.abc import Iterator
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.retrieval.cells import Cells, as_lists, fit_cells, in_blocks, in_slices, with_cell
-from shelfrank.retrieval.exact import top_items
+from shelfrank.retrieval.exact import ItemBlocks, top_items
 from shelfrank.retrieval.kernels import Search, as_matrix
 from shelfrank.retrieval.tiles import BLOCK_BYTES, measure, merge_matches, search_tiles
 from shelfrank.sources.workspace import materialize
@@ -28,10 +29,11 @@ def nearest_by_cosine(asking: DataFrame, items: DataFrame, k: int, block_bytes:
     """Like ``top_items``, for ``asking`` and ``items`` whose vectors all have length 1."""
     size, block_size = measure(items, block_bytes)
     if size <= block_size:
-        return top_items(asking, items, k, decimals=_DECIMALS, block_bytes=block_bytes)
+        block = ItemBlocks.of(items, block_bytes, (size, block_size), by_direction=True)
+        return top_items(asking, block, k, decimals=_DECIMALS)
 
     cells, members = fit_cells(items, size, k)
-    blocks, block_count = in_blocks(members, cells, block_size).drop("cell"), cells.block_count(block_size)
+    blocks, block_count = in_blocks(members, cells, block_size), cells.block_count(block_size)
     at_home = in_blocks(with_cell(asking, cells.centres), cells, block_size, "user_id").drop("cell")
     at_home = materialize(at_home.withColumn("wanted", F.lit(k)))
     leaders = materialize(search_tiles(at_home, blocks, block_count, Search.everywhere, _DECIMALS))
